@@ -88,11 +88,12 @@ MART_NAMES = {"fare_amount": "fare"}
 # --------------------------------------------------------------------------
 
 
-def stage_yellow(raw: DataFrame) -> DataFrame:
+def stage_yellow(raw: DataFrame, carry: list[str] = ()) -> DataFrame:
     """Rename and strictly cast raw yellow trips; drop rows without a vendor.
 
     Codes become int and amounts ``decimal(18,3)``; a value that does not fit
     fails the job. ``congestion_surcharge`` and ``filename`` are not staged.
+    Columns named in ``carry`` pass through unchanged after the staged ones.
     """
     return raw.where(F.col("VendorID").isNotNull()).select(
         strict_cast("VendorID", "int").alias("vendor_id"),
@@ -106,10 +107,11 @@ def stage_yellow(raw: DataFrame) -> DataFrame:
         money("trip_distance").alias("trip_distance"),
         *[money(c).alias(c) for c in CAB_MONEY if c != "ehail_fee"],
         strict_cast("payment_type", "int").alias("payment_type"),
+        *carry,
     )
 
 
-def stage_green(raw: DataFrame) -> DataFrame:
+def stage_green(raw: DataFrame, carry: list[str] = ()) -> DataFrame:
     """Stage raw green trips like yellow, with trip type and e-hail fee.
 
     Rate code, passenger count, payment type and trip type arrive as floats;
@@ -128,6 +130,7 @@ def stage_green(raw: DataFrame) -> DataFrame:
         whole_number("trip_type").alias("trip_type"),
         *[money(c).alias(c) for c in CAB_MONEY],
         whole_number("payment_type").alias("payment_type"),
+        *carry,
     )
 
 
@@ -160,11 +163,12 @@ def dev_sample(staged: DataFrame, enabled: bool, start: str = "2019-01-01", end:
 # --------------------------------------------------------------------------
 
 
-def union_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
+def union_services(green: DataFrame, yellow: DataFrame, carry: list[str] = ()) -> DataFrame:
     """Bag union of staged green and yellow trips tagged with ``service_type``.
 
     Yellow rows get trip type 1 and an e-hail fee of 0, not NULL.
     """
+    cols = UNIONED_COLUMNS + list(carry)
     g = green.withColumn("service_type", F.lit("Green"))
     y = yellow.withColumns(
         {
@@ -173,7 +177,7 @@ def union_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
             "service_type": F.lit("Yellow"),
         }
     )
-    return g.select(*UNIONED_COLUMNS).unionByName(y.select(*UNIONED_COLUMNS))
+    return g.select(*cols).unionByName(y.select(*cols))
 
 
 def with_trip_id(df: DataFrame) -> DataFrame:
@@ -195,19 +199,22 @@ def describe_payment(df: DataFrame, payment_codes: DataFrame) -> DataFrame:
     ).drop("__code", "__description")
 
 
-def clean_trips(unioned: DataFrame, payment_codes: DataFrame) -> DataFrame:
+def clean_trips(unioned: DataFrame, payment_codes: DataFrame, batch_col: str | None = None) -> DataFrame:
     """Key, describe and deduplicate unioned trips.
 
     One row per (vendor, pickup time, pickup location, service): the earliest
     dropoff, NULL last; remaining ties go to the row smallest in the other
     output columns, NULLs last, so the pick never depends on partitioning.
+    With ``batch_col`` each batch is deduplicated on its own and the column
+    is kept.
     """
+    keys = TRIP_KEY + ([batch_col] if batch_col else [])
     keyed = with_trip_id(unioned).withColumn("payment_type", fill_default("payment_type", 0))
     tie_break = [c for c in CLEAN_COLUMNS if c not in TRIP_KEY and c not in ("trip_id", "dropoff_datetime")]
     tie_break.remove("payment_type_description")  # a function of payment_type
     order = [F.col("dropoff_datetime").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_break]
-    deduped = keep_first(keyed, TRIP_KEY, order)
-    return describe_payment(deduped, payment_codes).select(*CLEAN_COLUMNS)
+    deduped = keep_first(keyed, keys, order)
+    return describe_payment(deduped, payment_codes).select(*CLEAN_COLUMNS, *([batch_col] if batch_col else []))
 
 
 def dim_zones(zones: DataFrame) -> DataFrame:
@@ -220,8 +227,11 @@ def dim_zones(zones: DataFrame) -> DataFrame:
     )
 
 
-def fact_trips(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
-    """The 27-column trip fact: zone names of both ends and duration in minutes."""
+def fact_trips(cleaned: DataFrame, zones: DataFrame, carry: list[str] = ()) -> DataFrame:
+    """The 27-column trip fact: zone names of both ends and duration in minutes.
+
+    Columns named in ``carry`` follow the 27 declared ones.
+    """
     dz = bounded_broadcast(dim_zones(zones))
     pu = dz.select(
         F.col("location_id").alias("__pu_id"),
@@ -238,7 +248,7 @@ def fact_trips(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
     )
     return joined.withColumn(
         "trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime")
-    ).select(*FACT_COLUMNS)
+    ).select(*FACT_COLUMNS, *carry)
 
 
 def dim_vendors(fact: DataFrame) -> DataFrame:
@@ -358,7 +368,9 @@ def _whole_int_sql(c: str) -> str:
     return f"case when try_cast({c} as double) % 1 = 0 and try_cast({c} as double) between -2147483648 and 2147483647 then cast(try_cast({c} as double) as integer) end"
 
 
-STAGED_YELLOW_SQL = f"""
+def staged_yellow_sql(carry: str = "") -> str:
+    """Staged yellow rows in DuckDB; ``carry`` adds select items after the staged columns."""
+    return f"""
 select cast(VendorID as integer) as vendor_id,
        cast(RatecodeID as integer) as rate_code_id,
        cast(PULocationID as integer) as pickup_location_id,
@@ -371,12 +383,17 @@ select cast(VendorID as integer) as vendor_id,
        {_AMOUNTS_SQL},
        cast(improvement_surcharge as decimal(18,3)) as improvement_surcharge,
        cast(total_amount as decimal(18,3)) as total_amount,
-       cast(payment_type as integer) as payment_type
+       cast(payment_type as integer) as payment_type{carry}
 from yellow_trips
 where VendorID is not null
 """
 
-STAGED_GREEN_SQL = f"""
+
+STAGED_YELLOW_SQL = staged_yellow_sql()
+
+def staged_green_sql(carry: str = "") -> str:
+    """Staged green rows in DuckDB; ``carry`` adds select items after the staged columns."""
+    return f"""
 select cast(VendorID as integer) as vendor_id,
        {_whole_int_sql('RatecodeID')} as rate_code_id,
        cast(PULocationID as integer) as pickup_location_id,
@@ -391,11 +408,14 @@ select cast(VendorID as integer) as vendor_id,
        cast(ehail_fee as decimal(18,3)) as ehail_fee,
        cast(improvement_surcharge as decimal(18,3)) as improvement_surcharge,
        cast(total_amount as decimal(18,3)) as total_amount,
-       {_whole_int_sql('payment_type')} as payment_type
+       {_whole_int_sql('payment_type')} as payment_type{carry}
 from green_trips
 where VendorID is not null
 """
 
+
+STAGED_GREEN_SQL = staged_green_sql()
+
 STAGED_FHV_SQL = """
 select dispatching_base_num,
        cast(PUlocationID as integer) as pickup_location_id,
