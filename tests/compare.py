@@ -13,6 +13,11 @@ import duckdb
 from pyspark.sql import DataFrame
 
 
+def data_dir() -> str:
+    """The folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per Parquet table under ``root``."""
     con = duckdb.connect()

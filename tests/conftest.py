@@ -12,13 +12,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from compare import data_dir
 from tripyard.session import configure
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (

@@ -88,9 +88,18 @@ def duration_minutes(start: Column | str, end: Column | str) -> Column:
     Both ends are truncated to the minute first, so 10:00:50 to 10:01:10 is 1
     and the reverse is -1. NULL when either end is NULL.
     """
-    s = F.date_trunc("minute", col_of(start))
-    e = F.date_trunc("minute", col_of(end))
-    return F.timestamp_diff("MINUTE", s, e).cast("bigint")
+    return (minute_index(end) - minute_index(start)).cast("bigint")
+
+
+def minute_index(ts: Column | str) -> Column:
+    """Whole minutes from 1970-01-01 00:00 to the start of ``ts``'s minute (floored).
+
+    ``unix_timestamp`` reads a zone-less timestamp as it is written, without
+    the session time zone, so no wall-clock time is shifted (``date_trunc``
+    and ``timestamp_diff`` would move 02:30 on a spring-forward day).
+    """
+    seconds = F.unix_timestamp(col_of(ts).cast("timestamp_ntz"))
+    return F.floor(seconds / F.lit(60))
 
 
 def month_start(ts: Column | str) -> Column:

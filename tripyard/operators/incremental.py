@@ -102,7 +102,7 @@ def rewrite_partitions(
     staging = fresh_path(spark, label)
     combined.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(combined.schema).parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

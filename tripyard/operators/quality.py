@@ -95,8 +95,10 @@ def freshness(
     ``age_hours`` is ``as_of`` minus the timestamp, in hours; it is negative
     for a timestamp after ``as_of``. The clock is an argument, never read.
     """
-    as_of_ts = F.lit(as_of).cast("timestamp_ntz")
-    age = F.timestamp_diff("MICROSECOND", F.col(ts_col), as_of_ts).cast("double") / F.lit(3_600_000_000.0)
+    # unix_timestamp reads zone-less timestamps as written, so a daylight
+    # saving change in the session zone never adds or removes an hour.
+    as_of_s = F.unix_timestamp(F.lit(as_of).cast("timestamp_ntz"))
+    age = (as_of_s - F.unix_timestamp(F.col(ts_col).cast("timestamp_ntz"))).cast("double") / F.lit(3600.0)
     return latest.withColumn("age_hours", age).withColumn(
         "status",
         F.when(F.col("age_hours") <= warn_hours, "pass")

@@ -237,7 +237,7 @@ def replace_window(
     new_rows = replace_window_rows(touched, batch, ts_col, start, end)
     staging = fresh_path(spark, "window")
     new_rows.write.mode("overwrite").partitionBy(day_col).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(new_rows.schema).parquet(staging)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

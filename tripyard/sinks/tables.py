@@ -81,7 +81,7 @@ def stage_then_overwrite(
     """
     staging = fresh_path(spark, label)
     rows.write.mode("overwrite").parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging), path, partition_by)
+    overwrite_partitions(spark.read.schema(rows.schema).parquet(staging), path, partition_by)
 
 
 def write_clustered(

@@ -53,14 +53,42 @@ def with_source_file(df: DataFrame, name: str = "source_file") -> DataFrame:
     return df.withColumn(name, F.col("_metadata.file_name"))
 
 
-def read_csv_typed(spark: SparkSession, paths: list[str] | str, schema: T.StructType, cast=None) -> DataFrame:
+def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """Column names in the first line of one CSV file (reads only that line)."""
+    return tuple(spark.read.options(**CSV_READ_OPTIONS).csv(path).columns)
+
+
+def read_csv_typed(
+    spark: SparkSession, paths: list[str] | str, schema: T.StructType, cast=None, file_col: str | None = None
+) -> DataFrame:
     """Read CSV files as text, then match ``schema`` by column name and cast.
 
-    Header names may come in any order and case. Every value is read as text
-    first so that a declared type is applied by name, never by position.
+    Spark applies the first file's header to every file of a scan by
+    position, so files are grouped by their own header line and each group
+    is read as one scan; header names may come in any order and case. Every
+    value is read as text first so that a declared type is applied by name,
+    never by position. ``paths`` may be a folder or glob, or a list of files.
+    ``file_col`` names a column for the base name of each row's file.
     """
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(paths)
-    return conform(raw, schema) if cast is None else conform(raw, schema, cast)
+    if isinstance(paths, str):
+        folder, _, pattern = paths.rpartition("/") if any(ch in paths for ch in "*?[") else (paths, "", "*")
+        files = list_files(spark, folder, pattern or "*")
+    else:
+        files = list(paths)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for f in files:
+        groups.setdefault(csv_header(spark, f), []).append(f)
+    out = None
+    for group in groups.values():
+        raw = spark.read.options(**CSV_READ_OPTIONS).csv(group)
+        part = conform(raw, schema) if cast is None else conform(raw, schema, cast)
+        if file_col:
+            part = part.withColumn(file_col, F.col("_metadata.file_name"))
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn(file_col, F.lit(None).cast("string")) if file_col else empty
+    return out
 
 
 def read_csv_inferred(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -78,8 +106,8 @@ def convert_csv_to_parquet(
     and each source becomes exactly one Parquet file. Returns one row per
     written file with the rows read back from it.
     """
-    rows = read_csv_typed(spark, f"{source_folder.rstrip('/')}/{pattern}", schema)
-    named = rows.withColumn("file_name", F.concat(stem(F.col("_metadata.file_name")), F.lit(".parquet")))
+    rows = read_csv_typed(spark, f"{source_folder.rstrip('/')}/{pattern}", schema, file_col="__source")
+    named = rows.withColumn("file_name", F.concat(stem(F.col("__source")), F.lit(".parquet"))).drop("__source")
     named.write.mode("overwrite").partitionBy("file_name").parquet(target_folder)
     return spark.read.parquet(target_folder)
 

@@ -115,7 +115,7 @@ def _swap_partitions(spark: SparkSession, rows: DataFrame, path: str, part_col:
     """Write ``rows`` aside, then replace their partitions of ``path`` (dynamic overwrite)."""
     rows.write.mode("overwrite").partitionBy(part_col).parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(rows.schema).parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part_col)
