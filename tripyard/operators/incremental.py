@@ -89,16 +89,22 @@ def rewrite_partitions(
     new in the batch appear in rewritten partitions only and read back as
     NULL elsewhere (read the table with schema merging).
     """
+    # The batch is written once, partitioned like the target: its partition
+    # values and rows are then read from storage instead of recomputing the
+    # batch's plan, and the merge's lineage starts at the stored copy.
+    batch_path = fresh_path(spark, f"{label}-batch")
+    batch.write.mode("overwrite").partitionBy(partition_col).parquet(batch_path)
+    stored = spark.read.schema(batch.schema).parquet(batch_path).select(*batch.columns)
     if not table_exists(spark, path):
-        combined = combine(batch.limit(0), batch)
+        combined = combine(stored.limit(0), stored)
         combined.write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return
     target = spark.read.option("mergeSchema", "true").parquet(path)
-    touched_values = bounded_broadcast(batch.select(partition_col).distinct())
+    touched_values = bounded_broadcast(stored.select(partition_col).distinct())
     touched = target.join(
         touched_values, target[partition_col].eqNullSafe(touched_values[partition_col]), "left_semi"
     )
-    combined = combine(touched, batch)
+    combined = combine(touched, stored)
     staging = fresh_path(spark, label)
     combined.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     (

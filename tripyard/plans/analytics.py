@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripyard.functions.columns import mean_as_double, month_start
+from tripyard.functions.columns import mean_as_double, month_start, vendor_name
 from tripyard.operators.lookups import bounded_broadcast
 from tripyard.plans import star
 from tripyard.plans.audits import FEED_TIMES, feeds
@@ -80,14 +80,22 @@ def yearly_zone_revenue_rank(mart: DataFrame) -> DataFrame:
     return yearly.withColumn("revenue_rank", F.rank().over(w).cast("int"))
 
 
-def vendor_monthly_summary(fact: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Trips, revenue and mean distance per vendor, service and month, with the vendor's name."""
+def vendor_monthly_summary(fact: DataFrame, vendors: DataFrame | None = None) -> DataFrame:
+    """Trips, revenue and mean distance per vendor, service and month, with the vendor's name.
+
+    The vendor dimension holds every vendor of the fact, named by its code;
+    without a stored dimension the name is derived from the code directly,
+    which avoids a second pass over the fact to build the dimension.
+    """
     per = fact.groupBy("vendor_id", "service_type", month_start("pickup_datetime").alias("trip_month")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("total_amount"),
         mean_as_double("trip_distance").alias("avg_distance"),
     )
-    named = per.join(bounded_broadcast(vendors), "vendor_id", "left")
+    if vendors is None:
+        named = per.withColumn("vendor_name", vendor_name("vendor_id"))
+    else:
+        named = per.join(bounded_broadcast(vendors), "vendor_id", "left")
     return named.select("vendor_id", "vendor_name", "service_type", "trip_month", "trips", "total_amount", "avg_distance")
 
 
@@ -193,9 +201,7 @@ def yearly_zone_revenue_rank_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vendor_monthly_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    s = StarSchema(spark, root)
-    fact = s.fact()
-    return vendor_monthly_summary(fact, star.dim_vendors(fact))
+    return vendor_monthly_summary(StarSchema(spark, root).fact())
 
 
 def approx_distinct_pickups_by_month_job(spark: SparkSession, root: str) -> DataFrame:

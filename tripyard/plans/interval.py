@@ -227,6 +227,11 @@ def replace_window(
     if not table_exists(spark, path):
         batch.write.mode("overwrite").partitionBy(day_col).parquet(path)
         return
+    # Store the batch once; its days and rows are read back rather than
+    # recomputing the batch's plan for each use.
+    batch_path = fresh_path(spark, "window-batch")
+    batch.write.mode("overwrite").partitionBy(day_col).parquet(batch_path)
+    batch = spark.read.schema(batch.schema).parquet(batch_path).select(*batch.columns)
     target = spark.read.parquet(path)
     day = F.col(day_col)
     # Days the batch reaches beyond the window (a handful), matched NULL-safely.
