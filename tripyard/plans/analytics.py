@@ -99,6 +99,77 @@ def vendor_monthly_summary(fact: DataFrame, vendors: DataFrame | None = None) ->
     return named.select("vendor_id", "vendor_name", "service_type", "trip_month", "trips", "total_amount", "avg_distance")
 
 
+def zone_balance(fact: DataFrame) -> DataFrame:
+    """Pickups, dropoffs and their difference per location id, month and service.
+
+    Pickups count in their pickup month, dropoffs in their dropoff month
+    (trips without a dropoff are not dropoffs). A positive ``net_pickups``
+    marks a zone cabs leave more often than they arrive at.
+    """
+    pu = fact.groupBy(
+        "service_type", F.col("pickup_location_id").alias("location_id"), month_start("pickup_datetime").alias("trip_month")
+    ).agg(F.count(F.lit(1)).alias("pickups"))
+    do = (
+        fact.where(F.col("dropoff_datetime").isNotNull())
+        .groupBy(
+            "service_type",
+            F.col("dropoff_location_id").alias("location_id"),
+            month_start("dropoff_datetime").alias("trip_month"),
+        )
+        .agg(F.count(F.lit(1)).alias("dropoffs"))
+    )
+    keys = ["service_type", "location_id", "trip_month"]
+    do = do.select(*[F.col(k).alias(f"__do_{k}") for k in keys], "dropoffs")
+    j = pu.join(do, [pu[k].eqNullSafe(do[f"__do_{k}"]) for k in keys], "full_outer")
+    return j.select(
+        *[F.coalesce(F.col(k), F.col(f"__do_{k}")).alias(k) for k in keys],
+        F.coalesce(F.col("pickups"), F.lit(0)).alias("pickups"),
+        F.coalesce(F.col("dropoffs"), F.lit(0)).alias("dropoffs"),
+    ).withColumn("net_pickups", F.col("pickups") - F.col("dropoffs"))
+
+
+def monthly_revenue_change(mart: DataFrame) -> DataFrame:
+    """Revenue per service and month from the mart, with the change from the month before.
+
+    The window runs over one row per service and month, never over trips.
+    """
+    monthly = mart.groupBy("service_type", "revenue_month").agg(
+        F.sum("revenue_monthly_total_amount").cast("decimal(38,3)").alias("revenue"),
+        F.sum("total_monthly_trips").cast("bigint").alias("trips"),
+    )
+    w = Window.partitionBy("service_type").orderBy("revenue_month")
+    prev = F.lag("revenue").over(w)
+    prev_month = F.lag("revenue_month").over(w)
+    return monthly.select(
+        "service_type",
+        "revenue_month",
+        "revenue",
+        "trips",
+        F.when(prev_month == F.add_months("revenue_month", -1), F.col("revenue") - prev)
+        .cast("decimal(38,3)")
+        .alias("change_from_previous_month"),
+    )
+
+
+def restatement_versions(restatements: DataFrame) -> DataFrame:
+    """Trip keys restated more than once, with how far their versions disagree."""
+    from tripyard.plans.fact_loads import restatement_rows
+
+    rows = restatement_rows(restatements)
+    keys = ["service_type", "vendor_id", "pickup_datetime", "pickup_location_id"]
+    return (
+        rows.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+            F.count_distinct("total_amount").alias("distinct_totals"),
+            (F.max("total_amount") - F.min("total_amount")).cast("decimal(28,3)").alias("total_spread"),
+        )
+        .where(F.col("versions") > 1)
+    )
+
+
 # --------------------------------------------------------------------------
 # Sketches
 # --------------------------------------------------------------------------
@@ -204,6 +275,18 @@ def vendor_monthly_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return vendor_monthly_summary(StarSchema(spark, root).fact())
 
 
+def zone_pickup_dropoff_balance_job(spark: SparkSession, root: str) -> DataFrame:
+    return zone_balance(StarSchema(spark, root).fact())
+
+
+def monthly_revenue_change_job(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_revenue_change(StarSchema(spark, root).mart())
+
+
+def restatement_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    return restatement_versions(TripWarehouse(spark, root).restatements)
+
+
 def approx_distinct_pickups_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_pickups_by_month(TripWarehouse(spark, root))
 
@@ -287,3 +370,51 @@ select f.vendor_id, v.vendor_name, f.service_type, cast(date_trunc('month', f.pi
 from f left join v on f.vendor_id = v.vendor_id
 group by f.vendor_id, v.vendor_name, f.service_type, 4
 """
+
+ZONE_PICKUP_DROPOFF_BALANCE_SQL = f"""
+with f as ({star.FACT_TRIPS_SQL}),
+pu as (
+  select service_type, pickup_location_id as location_id, cast(date_trunc('month', pickup_datetime) as date) as trip_month,
+         count(*) as pickups
+  from f group by 1, 2, 3
+), dr as (
+  select service_type, dropoff_location_id as location_id, cast(date_trunc('month', dropoff_datetime) as date) as trip_month,
+         count(*) as dropoffs
+  from f where dropoff_datetime is not null group by 1, 2, 3
+)
+select coalesce(pu.service_type, dr.service_type) as service_type,
+       coalesce(pu.location_id, dr.location_id) as location_id,
+       coalesce(pu.trip_month, dr.trip_month) as trip_month,
+       coalesce(pu.pickups, 0) as pickups, coalesce(dr.dropoffs, 0) as dropoffs,
+       coalesce(pu.pickups, 0) - coalesce(dr.dropoffs, 0) as net_pickups
+from pu full join dr
+  on pu.service_type is not distinct from dr.service_type and pu.location_id is not distinct from dr.location_id
+ and pu.trip_month is not distinct from dr.trip_month
+"""
+
+MONTHLY_REVENUE_CHANGE_SQL = f"""
+with m as (
+  select service_type, revenue_month, cast(sum(revenue_monthly_total_amount) as decimal(38,3)) as revenue,
+         cast(sum(total_monthly_trips) as bigint) as trips
+  from ({star.MONTHLY_ZONE_REVENUE_SQL}) x group by 1, 2
+)
+select service_type, revenue_month, revenue, trips,
+       cast(case when lag(revenue_month) over w = revenue_month - interval 1 month
+                 then revenue - lag(revenue) over w end as decimal(38,3)) as change_from_previous_month
+from m
+window w as (partition by service_type order by revenue_month)
+"""
+
+RESTATEMENT_VERSIONS_SQL = """
+with r as (
+  select case lower(service_type) when 'yellow' then 'Yellow' when 'green' then 'Green' else service_type end as service_type,
+         cast(VendorID as integer) as vendor_id, pickup_datetime, cast(PULocationID as integer) as pickup_location_id,
+         received_at, cast(total_amount as decimal(18,3)) as total_amount
+  from trip_restatements
+)
+select service_type, vendor_id, pickup_datetime, pickup_location_id, count(*) as versions,
+       min(received_at) as first_received_at, max(received_at) as last_received_at,
+       count(distinct total_amount) as distinct_totals,
+       cast(max(total_amount) - min(total_amount) as decimal(28,3)) as total_spread
+from r group by 1, 2, 3, 4 having count(*) > 1
+"""

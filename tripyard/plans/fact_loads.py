@@ -20,7 +20,6 @@ from tripyard.operators.incremental import (
     merge_upsert,
     rewrite_partitions,
 )
-from tripyard.operators.lookups import bounded_broadcast
 from tripyard.plans import star
 from tripyard.plans.star import StarSchema
 from tripyard.schemas import MONEY
@@ -279,7 +278,9 @@ def replay_monthly_loads(yellow: DataFrame, green: DataFrame, payment_codes: Dat
     per_month = batches.groupBy("loaded_month").agg(F.max("pickup_datetime").alias("__batch_max"))
     earlier = Window.orderBy("loaded_month").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_month.select("loaded_month", F.max("__batch_max").over(earlier).alias("__mark"))
-    loaded = batches.join(bounded_broadcast(marks), "loaded_month").where(
+    # marks has one row per file month in [first, last], a bound fixed by the
+    # arguments, so it is broadcast without a counting job over the batches.
+    loaded = batches.join(F.broadcast(marks), "loaded_month").where(
         F.col("__mark").isNull() | (F.col("pickup_datetime") > F.col("__mark"))
     )
     return loaded.select(*REPLAY_COLUMNS)
