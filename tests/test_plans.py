@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
+import re
 
 from compare import data_dir
 from tripyard.plans import loads, questions, star
@@ -11,15 +14,25 @@ from tripyard.sources.tables import TripWarehouse
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain("formatted")`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
+def plan_tree(df) -> str:
+    """The operator tree of the formatted plan, without the per-node details."""
+    return plan_text(df).split("\n\n\n")[0]
 
 
 def test_fact_plan_broadcasts_lookups_and_shuffles_once(spark):
     root = os.path.join(data_dir(), "sf0.001")
-    plan = plan_text(star.StarSchema(spark, root).fact())
-    assert plan.count("BroadcastHashJoin") == 3
-    assert "SortMergeJoin" not in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    fact = star.StarSchema(spark, root).fact()
+    tree, plan = plan_tree(fact), plan_text(fact)
+    assert tree.count("BroadcastHashJoin") == 3
+    assert "SortMergeJoin" not in tree
+    assert len(re.findall(r"[-+] Exchange \(", tree)) == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
@@ -27,7 +40,9 @@ def test_window_questions_push_pickup_range_to_scan(spark):
     root = os.path.join(data_dir(), "sf0.001")
     plan = plan_text(questions.trips_in_month_job(spark, root))
     assert "GreaterThanOrEqual(lpep_pickup_datetime,2019-10-01T00:00)" in plan
-    assert "LessThan(tpep_pickup_datetime,2019-11-01T00:00)" in plan
+    assert "LessThan(lpep_pickup_datetime,2019-11-01T00:00)" in plan
+    # The service filter removes the yellow branch of the union entirely.
+    assert "yellow_trips.parquet" not in plan
 
 
 def test_dropoff_window_reads_only_its_partitions(spark):
@@ -45,3 +60,18 @@ def test_scan_reads_only_needed_columns(spark):
     root = os.path.join(data_dir(), "sf0.001")
     plan = plan_text(questions.count_zero_fare_trips_job(spark, root))
     assert "ReadSchema: struct<fare_amount:double>" in plan
+
+
+def test_dedup_keeps_one_row_per_key_and_task_before_the_shuffle(spark):
+    """A trip repeated across a third of all rows still reaches the shuffle once per task."""
+    root = os.path.join(data_dir(), "sf0.001")
+    plan = plan_text(star.StarSchema(spark, root).cleaned())
+    limits = re.findall(r"\(\d+\) WindowGroupLimit\n.*?Arguments: (.*?)\n", plan, re.S)
+    assert any(a.endswith("Partial") for a in limits) and any(a.endswith("Final") for a in limits)
+
+
+def test_hot_zone_grouping_is_partially_aggregated(spark):
+    root = os.path.join(data_dir(), "sf0.001")
+    plan = plan_text(star.StarSchema(spark, root).mart())
+    assert plan.count("HashAggregate") >= 2
+    assert "partial_sum" in plan
