@@ -87,6 +87,16 @@ def has_rows(df: DataFrame, expected: int = 1) -> DataFrame:
     return flag.withColumn("passed", F.col("has_rows").eqNullSafe(F.lit(expected)))
 
 
+def custom_check(spark: SparkSession, query: str, expected) -> DataFrame:
+    """Run a scalar SQL check and compare its value with ``expected`` (NULL-safe).
+
+    Returns ``value`` and ``passed``; the query must return one row and column.
+    """
+    result = spark.sql(query)
+    first = result.columns[0]
+    return result.select(F.col(first).alias("value")).withColumn("passed", F.col("value").eqNullSafe(F.lit(expected)))
+
+
 def freshness(
     latest: DataFrame, as_of: str, warn_hours: float, error_hours: float, ts_col: str = "latest_pickup"
 ) -> DataFrame:

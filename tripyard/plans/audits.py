@@ -49,6 +49,15 @@ def audit_rows_by_file(w: TripWarehouse) -> DataFrame:
     )
 
 
+def count_by_source_file(rows: DataFrame, pattern: str, file_col: str = "file_name") -> DataFrame:
+    """Rows loaded from the files whose name matches a LIKE ``pattern`` (``_`` matches any character).
+
+    For one year's files use ``'%_2020-%'``; for one file its exact name.
+    Trip times play no part.
+    """
+    return rows.where(F.col(file_col).like(pattern)).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def late_file_rows(w: TripWarehouse) -> DataFrame:
     """Rows whose pickup month differs from the month of the file they arrived in."""
     rows = feed_rows(w).select(

@@ -80,3 +80,26 @@ def conform(df: DataFrame, schema: T.StructType, cast=lambda c, t: c.cast(t)) ->
         src = F.col(f"`{column_by_name(df, field.name)}`")
         cols.append(cast(src, field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+def register_external(spark: SparkSession, name: str, glob: str) -> DataFrame:
+    """Present the Parquet files matching ``glob`` as the view ``name``; nothing is copied."""
+    df = spark.read.parquet(glob)
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query as a view; it stores nothing and is recomputed when read."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def select_rename(df: DataFrame, mapping: dict[str, str], columns: list[str]) -> DataFrame:
+    """Rename columns by ``mapping`` (old to new), then keep ``columns`` in that order."""
+    return df.withColumnsRenamed(mapping).select(*columns)
+
+
+def with_constant(df: DataFrame, name: str, value) -> DataFrame:
+    """Tag every row with a run parameter such as a service or a month."""
+    return df.withColumn(name, F.lit(value))
