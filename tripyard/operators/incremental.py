@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripyard.operators.lookups import bounded_broadcast
 from tripyard.session import fresh_path
-from tripyard.sinks.tables import table_exists
+from tripyard.sinks.tables import swap_partitions, table_exists
 
 
 def high_water_mark(target: DataFrame, ts_col: str):
@@ -104,13 +104,4 @@ def rewrite_partitions(
     touched = target.join(
         touched_values, target[partition_col].eqNullSafe(touched_values[partition_col]), "left_semi"
     )
-    combined = combine(touched, stored)
-    staging = fresh_path(spark, label)
-    combined.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    (
-        spark.read.schema(combined.schema).parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    swap_partitions(spark, combine(touched, stored), path, [partition_col], label)

@@ -160,9 +160,6 @@ class TableChecks:
     min_rows: int | None = None
 
 
-REPORT_SCHEMA = "table_name string, check_name string, column_name string, failures bigint"
-
-
 def _row_level(tc: TableChecks) -> DataFrame | None:
     """All row-level checks of a table in one aggregate, then one row per check."""
     exprs: list[tuple[str, str, Column]] = []

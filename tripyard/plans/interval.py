@@ -18,16 +18,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tripyard.functions.columns import month_start, to_day, whole_number
+from tripyard.functions.columns import to_day, whole_number
 from tripyard.functions.windows import in_window, ts_literal
 from tripyard.operators.dedup import keep_first
 from tripyard.operators.lookups import bounded_broadcast
 from tripyard.operators.quality import TableChecks, evaluate
 from tripyard.schemas import INTERVAL_RAW, INTERVAL_STAGED
 from tripyard.session import fresh_path
-from tripyard.sinks.tables import append_rows, empty_partition, read_table_at, table_exists
+from tripyard.sinks.tables import append_rows, empty_partition, read_table_at, swap_partitions, table_exists
 from tripyard.sources.tables import TripWarehouse
 
 log = logging.getLogger(__name__)
@@ -46,14 +45,6 @@ SERVICE_TIMES = {
 # --------------------------------------------------------------------------
 
 
-def _as_date(value) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value)[:10])
-
-
 def _check_bounds(start, end) -> None:
     if str(start) > str(end):
         raise ValueError(f"window start {start} is after its end {end}")
@@ -240,15 +231,7 @@ def replace_window(
         target.join(extra_days, target[day_col].eqNullSafe(extra_days[day_col]), "left_semi")
     )
     new_rows = replace_window_rows(touched, batch, ts_col, start, end)
-    staging = fresh_path(spark, "window")
-    new_rows.write.mode("overwrite").partitionBy(day_col).parquet(staging)
-    staged = spark.read.schema(new_rows.schema).parquet(staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_col)
-        .parquet(path)
-    )
+    staged = swap_partitions(spark, new_rows, path, [day_col], "window")
     present = {r[0] for r in staged.select(day_col).distinct().collect()}  # at most one row per day
     for d in days:
         if d not in present:

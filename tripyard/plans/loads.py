@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.columns import file_month, to_day, whole_number
 from tripyard.functions.windows import in_window
 from tripyard.operators.quality import TableChecks, enforce, evaluate
-from tripyard.schemas import GREEN_FLOAT_CODES, GREEN_RAW, YELLOW_RAW
+from tripyard.schemas import GREEN_RAW, YELLOW_RAW
 from tripyard.session import fresh_path
 from tripyard.sinks.tables import empty_partition, overwrite_partitions, write_clustered
 from tripyard.sources.files import with_row_ordinal

@@ -71,17 +71,20 @@ def empty_partition(spark: SparkSession, path: str, schema, partition_col: str,
     empty.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
 
 
-def stage_then_overwrite(
+def swap_partitions(
     spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str], label: str
-) -> None:
-    """Write ``rows`` aside first, then overwrite their partitions of ``path``.
+) -> DataFrame:
+    """Write ``rows`` aside, then replace exactly their partitions of ``path``.
 
     ``rows`` may read the very partitions it replaces, which Spark cannot
-    overwrite while reading; the staging copy breaks that dependency.
+    overwrite while reading; the stored copy breaks that dependency and is
+    returned, so callers can inspect what was swapped in without recomputing.
     """
     staging = fresh_path(spark, label)
-    rows.write.mode("overwrite").parquet(staging)
-    overwrite_partitions(spark.read.schema(rows.schema).parquet(staging), path, partition_by)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    stored = spark.read.schema(rows.schema).parquet(staging)
+    overwrite_partitions(stored, path, partition_by)
+    return stored
 
 
 def write_clustered(
@@ -96,7 +99,3 @@ def write_clustered(
     laid_out = df.hint("rebalance", partition_col).sortWithinPartitions(partition_col, *cluster_by)
     laid_out.write.mode("overwrite").partitionBy(partition_col).parquet(path)
     return path
-
-
-def with_partition_value(df: DataFrame, name: str, value) -> DataFrame:
-    return df.withColumn(name, F.lit(value))

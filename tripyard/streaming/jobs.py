@@ -22,8 +22,7 @@ from tripyard.functions.columns import to_day
 from tripyard.operators.dedup import keep_first
 from tripyard.plans import fact_loads, interval
 from tripyard.schemas import INTERVAL_STAGED
-from tripyard.session import fresh_path
-from tripyard.sinks.tables import table_exists
+from tripyard.sinks.tables import swap_partitions, table_exists
 
 # Keyed state of streaming deduplication lives in RocksDB, off the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -100,10 +99,10 @@ class StreamingReport:
         pool = staged_new if stored is None else stored.select(*staged_new.columns).unionByName(staged_new)
         order = [F.col("taxi_type").asc_nulls_last(), F.col("payment_type_name").asc_nulls_last()]
         merged = keep_first(pool, interval.STAGED_KEY, order)
-        _swap_partitions(self.spark, merged, self.staged_path, "pickup_date", fresh_path(self.spark, "staged-batch"))
+        swap_partitions(self.spark, merged, self.staged_path, ["pickup_date"], "staged-batch")
         staged_days = self.spark.read.parquet(self.staged_path).join(F.broadcast(day_df), "pickup_date", "left_semi")
         report = interval.daily_report(staged_days.drop("pickup_date"), self.start, self.end)
-        _swap_partitions(self.spark, report, self.report_path, "trip_date", fresh_path(self.spark, "report-batch"))
+        swap_partitions(self.spark, report, self.report_path, ["trip_date"], "report-batch")
 
     def report(self) -> DataFrame:
         return self.spark.read.parquet(self.report_path).select(
@@ -111,18 +110,6 @@ class StreamingReport:
         )
 
 
-def _swap_partitions(spark: SparkSession, rows: DataFrame, path: str, part_col: str, staging: str) -> None:
-    """Write ``rows`` aside, then replace their partitions of ``path`` (dynamic overwrite)."""
-    rows.write.mode("overwrite").partitionBy(part_col).parquet(staging)
-    (
-        spark.read.schema(rows.schema).parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part_col)
-        .parquet(path)
-    )
-
-
 def maintain_daily_report(
     spark: SparkSession, landing: str, schema: T.StructType, report: StreamingReport, checkpoint: str
 ) -> None:
@@ -156,7 +143,8 @@ def dedup_interval_rows(
 
     Seen keys are kept as streaming state in the checkpoint, so a restart
     never emits a key again. No watermark is set: a late row is still
-    compared with every earlier key instead of being dropped.
+    compared with every earlier key instead of being dropped. The session's
+    state store is set to RocksDB, which keeps that keyed state off the heap.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     rows = landed_files(spark, landing, schema)
