@@ -8,6 +8,7 @@ anti joins against the parent's keys, broadcast when the parent is small.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from pyspark.sql import types as T
 
 from tripyard.operators.lookups import bounded_broadcast
 
+log = logging.getLogger(__name__)
+
 
 def null_counts(df: DataFrame, table_name: str, cols: list[str]) -> DataFrame:
     """One row per column: ``table_name, column_name, null_rows``, from one scan."""
@@ -117,12 +120,11 @@ def freshness(
     )
 
 
-def contract_mismatches(spark: SparkSession, actual: T.StructType, expected: T.StructType) -> DataFrame:
-    """Columns whose name or type breaks the contract.
+def schema_mismatches(actual: T.StructType, expected: T.StructType) -> list[tuple[str, str | None, str | None]]:
+    """``(column, expected type, actual type)`` for each column breaking the contract.
 
-    Names compare without case and types exactly. An extra column has a
-    NULL ``expected_type``; a missing one a NULL ``actual_type``. This reads
-    only the two schemas, never the data.
+    Names compare without case and types exactly. An extra column has no
+    expected type; a missing one no actual type. Only schemas are read.
     """
     got = {f.name.lower(): (f.name, f.dataType.simpleString()) for f in actual.fields}
     want = {f.name.lower(): (f.name, f.dataType.simpleString()) for f in expected.fields}
@@ -135,8 +137,25 @@ def contract_mismatches(spark: SparkSession, actual: T.StructType, expected: T.S
     for key, (name, typ) in got.items():
         if key not in want:
             rows.append((name, None, typ))
+    return rows
+
+
+def contract_mismatches(spark: SparkSession, actual: T.StructType, expected: T.StructType) -> DataFrame:
+    """The contract's mismatches as a DataFrame: ``column_name, expected_type, actual_type``."""
     schema = "column_name string, expected_type string, actual_type string"
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(schema_mismatches(actual, expected), schema)
+
+
+class ContractError(RuntimeError):
+    """Raised when a table's columns break its declared contract."""
+
+
+def enforce_contract(df: DataFrame, contract: T.StructType) -> DataFrame:
+    """Return ``df`` when its columns match ``contract`` by name and type; raise otherwise."""
+    broken = schema_mismatches(df.schema, contract)
+    if broken:
+        raise ContractError(f"contract broken: {broken}")
+    return df
 
 
 # --------------------------------------------------------------------------
@@ -212,6 +231,29 @@ class QualityError(RuntimeError):
     """Raised when a declared check has failures."""
 
 
+def log_failures(report: DataFrame) -> list:
+    """Log each failing check of ``report`` (one row per check comes back) and return them."""
+    failed = report.where(~F.col("passed")).collect()
+    for r in failed:
+        log.warning("check failed: %s.%s %s (%s rows)", r.table_name, r.column_name, r.check_name, r.failures)
+    return failed
+
+
+def build_checked(spark: SparkSession, df: DataFrame, label: str, declare) -> DataFrame:
+    """Store ``df`` once, evaluate ``declare(stored)``'s checks on the stored rows, return them.
+
+    The model is computed once for both its consumers and its checks, and
+    later reads start from storage. Failing checks are logged, not raised.
+    """
+    from tripyard.session import fresh_path
+
+    path = fresh_path(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    log_failures(evaluate(declare(stored)))
+    return stored
+
+
 def enforce(report: DataFrame) -> None:
     """Fail the run when any check in ``report`` has failures.
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tripyard.operators.quality import (
     TableChecks,
     contract_mismatches,
+    enforce_contract,
+    log_failures,
     duplicate_values,
     evaluate,
     freshness,
@@ -38,10 +40,6 @@ SERVICES = ["Green", "Yellow"]
 ACCEPTED_PAYMENT_CODES = [1, 2, 3, 4, 5]
 
 
-class ContractError(RuntimeError):
-    """Raised when a table's columns break its declared contract."""
-
-
 def check_required_not_null(w: TripWarehouse) -> DataFrame:
     """NULL counts of the columns each raw feed must fill before staging."""
     return (
@@ -73,50 +71,12 @@ def source_freshness(w: TripWarehouse, as_of: str, warn_hours: float = 24, error
     return freshness(latest, as_of, warn_hours, error_hours)
 
 
-def enforce_contract(df: DataFrame, contract=FACT_TRIPS) -> DataFrame:
-    """Return ``df`` if its columns match ``contract`` by name and type; raise otherwise."""
-    mismatches = contract_mismatches(df.sparkSession, df.schema, contract).collect()
-    if mismatches:
-        raise ContractError(f"contract broken: {[tuple(r) for r in mismatches]}")
-    return df
-
-
 def star_checks(tables: dict[str, DataFrame], zones_lookup: DataFrame, payment_codes: DataFrame) -> list[TableChecks]:
     """The declared checks of the star schema over its tables."""
-    dz = tables["dim_zones"]
-    return [
-        TableChecks("payment_type_lookup", payment_codes, not_null=["payment_type"], unique=["payment_type"]),
-        TableChecks("stg_green_tripdata", tables["stg_green_tripdata"], not_null=["vendor_id", "pickup_datetime"]),
-        TableChecks("stg_yellow_tripdata", tables["stg_yellow_tripdata"], not_null=["vendor_id", "pickup_datetime"]),
-        TableChecks("stg_fhv_tripdata", tables["stg_fhv_tripdata"], not_null=["dispatching_base_num", "pickup_datetime"]),
-        TableChecks(
-            "int_trips",
-            tables["int_trips"],
-            not_null=["trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount"],
-            unique=["trip_id"],
-            accepted={"service_type": SERVICES},
-        ),
-        TableChecks("dim_zones", dz, not_null=["location_id"], unique=["location_id"]),
-        TableChecks("dim_vendors", tables["dim_vendors"], not_null=["vendor_id"], unique=["vendor_id"]),
-        TableChecks(
-            "fct_trips",
-            tables["fct_trips"],
-            not_null=["trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount"],
-            unique=["trip_id"],
-            accepted={"service_type": SERVICES},
-            relationships=[
-                ("pickup_location_id", dz, "location_id", "dim_zones"),
-                ("dropoff_location_id", dz, "location_id", "dim_zones"),
-            ],
-        ),
-        TableChecks(
-            "fct_monthly_zone_revenue",
-            tables["fct_monthly_zone_revenue"],
-            not_null=["pickup_zone", "revenue_month", "service_type", "revenue_monthly_total_amount", "total_monthly_trips"],
-            unique_together=[["pickup_zone", "revenue_month", "service_type"]],
-            accepted={"service_type": SERVICES},
-        ),
-    ]
+    out = [TableChecks("payment_type_lookup", payment_codes, not_null=["payment_type"], unique=["payment_type"])]
+    for name in ["stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_tripdata", "int_trips", "dim_zones", "dim_vendors", "fct_trips", "fct_monthly_zone_revenue"]:
+        out.extend(star.declared_checks(name, tables[name], tables["dim_zones"]))
+    return out
 
 
 STAR_TABLES = [
@@ -157,12 +117,11 @@ def build_star_schema(spark: SparkSession, root: str, home: str | None = None) -
     unioned = put("int_trips_unioned", star.union_services(written["stg_green_tripdata"], written["stg_yellow_tripdata"]))
     cleaned = put("int_trips", star.clean_trips(unioned, s.w.payment_codes))
     put("dim_zones", star.dim_zones(s.w.zones))
-    fact = put("fct_trips", enforce_contract(star.fact_trips(cleaned, s.w.zones)))
+    fact = put("fct_trips", enforce_contract(star.fact_trips(cleaned, s.w.zones), FACT_TRIPS))
     put("dim_vendors", star.dim_vendors(fact))
     put("fct_monthly_zone_revenue", star.monthly_zone_revenue(fact))
     report = evaluate(star_checks(written, s.w.zones, s.w.payment_codes))
-    for r in report.where(~F.col("passed")).collect():  # one row per failing check
-        log.warning("check failed: %s.%s %s (%s rows)", r.table_name, r.column_name, r.check_name, r.failures)
+    log_failures(report)
     return written, report
 
 

@@ -23,7 +23,7 @@ from tripyard.functions.columns import to_day, whole_number
 from tripyard.functions.windows import in_window, ts_literal
 from tripyard.operators.dedup import keep_first
 from tripyard.operators.lookups import bounded_broadcast
-from tripyard.operators.quality import TableChecks, evaluate
+from tripyard.operators.quality import TableChecks, evaluate, log_failures
 from tripyard.schemas import INTERVAL_RAW, INTERVAL_STAGED
 from tripyard.session import fresh_path
 from tripyard.sinks.tables import append_rows, empty_partition, read_table_at, swap_partitions, table_exists
@@ -385,17 +385,19 @@ def ingest_months_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_interval_trips_job(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest the window's months and replace the window in the staged table."""
+    """Ingest the window's months, replace the window in the staged table and check it."""
     p = IntervalPipeline(spark, root)
     p.ingest(SERVICES, *WINDOW)
     p.restage(*WINDOW)
+    log_failures(evaluate([TableChecks("staging.trips", p.staged(), not_null=["pickup_datetime"], min_rows=1)]))
     return p.staged()
 
 
 def daily_trip_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """One full interval run; the daily report it leaves."""
+    """One full interval run with its checks; the daily report it leaves."""
     p = IntervalPipeline(spark, root)
     p.run(SERVICES, *WINDOW)
+    log_failures(p.checks())
     return p.report()
 
 
@@ -404,9 +406,7 @@ def interval_backfill_job(spark: SparkSession, root: str) -> DataFrame:
     p = IntervalPipeline(spark, root)
     p.run(SERVICES, "2020-06-01", "2020-08-01")
     p.run(SERVICES, "2020-07-01", "2020-10-01")
-    report = p.checks()
-    for r in report.where(~F.col("passed")).collect():
-        log.warning("check failed: %s %s %s (%s)", r.table_name, r.column_name, r.check_name, r.failures)
+    log_failures(p.checks())
     return p.report()
 
 

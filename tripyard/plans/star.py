@@ -27,6 +27,7 @@ from tripyard.functions.columns import (
 )
 from tripyard.operators.dedup import keep_first
 from tripyard.operators.lookups import bounded_broadcast
+from tripyard.operators.quality import TableChecks, build_checked, enforce_contract
 from tripyard.schemas import FACT_TRIPS, MONEY
 from tripyard.sources.tables import TripWarehouse
 
@@ -314,16 +315,63 @@ class StarSchema:
         return monthly_zone_revenue(self.fact())
 
 
+SERVICE_TYPES = ["Green", "Yellow"]
+
+
+def declared_checks(name: str, df: DataFrame, zones: DataFrame | None = None) -> list[TableChecks]:
+    """The checks each star-schema table declares, over the stored ``df``.
+
+    ``zones`` is the zone dimension the fact's location ids must exist in.
+    """
+    required = ["trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount"]
+    if name in ("stg_yellow_tripdata", "stg_green_tripdata"):
+        return [TableChecks(name, df, not_null=["vendor_id", "pickup_datetime"])]
+    if name == "stg_fhv_tripdata":
+        return [TableChecks(name, df, not_null=["dispatching_base_num", "pickup_datetime"])]
+    if name == "int_trips":
+        return [TableChecks(name, df, not_null=required, unique=["trip_id"], accepted={"service_type": SERVICE_TYPES})]
+    if name == "dim_zones":
+        return [TableChecks(name, df, not_null=["location_id"], unique=["location_id"])]
+    if name == "dim_vendors":
+        return [TableChecks(name, df, not_null=["vendor_id"], unique=["vendor_id"])]
+    if name == "fct_trips":
+        rel = [] if zones is None else [
+            ("pickup_location_id", zones, "location_id", "dim_zones"),
+            ("dropoff_location_id", zones, "location_id", "dim_zones"),
+        ]
+        return [
+            TableChecks(
+                name, df, not_null=required, unique=["trip_id"], accepted={"service_type": SERVICE_TYPES}, relationships=rel
+            )
+        ]
+    if name == "fct_monthly_zone_revenue":
+        return [
+            TableChecks(
+                name,
+                df,
+                not_null=["pickup_zone", "revenue_month", "service_type", "revenue_monthly_total_amount", "total_monthly_trips"],
+                unique_together=[["pickup_zone", "revenue_month", "service_type"]],
+                accepted={"service_type": SERVICE_TYPES},
+            )
+        ]
+    return []
+
+
+def _checked(spark: SparkSession, name: str, df: DataFrame, zones: DataFrame | None = None) -> DataFrame:
+    """Store a model once, run its declared checks on the stored rows, return them."""
+    return build_checked(spark, df, name, lambda stored: declared_checks(name, stored, zones))
+
+
 def stage_yellow_trips_job(spark: SparkSession, root: str) -> DataFrame:
-    return StarSchema(spark, root).staged_yellow()
+    return _checked(spark, "stg_yellow_tripdata", StarSchema(spark, root).staged_yellow())
 
 
 def stage_green_trips_job(spark: SparkSession, root: str) -> DataFrame:
-    return StarSchema(spark, root).staged_green()
+    return _checked(spark, "stg_green_tripdata", StarSchema(spark, root).staged_green())
 
 
 def stage_fhv_trips_job(spark: SparkSession, root: str) -> DataFrame:
-    return StarSchema(spark, root).staged_fhv()
+    return _checked(spark, "stg_fhv_tripdata", StarSchema(spark, root).staged_fhv())
 
 
 def union_green_yellow_job(spark: SparkSession, root: str) -> DataFrame:
@@ -331,28 +379,31 @@ def union_green_yellow_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_trips_job(spark: SparkSession, root: str) -> DataFrame:
-    return StarSchema(spark, root).cleaned()
+    return _checked(spark, "int_trips", StarSchema(spark, root).cleaned())
 
 
 def dim_zones_job(spark: SparkSession, root: str) -> DataFrame:
-    return StarSchema(spark, root).zones()
+    return _checked(spark, "dim_zones", StarSchema(spark, root).zones())
 
 
 def dim_vendors_job(spark: SparkSession, root: str) -> DataFrame:
-    return StarSchema(spark, root).vendors()
+    return _checked(spark, "dim_vendors", StarSchema(spark, root).vendors())
 
 
 def fact_trips_job(spark: SparkSession, root: str) -> DataFrame:
-    return StarSchema(spark, root).fact()
+    """The trip fact, its column contract enforced before it is stored and its checks run."""
+    s = StarSchema(spark, root)
+    fact = enforce_contract(s.fact(), FACT_TRIPS)
+    return _checked(spark, "fct_trips", fact, s.zones())
 
 
 def monthly_zone_revenue_job(spark: SparkSession, root: str) -> DataFrame:
-    return StarSchema(spark, root).mart()
+    return _checked(spark, "fct_monthly_zone_revenue", StarSchema(spark, root).mart())
 
 
 def dev_sample_january_job(spark: SparkSession, root: str) -> DataFrame:
     """Development-target staged yellow table: January 2019 pickups only."""
-    return dev_sample(StarSchema(spark, root).staged_yellow(), enabled=True)
+    return _checked(spark, "stg_yellow_tripdata", dev_sample(StarSchema(spark, root).staged_yellow(), enabled=True))
 
 
 # --------------------------------------------------------------------------
