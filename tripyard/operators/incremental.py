@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripyard.operators.lookups import bounded_broadcast
 from tripyard.session import fresh_path
-from tripyard.sinks.tables import swap_partitions, table_exists
+from tripyard.sinks.tables import remove_scratch, swap_partitions, table_exists
 
 
 def high_water_mark(target: DataFrame, ts_col: str):
@@ -98,6 +98,7 @@ def rewrite_partitions(
     if not table_exists(spark, path):
         combined = combine(stored.limit(0), stored)
         combined.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        remove_scratch(spark, batch_path)
         return
     target = spark.read.option("mergeSchema", "true").parquet(path)
     touched_values = bounded_broadcast(stored.select(partition_col).distinct())
@@ -105,3 +106,4 @@ def rewrite_partitions(
         touched_values, target[partition_col].eqNullSafe(touched_values[partition_col]), "left_semi"
     )
     swap_partitions(spark, combine(touched, stored), path, [partition_col], label)
+    remove_scratch(spark, batch_path)

@@ -26,7 +26,14 @@ from tripyard.operators.lookups import bounded_broadcast
 from tripyard.operators.quality import TableChecks, evaluate, log_failures
 from tripyard.schemas import INTERVAL_RAW, INTERVAL_STAGED
 from tripyard.session import fresh_path
-from tripyard.sinks.tables import append_rows, empty_partition, read_table_at, swap_partitions, table_exists
+from tripyard.sinks.tables import (
+    append_rows,
+    empty_partition,
+    read_table_at,
+    remove_scratch,
+    swap_partitions,
+    table_exists,
+)
 from tripyard.sources.tables import TripWarehouse
 
 log = logging.getLogger(__name__)
@@ -231,8 +238,8 @@ def replace_window(
         target.join(extra_days, target[day_col].eqNullSafe(extra_days[day_col]), "left_semi")
     )
     new_rows = replace_window_rows(touched, batch, ts_col, start, end)
-    staged = swap_partitions(spark, new_rows, path, [day_col], "window")
-    present = {r[0] for r in staged.select(day_col).distinct().collect()}  # at most one row per day
+    present = {v[0] for v in swap_partitions(spark, new_rows, path, [day_col], "window")}
+    remove_scratch(spark, batch_path)
     for d in days:
         if d not in present:
             empty_partition(spark, path, target.schema, day_col, d.isoformat())

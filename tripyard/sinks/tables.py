@@ -50,6 +50,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this process made with ``fresh_path`` and no longer reads.
+
+    Never pass a table path that came from an argument or a setting.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions that ``df`` has rows for; others stay."""
     (
@@ -73,18 +83,21 @@ def empty_partition(spark: SparkSession, path: str, schema, partition_col: str,
 
 def swap_partitions(
     spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str], label: str
-) -> DataFrame:
+) -> list[tuple]:
     """Write ``rows`` aside, then replace exactly their partitions of ``path``.
 
     ``rows`` may read the very partitions it replaces, which Spark cannot
     overwrite while reading; the stored copy breaks that dependency and is
-    returned, so callers can inspect what was swapped in without recomputing.
+    removed once swapped in. Returns the partition values written (one
+    tuple per partition, a listing-sized result).
     """
     staging = fresh_path(spark, label)
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
     stored = spark.read.schema(rows.schema).parquet(staging)
     overwrite_partitions(stored, path, partition_by)
-    return stored
+    written = [tuple(r) for r in stored.select(*partition_by).distinct().collect()]
+    remove_scratch(spark, staging)
+    return written
 
 
 def write_clustered(
