@@ -56,12 +56,16 @@ def unaccepted_values(df: DataFrame, col: str, values: list, count_name: str = "
     return df.where(c.isNotNull() & ~c.isin(values)).groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def missing_parents(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
-    """Non-NULL ``col`` values with no equal ``key`` in ``parent``, with their row counts."""
+def missing_parents(child: DataFrame, col: str, parent: DataFrame, key: str, by: list[str] = ()) -> DataFrame:
+    """Non-NULL ``col`` values with no equal ``key`` in ``parent``, with their row counts.
+
+    ``by`` adds grouping columns, so several roles of one table are checked
+    in a single pass.
+    """
     keys = bounded_broadcast(parent.select(F.col(key).alias("__parent_key")).distinct())
     rows = child.where(F.col(col).isNotNull())
     orphans = rows.join(keys, rows[col] == keys["__parent_key"], "left_anti")
-    return orphans.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+    return orphans.groupBy(*by, col).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def negative_values(df: DataFrame, key_cols: list[str], value_cols: list[str]) -> DataFrame:

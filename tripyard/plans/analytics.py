@@ -15,6 +15,7 @@ from tripyard.operators.lookups import bounded_broadcast
 from tripyard.plans import star
 from tripyard.plans.audits import FEED_TIMES, feeds
 from tripyard.plans.star import StarSchema
+from tripyard.sinks.tables import materialize
 from tripyard.sources.tables import TripWarehouse
 
 
@@ -103,29 +104,32 @@ def zone_balance(fact: DataFrame) -> DataFrame:
     """Pickups, dropoffs and their difference per location id, month and service.
 
     Pickups count in their pickup month, dropoffs in their dropoff month
-    (trips without a dropoff are not dropoffs). A positive ``net_pickups``
-    marks a zone cabs leave more often than they arrive at.
+    (trips without a dropoff are not dropoffs). Each trip yields a pickup and
+    a dropoff event in one pass, and one grouping counts both. A positive
+    ``net_pickups`` marks a zone cabs leave more often than they arrive at.
     """
-    pu = fact.groupBy(
-        "service_type", F.col("pickup_location_id").alias("location_id"), month_start("pickup_datetime").alias("trip_month")
-    ).agg(F.count(F.lit(1)).alias("pickups"))
-    do = (
-        fact.where(F.col("dropoff_datetime").isNotNull())
-        .groupBy(
-            "service_type",
-            F.col("dropoff_location_id").alias("location_id"),
-            month_start("dropoff_datetime").alias("trip_month"),
-        )
-        .agg(F.count(F.lit(1)).alias("dropoffs"))
+    events = fact.select(
+        "service_type",
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("pickup_location_id").alias("location_id"),
+                    month_start("pickup_datetime").alias("trip_month"),
+                    F.lit(1).alias("is_pickup"),
+                ),
+                F.struct(
+                    F.col("dropoff_location_id").alias("location_id"),
+                    month_start("dropoff_datetime").alias("trip_month"),
+                    F.when(F.col("dropoff_datetime").isNotNull(), F.lit(0)).alias("is_pickup"),
+                ),
+            )
+        ).alias("e"),
+    ).select("service_type", "e.*").where(F.col("is_pickup").isNotNull())
+    return (
+        events.groupBy("service_type", "location_id", "trip_month")
+        .agg(F.count_if(F.col("is_pickup") == 1).alias("pickups"), F.count_if(F.col("is_pickup") == 0).alias("dropoffs"))
+        .withColumn("net_pickups", F.col("pickups") - F.col("dropoffs"))
     )
-    keys = ["service_type", "location_id", "trip_month"]
-    do = do.select(*[F.col(k).alias(f"__do_{k}") for k in keys], "dropoffs")
-    j = pu.join(do, [pu[k].eqNullSafe(do[f"__do_{k}"]) for k in keys], "full_outer")
-    return j.select(
-        *[F.coalesce(F.col(k), F.col(f"__do_{k}")).alias(k) for k in keys],
-        F.coalesce(F.col("pickups"), F.lit(0)).alias("pickups"),
-        F.coalesce(F.col("dropoffs"), F.lit(0)).alias("dropoffs"),
-    ).withColumn("net_pickups", F.col("pickups") - F.col("dropoffs"))
 
 
 def monthly_revenue_change(mart: DataFrame) -> DataFrame:
@@ -262,8 +266,8 @@ def hourly_pickups_by_borough_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_mart_with_fact_job(spark: SparkSession, root: str) -> DataFrame:
-    s = StarSchema(spark, root)
-    fact = s.fact()
+    """Mart and fact totals per service and month, both built from one stored fact."""
+    fact = materialize(spark, StarSchema(spark, root).fact(), "fct_trips")
     return reconcile_mart_with_fact(fact, star.monthly_zone_revenue(fact))
 
 

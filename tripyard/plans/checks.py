@@ -50,15 +50,19 @@ def check_required_not_null(w: TripWarehouse) -> DataFrame:
 
 
 def check_zone_relationships(fact: DataFrame, zones: DataFrame) -> DataFrame:
-    """Pickup and dropoff ids of the fact missing from the zones, per role, with trip counts."""
-    parts = []
-    for role, col in (("pickup", "pickup_location_id"), ("dropoff", "dropoff_location_id")):
-        parts.append(
-            missing_parents(fact, col, zones, "locationid").select(
-                F.lit(role).alias("role"), F.col(col).cast("int").alias("location_id"), "rows"
+    """Pickup and dropoff ids of the fact missing from the zones, per role, with trip counts.
+
+    Each trip yields its two (role, id) pairs in one pass over the fact.
+    """
+    pairs = fact.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("pickup").alias("role"), F.col("pickup_location_id").alias("location_id")),
+                F.struct(F.lit("dropoff").alias("role"), F.col("dropoff_location_id").alias("location_id")),
             )
-        )
-    return parts[0].unionByName(parts[1])
+        ).alias("p")
+    ).select("p.role", F.col("p.location_id").cast("int").alias("location_id"))
+    return missing_parents(pairs, "location_id", zones, "locationid", by=["role"])
 
 
 def source_freshness(w: TripWarehouse, as_of: str, warn_hours: float = 24, error_hours: float = 48) -> DataFrame:

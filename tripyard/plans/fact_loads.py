@@ -275,7 +275,9 @@ def replay_monthly_loads(yellow: DataFrame, green: DataFrame, payment_codes: Dat
     batches = star.clean_trips(unioned, payment_codes, batch_col="loaded_month").withColumn(
         "trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime")
     )
-    per_month = batches.groupBy("loaded_month").agg(F.max("pickup_datetime").alias("__batch_max"))
+    # Deduplication keeps one row per key and pickup time is part of the key,
+    # so a batch's latest pickup is the latest over its rows before it.
+    per_month = unioned.groupBy("loaded_month").agg(F.max("pickup_datetime").alias("__batch_max"))
     earlier = Window.orderBy("loaded_month").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_month.select("loaded_month", F.max("__batch_max").over(earlier).alias("__mark"))
     # marks has one row per file month in [first, last], a bound fixed by the

@@ -17,6 +17,7 @@ from tripyard.operators.lookups import bounded_broadcast
 from tripyard.operators.topk import head_rows, top_k
 from tripyard.plans import star
 from tripyard.plans.star import StarSchema
+from tripyard.sinks.tables import materialize
 from tripyard.sources.tables import TripWarehouse
 
 # --------------------------------------------------------------------------
@@ -80,6 +81,10 @@ def count_fhv_trips_job(spark: SparkSession, root: str) -> DataFrame:
 def count_rows_per_table_job(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the raw feeds and the derived star-schema tables."""
     s = StarSchema(spark, root)
+    # The cleaned trips are stored once; the fact and the mart build on the
+    # stored copy, so the deduplication shuffle runs once for all three counts.
+    cleaned = materialize(spark, s.cleaned(), "int_trips")
+    fact = star.fact_trips(cleaned, s.w.zones)
     tables = [
         ("yellow_trips", s.w.yellow),
         ("green_trips", s.w.green),
@@ -87,9 +92,9 @@ def count_rows_per_table_job(spark: SparkSession, root: str) -> DataFrame:
         ("stg_yellow_tripdata", s.staged_yellow()),
         ("stg_green_tripdata", s.staged_green()),
         ("stg_fhv_tripdata", s.staged_fhv()),
-        ("int_trips", s.cleaned()),
-        ("fct_trips", s.fact()),
-        ("fct_monthly_zone_revenue", s.mart()),
+        ("int_trips", cleaned),
+        ("fct_trips", fact),
+        ("fct_monthly_zone_revenue", star.monthly_zone_revenue(fact)),
     ]
     return row_counts(tables)
 

@@ -42,6 +42,18 @@ def read_table_at(spark: SparkSession, path: str, merge_schema: bool = False) ->
     return reader.parquet(path)
 
 
+def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Store ``df`` once under the work folder and return the stored copy.
+
+    Later uses read the stored rows instead of recomputing the plan (Spark
+    reuses a shuffle only between identical subplans), and the lineage of
+    everything downstream starts at shared storage.
+    """
+    path = fresh_path(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists at ``path`` (checked with the Hadoop file system)."""
     jvm = spark.sparkContext._jvm
