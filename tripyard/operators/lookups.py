@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is shipped whole to every executor. The
-# zone and payment lookups hold a few hundred rows; anything past this
-# bound is joined with a shuffle instead.
-BROADCAST_MAX_ROWS = 1_000_000
+# zone and payment lookups hold a few hundred narrow rows, so even at this
+# bound a broadcast stays a few megabytes; anything larger is joined with a
+# shuffle instead, where adaptive execution can still pick a broadcast from
+# the measured size.
+BROADCAST_MAX_ROWS = 100_000
 
 
 def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
