@@ -119,3 +119,34 @@ def test_sketches_within_allowed_error(spark):
             exact_rank = next(i for i, f in enumerate(group, 1) if i >= p * size)
             ranks = [i for i, f in enumerate(group, 1) if f == value]
             assert ranks and min(abs(i - exact_rank) for i in ranks) <= 0.01 * size + 1
+
+
+def test_dropoff_layout_sorts_vendors_within_each_file(spark):
+    import glob
+
+    import pyarrow.parquet as pq_
+
+    from tripyard.plans import loads
+
+    root = os.path.join(data_dir(), "sf0.001")
+    path = loads.partition_by_dropoff_date(TripWarehouse(spark, root).yellow, fresh_path(spark, "test-layout"))
+    local = path.replace("file:", "")
+    files = glob.glob(f"{local}/dropoff_date=*/*.parquet")
+    assert len(files) > 100
+    for f in files[:200]:
+        vendors = pq_.read_table(f, columns=["VendorID"]).column(0).to_pylist()
+        keyed = [(v is not None, v or 0) for v in vendors]
+        assert keyed == sorted(keyed)
+    assert spark.read.parquet(path).count() == TripWarehouse(spark, root).yellow.count()
+
+
+def test_ingest_without_landed_files_gives_typed_empty_rows(spark):
+    from tripyard.plans import interval
+    from tripyard.schemas import INTERVAL_RAW
+
+    root = os.path.join(data_dir(), "sf0.001")
+    p = interval.IntervalPipeline(spark, root)
+    run = p.ingest(["yellow", "green"], "2030-01-01", "2030-03-01")
+    assert run.appended == [] and len(run.missing) == 4
+    raw = p.raw()
+    assert raw.schema == INTERVAL_RAW and raw.count() == 0
