@@ -14,8 +14,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Session options every job relies on. Trip times carry no zone, so the
-# session zone is pinned to UTC and never shifts a wall-clock value.
+# Session options the jobs are tuned for. Every computation on trip times is
+# zone-free already; pinning the session zone to UTC keeps the display of
+# any zone-aware value stable across machines.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
