@@ -252,6 +252,39 @@ def fact_trips(cleaned: DataFrame, zones: DataFrame, carry: list[str] = ()) -> D
     ).select(*FACT_COLUMNS, *carry)
 
 
+FHV_ZONE_COLUMNS = [
+    "dispatching_base_num",
+    "pickup_datetime",
+    "dropoff_datetime",
+    "pickup_location_id",
+    "pickup_borough",
+    "pickup_zone",
+    "dropoff_location_id",
+    "dropoff_borough",
+    "dropoff_zone",
+    "trip_duration_minutes",
+    "sr_flag",
+    "affiliated_base_number",
+]
+
+
+def fhv_trip_zones(staged_fhv: DataFrame, zones: DataFrame) -> DataFrame:
+    """Staged for-hire trips with the borough and zone of both ends and minutes taken.
+
+    Every staged row is kept (for-hire trips carry no trip key to
+    deduplicate on); ids without a zone get NULL names.
+    """
+    dz = bounded_broadcast(dim_zones(zones))
+    pu = dz.select(F.col("location_id").alias("__pu_id"), F.col("borough").alias("pickup_borough"), F.col("zone").alias("pickup_zone"))
+    do = dz.select(F.col("location_id").alias("__do_id"), F.col("borough").alias("dropoff_borough"), F.col("zone").alias("dropoff_zone"))
+    joined = staged_fhv.join(pu, staged_fhv["pickup_location_id"] == pu["__pu_id"], "left").join(
+        do, staged_fhv["dropoff_location_id"] == do["__do_id"], "left"
+    )
+    return joined.withColumn(
+        "trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime")
+    ).select(*FHV_ZONE_COLUMNS)
+
+
 def dim_vendors(fact: DataFrame) -> DataFrame:
     """Vendors present in the fact, with their names (NULL for unnamed codes)."""
     return fact.select("vendor_id").distinct().withColumn("vendor_name", vendor_name("vendor_id"))
@@ -401,6 +434,11 @@ def monthly_zone_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return _checked(spark, "fct_monthly_zone_revenue", StarSchema(spark, root).mart())
 
 
+def fhv_trip_zones_job(spark: SparkSession, root: str) -> DataFrame:
+    s = StarSchema(spark, root)
+    return fhv_trip_zones(s.staged_fhv(), s.w.zones)
+
+
 def dev_sample_january_job(spark: SparkSession, root: str) -> DataFrame:
     """Development-target staged yellow table: January 2019 pickups only."""
     return _checked(spark, "stg_yellow_tripdata", dev_sample(StarSchema(spark, root).staged_yellow(), enabled=True))
@@ -576,3 +614,15 @@ select coalesce(pickup_zone, 'Unknown Zone') as pickup_zone,
 from ({FACT_TRIPS_SQL}) f
 group by 1, 2, 3
 """
+
+FHV_TRIP_ZONES_SQL = f"""
+select f.dispatching_base_num, f.pickup_datetime, f.dropoff_datetime, f.pickup_location_id,
+       pz.borough as pickup_borough, pz.zone as pickup_zone, f.dropoff_location_id,
+       dz.borough as dropoff_borough, dz.zone as dropoff_zone,
+       cast(date_diff('minute', date_trunc('minute', f.pickup_datetime),
+                      date_trunc('minute', f.dropoff_datetime)) as bigint) as trip_duration_minutes,
+       f.sr_flag, f.affiliated_base_number
+from ({STAGED_FHV_SQL}) f
+left join zones pz on f.pickup_location_id = pz.locationid
+left join zones dz on f.dropoff_location_id = dz.locationid
+"""
