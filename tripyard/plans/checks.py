@@ -30,7 +30,7 @@ from tripyard.plans import star
 from tripyard.plans.interval import IntervalPipeline
 from tripyard.plans.star import StarSchema
 from tripyard.schemas import FACT_TRIPS
-from tripyard.session import fresh_path
+from tripyard.session import fresh_path, in_parallel
 from tripyard.sinks.tables import replace_table
 from tripyard.sources.tables import TripWarehouse
 
@@ -115,15 +115,20 @@ def build_star_schema(spark: SparkSession, root: str, home: str | None = None) -
         written[name] = spark.read.parquet(path)
         return written[name]
 
-    put("stg_yellow_tripdata", s.staged_yellow())
-    put("stg_green_tripdata", s.staged_green())
-    put("stg_fhv_tripdata", s.staged_fhv())
+    # Independent tables are written by concurrent jobs.
+    in_parallel(
+        lambda: put("stg_yellow_tripdata", s.staged_yellow()),
+        lambda: put("stg_green_tripdata", s.staged_green()),
+        lambda: put("stg_fhv_tripdata", s.staged_fhv()),
+        lambda: put("dim_zones", star.dim_zones(s.w.zones)),
+    )
     unioned = put("int_trips_unioned", star.union_services(written["stg_green_tripdata"], written["stg_yellow_tripdata"]))
     cleaned = put("int_trips", star.clean_trips(unioned, s.w.payment_codes))
-    put("dim_zones", star.dim_zones(s.w.zones))
     fact = put("fct_trips", enforce_contract(star.fact_trips(cleaned, s.w.zones), FACT_TRIPS))
-    put("dim_vendors", star.dim_vendors(fact))
-    put("fct_monthly_zone_revenue", star.monthly_zone_revenue(fact))
+    in_parallel(
+        lambda: put("dim_vendors", star.dim_vendors(fact)),
+        lambda: put("fct_monthly_zone_revenue", star.monthly_zone_revenue(fact)),
+    )
     report = evaluate(star_checks(written, s.w.zones, s.w.payment_codes))
     log_failures(report)
     return written, report
@@ -149,9 +154,11 @@ def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
 
     The report itself never raises; pass it to ``enforce`` to fail a run.
     """
-    _, star_report = build_star_schema(spark, root)
     p = IntervalPipeline(spark, root)
-    p.run(["yellow", "green"], "2020-06-01", "2020-10-01")
+    (_, star_report), _ = in_parallel(
+        lambda: build_star_schema(spark, root),
+        lambda: p.run(["yellow", "green"], "2020-06-01", "2020-10-01"),
+    )
     return star_report.unionByName(p.checks())
 
 

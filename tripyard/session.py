@@ -57,3 +57,17 @@ def work_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the work root for one run's table."""
     return f"{work_root(spark)}/tripyard/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def in_parallel(*jobs):
+    """Run independent job functions at once and return their results in order.
+
+    Each function submits its own Spark jobs from a separate driver thread,
+    so small stages of one job overlap with the stages of the others instead
+    of leaving executors idle. The first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
