@@ -53,7 +53,7 @@ SERVICE_TIMES = {
 
 
 def _check_bounds(start, end) -> None:
-    if str(start) > str(end):
+    if dt.datetime.fromisoformat(str(start)) > dt.datetime.fromisoformat(str(end)):
         raise ValueError(f"window start {start} is after its end {end}")
 
 
