@@ -68,9 +68,12 @@ def test_convert_csv_keeps_every_row_and_source(spark, tmp_path):
     from pyspark.sql import types as T_
 
     schema = T_.StructType([T_.StructField("a", T_.LongType()), T_.StructField("b", T_.StringType())])
-    back = convert_csv_to_parquet(spark, str(src), fresh_path(spark, "test-conv"), schema, pattern="*.csv")
+    target = fresh_path(spark, "test-conv")
+    back = convert_csv_to_parquet(spark, str(src), target, schema, pattern="*.csv")
     got = sorted(tuple(r) for r in back.groupBy("file_name").count().collect())
     assert got == [("x_tripdata_2019-01.parquet", 3), ("x_tripdata_2019-02.parquet", 1)]
+    assert [os.path.basename(f) for f in list_files(spark, target, "*")] == ["x_tripdata_2019-01.parquet", "x_tripdata_2019-02.parquet"]
+    assert back.columns == ["a", "b", "file_name"]
     assert sorted(os.listdir(src)) == ["x_tripdata_2019-01.csv", "x_tripdata_2019-02.csv"]
 
 

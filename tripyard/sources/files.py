@@ -99,17 +99,40 @@ def read_csv_inferred(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 def convert_csv_to_parquet(
     spark: SparkSession, source_folder: str, target_folder: str, schema: T.StructType, pattern: str = "*.csv*"
 ) -> DataFrame:
-    """Convert every CSV file of a folder to Parquet named ``<stem>.parquet``; keep the sources.
-
-    One job: each gzip file is read by one task, which writes its rows into
-    the target's ``file_name=<stem>.parquet`` folder, so no shuffle is needed
-    and each source becomes exactly one Parquet file. Returns one row per
-    written file with the rows read back from it.
+    """Convert every CSV file of a folder to ``<target>/<stem>.parquet``; keep the sources.
+
+    One job: gzip and multi-line CSV files cannot be split, so each source is
+    read by exactly one task, which writes its rows as one Parquet part
+    under a scratch folder inside the target; no shuffle is needed. Each part
+    is then renamed to its source's stem (a metadata operation) and the
+    scratch folder removed; an existing file of that name is never replaced.
+    Returns the converted rows with ``file_name``, the
+    base name of the Parquet file each row was read back from.
     """
+    import uuid
+
     rows = read_csv_typed(spark, f"{source_folder.rstrip('/')}/{pattern}", schema, file_col="__source")
-    named = rows.withColumn("file_name", F.concat(stem(F.col("__source")), F.lit(".parquet"))).drop("__source")
-    named.write.mode("overwrite").partitionBy("file_name").parquet(target_folder)
-    return spark.read.parquet(target_folder)
+    named = rows.withColumn("__target", F.concat(stem(F.col("__source")), F.lit(".parquet"))).drop("__source")
+    scratch = f"{target_folder.rstrip('/')}/_converting-{uuid.uuid4().hex[:12]}"
+    named.write.mode("overwrite").partitionBy("__target").parquet(scratch)
+
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(scratch)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(root):
+        folder = status.getPath()
+        if not folder.getName().startswith("__target="):
+            continue
+        target_name = folder.getName()[len("__target="):]
+        parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
+        if len(parts) != 1:
+            raise RuntimeError(f"{target_name}: expected one Parquet part, found {len(parts)}")
+        dest = jvm.org.apache.hadoop.fs.Path(f"{target_folder.rstrip('/')}/{target_name}")
+        if fs.exists(dest):
+            raise FileExistsError(f"{dest} already exists; convert into a new folder")
+        fs.rename(parts[0], dest)
+    fs.delete(root, True)
+    return spark.read.schema(schema).parquet(target_folder).withColumn("file_name", F.col("_metadata.file_name"))
 
 
 def schema_groups(spark: SparkSession, paths: list[str]) -> dict[str, tuple[T.StructType, list[str]]]:
