@@ -39,3 +39,19 @@ def test_custom_and_row_count_checks(spark):
     assert r.value == 1 and r.passed
     empty = spark.createDataFrame([], "x int")
     assert has_rows(empty).first().passed is False
+
+
+def test_build_checked_reports_observed_and_grouped_failures(spark, caplog):
+    import logging
+
+    from tripyard.operators.quality import TableChecks, build_checked
+
+    df = spark.createDataFrame([(1, "a"), (1, None), (2, "b")], "k int, v string")
+    with caplog.at_level(logging.WARNING, logger="tripyard.operators.quality"):
+        stored = build_checked(
+            spark, df, "test-checked", lambda d: [TableChecks("t", d, not_null=["v"], unique=["k"], min_rows=1)]
+        )
+    assert stored.count() == 3
+    text = caplog.text
+    assert "t.v not_null (1 rows)" in text and "t.k unique (1 rows)" in text
+    assert "row_count_at_least" not in text

@@ -183,8 +183,8 @@ class TableChecks:
     min_rows: int | None = None
 
 
-def _row_level(tc: TableChecks) -> DataFrame | None:
-    """All row-level checks of a table in one aggregate, then one row per check."""
+def row_check_exprs(tc: TableChecks) -> list[tuple[str, str, Column]]:
+    """``(check, column, failure-count aggregate)`` for each row-level check of a table."""
     exprs: list[tuple[str, str, Column]] = []
     for c in tc.not_null:
         exprs.append(("not_null", c, F.count_if(F.col(c).isNull())))
@@ -196,6 +196,15 @@ def _row_level(tc: TableChecks) -> DataFrame | None:
         exprs.append(("positive", c, F.count_if(F.col(c) <= 0)))
     if tc.min_rows is not None:
         exprs.append(("row_count_at_least", "*", F.when(F.count(F.lit(1)) < tc.min_rows, 1).otherwise(0)))
+    return exprs
+
+
+REPORT_COLUMNS = ["table_name", "check_name", "column_name", "failures"]
+
+
+def _row_level(tc: TableChecks) -> DataFrame | None:
+    """All row-level checks of a table in one aggregate, then one row per check."""
+    exprs = row_check_exprs(tc)
     if not exprs:
         return None
     agg = tc.df.agg(*[e.cast("bigint").alias(f"c{i}") for i, (_, _, e) in enumerate(exprs)])
@@ -205,11 +214,15 @@ def _row_level(tc: TableChecks) -> DataFrame | None:
     )
 
 
-def evaluate(checks: list[TableChecks]) -> DataFrame:
-    """Evaluate every declared check; one row per check with its failure count."""
+def evaluate(checks: list[TableChecks], row_level: bool = True) -> DataFrame | None:
+    """Evaluate every declared check; one row per check with its failure count.
+
+    With ``row_level`` off only the grouped checks (uniqueness, grain,
+    relationships) run; None when nothing is left to evaluate.
+    """
     parts: list[DataFrame] = []
     for tc in checks:
-        row = _row_level(tc)
+        row = _row_level(tc) if row_level else None
         if row is not None:
             parts.append(row)
         for c in tc.unique:
@@ -223,9 +236,11 @@ def evaluate(checks: list[TableChecks]) -> DataFrame:
             parts.append(
                 n.select(F.lit(tc.table), F.lit(f"relationship:{parent_name}.{key}"), F.lit(col), "failures")
             )
-    out = parts[0].toDF("table_name", "check_name", "column_name", "failures")
+    if not parts:
+        return None
+    out = parts[0].toDF(*REPORT_COLUMNS)
     for p in parts[1:]:
-        out = out.unionByName(p.toDF("table_name", "check_name", "column_name", "failures"))
+        out = out.unionByName(p.toDF(*REPORT_COLUMNS))
     return out.withColumn("failures", F.col("failures").cast("bigint")).withColumn(
         "passed", F.col("failures") == 0
     )
@@ -244,17 +259,33 @@ def log_failures(report: DataFrame) -> list:
 
 
 def build_checked(spark: SparkSession, df: DataFrame, label: str, declare) -> DataFrame:
-    """Store ``df`` once, evaluate ``declare(stored)``'s checks on the stored rows, return them.
+    """Store ``df`` once, check it, and return the stored rows.
 
-    The model is computed once for both its consumers and its checks, and
-    later reads start from storage. Failing checks are logged, not raised.
+    Row-level checks (NULLs, accepted values, signs, row count) are counted
+    as observed metrics of the write itself, so they cost no extra scan;
+    uniqueness and relationship checks then run on the stored rows. Failing
+    checks are logged, not raised.
     """
+    from pyspark.sql import Observation
+
     from tripyard.session import fresh_path
 
     path = fresh_path(spark, label)
-    df.write.mode("overwrite").parquet(path)
+    row_checks = [(tc.table, chk, col, e) for tc in declare(df) for chk, col, e in row_check_exprs(tc)]
+    observation = Observation(label)
+    if row_checks:
+        metrics = [e.cast("bigint").alias(f"c{i}") for i, (_, _, _, e) in enumerate(row_checks)]
+        df.observe(observation, *metrics).write.mode("overwrite").parquet(path)
+        seen = observation.get
+        rows = [(t, chk, col, seen[f"c{i}"]) for i, (t, chk, col, _) in enumerate(row_checks)]
+    else:
+        df.write.mode("overwrite").parquet(path)
+        rows = []
     stored = spark.read.schema(df.schema).parquet(path)
-    log_failures(evaluate(declare(stored)))
+    observed = spark.createDataFrame(rows, "table_name string, check_name string, column_name string, failures bigint")
+    report = observed.withColumn("passed", F.col("failures") == 0)
+    grouped = evaluate(declare(stored), row_level=False)
+    log_failures(report if grouped is None else report.unionByName(grouped))
     return stored
 
 
