@@ -139,3 +139,25 @@ def test_accepted_values_flags_code_six(spark):
     df = spark.createDataFrame([(1,), (6,), (None,), (6,)], "payment_type int")
     got = [tuple(r) for r in unaccepted_values(df, "payment_type", [1, 2, 3, 4, 5]).collect()]
     assert got == [(6, 2)]
+
+
+def test_hot_trip_key_collapses_before_the_shuffle(spark):
+    """One trip repeated across a third of all rows (made-up rows) still dedups to one row."""
+    n = 60_000
+    base = spark.range(n).select(
+        F.lit(1).cast("int").alias("vendor_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(T(2020, 1, 1, 8))).otherwise(
+            (F.lit(T(2020, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id")))
+        ).alias("pickup_datetime"),
+        F.lit(5).cast("int").alias("pickup_location_id"),
+        F.lit("Yellow").alias("service_type"),
+        (F.lit(T(2020, 1, 2)).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id") % 7)).alias("dropoff_datetime"),
+    )
+    rows = base.select(*[F.col(f.name) if f.name in base.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in UNIONED.fields])
+    codes = spark.createDataFrame([(0, "Unknown")], "payment_type bigint, description string")
+    cleaned = star.clean_trips(rows.repartition(8), codes)
+    hot = cleaned.where(F.col("pickup_datetime") == F.lit(T(2020, 1, 1, 8)))
+    assert hot.count() == 1
+    assert hot.first().dropoff_datetime == T(2020, 1, 2)
+    # Every other row has its own pickup second; 08:00 itself is a multiple of three.
+    assert cleaned.count() == 1 + (n - n // 3)
