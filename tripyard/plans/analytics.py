@@ -231,17 +231,15 @@ def heavy_pickup_zones(yellow: DataFrame, share: float = 0.05) -> DataFrame:
 
     Location ids are few, so each task folds its rows to one partial count
     per id before the shuffle and the counts come out exact, well within the
-    allowed error. The total row count joins as a single row.
+    allowed error. The total row count enters the filter as a literal.
     """
+    total = yellow.count()  # one number; Parquet answers it from file footers
     counts = yellow.groupBy(F.col("PULocationID").alias("pickup_location_id")).agg(
         F.count(F.lit(1)).alias("est_trips")
     )
-    total = yellow.agg(F.count(F.lit(1)).alias("__n"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("pickup_location_id").isNotNull() & (F.col("est_trips") >= F.lit(share) * F.col("__n")))
-        .select("pickup_location_id", "est_trips")
-    )
+    return counts.where(
+        F.col("pickup_location_id").isNotNull() & (F.col("est_trips") >= F.lit(share * total))
+    ).select("pickup_location_id", "est_trips")
 
 
 # --------------------------------------------------------------------------

@@ -73,17 +73,18 @@ def month_file_manifest(
     last = F.trunc(
         (F.lit(str(end)).cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND")).cast("date"), "month"
     )
-    months = spark.range(1).select(
-        F.explode(
-            F.when(
-                F.lit(str(start)).cast("timestamp_ntz") < F.lit(str(end)).cast("timestamp_ntz"),
-                F.sequence(first, last, F.expr("INTERVAL 1 MONTH")),
-            ).otherwise(F.array().cast("array<date>"))
-        ).alias("file_month")
-    )
-    svc = spark.createDataFrame([(s,) for s in services], "service string")
-    wanted = svc.crossJoin(months).withColumn(
-        "file_stem", F.concat(F.col("service"), F.lit("_tripdata_"), F.date_format("file_month", "yyyy-MM"))
+    services_col = F.array(*[F.lit(x) for x in services]) if services else F.array().cast("array<string>")
+    months = F.when(
+        F.lit(str(start)).cast("timestamp_ntz") < F.lit(str(end)).cast("timestamp_ntz"),
+        F.sequence(first, last, F.expr("INTERVAL 1 MONTH")),
+    ).otherwise(F.array().cast("array<date>"))
+    wanted = (
+        spark.range(1)
+        .select(F.explode(services_col).alias("service"))
+        .select("service", F.explode(months).alias("file_month"))
+        .withColumn(
+            "file_stem", F.concat(F.col("service"), F.lit("_tripdata_"), F.date_format("file_month", "yyyy-MM"))
+        )
     )
     landed = bounded_broadcast(
         trip_files.select(
