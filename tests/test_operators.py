@@ -55,3 +55,15 @@ def test_build_checked_reports_observed_and_grouped_failures(spark, caplog):
     text = caplog.text
     assert "t.v not_null (1 rows)" in text and "t.k unique (1 rows)" in text
     assert "row_count_at_least" not in text
+
+
+def test_typed_load_rerun_never_doubles_rows(spark):
+    from tripyard.plans.loads import load_replace
+
+    df = spark.createDataFrame([(i, str(i)) for i in range(7)] + [(1, "1")], "k int, v string")
+    path = fresh_path(spark, "test-load")
+    load_replace(df, path, batch_rows=3)
+    load_replace(df, path, batch_rows=3)
+    back = spark.read.parquet(path)
+    assert back.count() == 8
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
