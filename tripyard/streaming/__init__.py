@@ -1,0 +1 @@
+"""Structured Streaming jobs over files that land in a folder."""
