@@ -18,18 +18,18 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripyard.functions.columns import to_day, whole_number
 from tripyard.functions.windows import in_window, ts_literal
 from tripyard.operators.dedup import keep_first
 from tripyard.operators.lookups import bounded_broadcast
 from tripyard.operators.quality import TableChecks, evaluate, log_failures
-from tripyard.schemas import INTERVAL_RAW, INTERVAL_STAGED
+from tripyard.schemas import DAILY_REPORT, INTERVAL_RAW, INTERVAL_STAGED
 from tripyard.session import fresh_path
 from tripyard.sinks.tables import (
     append_rows,
     empty_partition,
-    read_table_at,
     remove_scratch,
     swap_partitions,
     table_exists,
@@ -231,7 +231,7 @@ def replace_window(
     batch_path = fresh_path(spark, "window-batch")
     batch.write.mode("overwrite").partitionBy(day_col).parquet(batch_path)
     batch = spark.read.schema(batch.schema).parquet(batch_path).select(*batch.columns)
-    target = spark.read.parquet(path)
+    target = spark.read.schema(batch.schema).parquet(path)
     day = F.col(day_col)
     # Days the batch reaches beyond the window (a handful), matched NULL-safely.
     extra_days = bounded_broadcast(batch.select(day_col).distinct().where(~day.isin(days) | day.isNull()))
@@ -280,13 +280,14 @@ class IntervalPipeline:
     def raw(self) -> DataFrame:
         if not table_exists(self.spark, self.raw_path):
             return self.spark.createDataFrame([], INTERVAL_RAW)
-        return read_table_at(self.spark, self.raw_path)
+        return self.spark.read.schema(INTERVAL_RAW).parquet(self.raw_path)
 
     def staged(self) -> DataFrame:
-        return read_table_at(self.spark, self.staged_path).drop("pickup_date")
+        schema = T.StructType(INTERVAL_STAGED.fields + [T.StructField("pickup_date", T.DateType())])
+        return self.spark.read.schema(schema).parquet(self.staged_path).drop("pickup_date")
 
     def report(self) -> DataFrame:
-        return read_table_at(self.spark, self.report_path).select(
+        return self.spark.read.schema(DAILY_REPORT).parquet(self.report_path).select(
             "trip_date", "taxi_type", "payment_type", "trip_count", "total_fare", "avg_fare"
         )
 
