@@ -133,3 +133,19 @@ def test_interval_restart_skips_months_already_appended(spark):
     assert raw_rows == fresh.raw().count()
     assert sorted(map(tuple, p.staged().collect())) == sorted(map(tuple, fresh.staged().collect()))
     assert p.staged().where(F.col("pickup_datetime").isNull()).count() == 0
+
+
+def test_finished_runs_are_not_resumed_and_repeats_collapse(spark):
+    import os
+
+    from compare import data_dir
+
+    root = os.path.join(data_dir(), "sf0.001")
+    p = interval.IntervalPipeline(spark, root)
+    first = p.run(["yellow"], "2020-06-01", "2020-08-01")
+    staged_once = sorted(map(tuple, p.staged().collect()))
+    raw_once = p.raw().count()
+    again = p.run(["yellow"], "2020-06-01", "2020-08-01")
+    assert again.already_done == [] and sorted(again.appended) == sorted(first.appended)
+    assert p.raw().count() == 2 * raw_once
+    assert sorted(map(tuple, p.staged().collect())) == staged_once

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -291,22 +292,52 @@ class IntervalPipeline:
             "trip_date", "taxi_type", "payment_type", "trip_count", "total_fare", "avg_fare"
         )
 
-    def _done_months(self) -> set[tuple[str, str]]:
+    # -- progress ----------------------------------------------------------
+    # Both logs are append-only Parquet tables beside the pipeline's tables:
+    # runs_path holds (run_id, run_key, state) with state 'open' or 'done';
+    # log_path holds (run_id, service, file_month) for each appended month.
+
+    @staticmethod
+    def run_key(services: list[str], start, end) -> str:
+        return f"{','.join(sorted(services))}|{start}|{end}"
+
+    @property
+    def runs_path(self) -> str:
+        return f"{self.home}/ingestion_runs"
+
+    def _open_run(self, key: str) -> str | None:
+        """The id of an unfinished run with this key, if one was interrupted."""
+        if not table_exists(self.spark, self.runs_path):
+            return None
+        runs = self.spark.read.parquet(self.runs_path).where(F.col("run_key") == key)
+        states = runs.groupBy("run_id").agg(F.max(F.col("state") == "done").alias("finished"))
+        open_ids = [r.run_id for r in states.where(~F.col("finished")).collect()]  # a handful of runs
+        return open_ids[0] if open_ids else None
+
+    def _mark_run(self, run_id: str, key: str, state: str) -> None:
+        self.spark.createDataFrame([(run_id, key, state)], "run_id string, run_key string, state string").write.mode(
+            "append"
+        ).parquet(self.runs_path)
+
+    def _done_months(self, run_id: str) -> set[tuple[str, str]]:
         if not table_exists(self.spark, self.log_path):
             return set()
-        return {(r.service, r.file_month.isoformat()) for r in self.spark.read.parquet(self.log_path).collect()}
+        logged = self.spark.read.parquet(self.log_path).where(F.col("run_id") == run_id)
+        return {(r.service, r.file_month.isoformat()) for r in logged.collect()}  # one row per month
 
     # -- steps -------------------------------------------------------------
-    def ingest(self, services: list[str], start, end, halt_after_months: int | None = None) -> IntervalRun:
+    def ingest(
+        self, services: list[str], start, end, halt_after_months: int | None = None, run_id: str | None = None
+    ) -> IntervalRun:
         """Append the raw rows of each landed month file; record each month when done.
 
-        Months already recorded by an earlier, interrupted attempt at the
-        same run are skipped. Missing files are reported and skipped.
+        Months recorded by ``run_id`` (an earlier, interrupted attempt at the
+        same run) are skipped. Missing files are reported and skipped.
         """
         run = IntervalRun()
         manifest = month_file_manifest(self.spark, self.w.trip_files, services, start, end)
         entries = manifest.orderBy("file_month", "service").collect()  # one row per service-month
-        done = self._done_months()
+        done = self._done_months(run_id) if run_id else set()
         months = sorted({e.file_month for e in entries})
         for i, month in enumerate(months):
             if halt_after_months is not None and i >= halt_after_months:
@@ -327,10 +358,11 @@ class IntervalPipeline:
             if not batch_files:
                 continue
             append_rows(rows_of_files(self.feeds(), batch_files), self.raw_path)
-            units = [(s, month) for s, _ in batch_files]
-            self.spark.createDataFrame(units, "service string, file_month date").write.mode("append").parquet(
-                self.log_path
-            )
+            if run_id:
+                units = [(run_id, s, month) for s, _ in batch_files]
+                self.spark.createDataFrame(units, "run_id string, service string, file_month date").write.mode(
+                    "append"
+                ).parquet(self.log_path)
             run.appended.extend((s, month.isoformat()) for s, _ in batch_files)
         return run
 
@@ -363,12 +395,24 @@ class IntervalPipeline:
         )
 
     def run(self, services: list[str], start, end, halt_after_months: int | None = None) -> IntervalRun:
-        """Ingest, restage and report one window; returns what the ingest did."""
-        run = self.ingest(services, start, end, halt_after_months)
+        """Ingest, restage and report one window; returns what the ingest did.
+
+        A run interrupted before it finished (same services and window) is
+        resumed: the months it appended are not appended again. A finished
+        run is never resumed; running the window again appends its months
+        again, and restaging collapses the repeats.
+        """
+        key = self.run_key(services, start, end)
+        run_id = self._open_run(key)
+        if run_id is None:
+            run_id = uuid.uuid4().hex
+            self._mark_run(run_id, key, "open")
+        run = self.ingest(services, start, end, halt_after_months, run_id)
         if run.halted:
             return run
         self.restage(start, end)
         self.rereport(start, end)
+        self._mark_run(run_id, key, "done")
         return run
 
 
