@@ -14,6 +14,7 @@ batch is idempotent, so a batch replayed after a failure changes nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,6 +92,15 @@ class StreamingReport:
         staged_new = interval.stage_interval(batch, self.names, self.start, self.end).withColumn(
             "pickup_date", to_day("pickup_datetime")
         )
+        # Kept for the batch's two uses (its days, then the merge); a lost
+        # executor recomputes its share from the landed files.
+        staged_new = staged_new.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._merge_days(staged_new)
+        finally:
+            staged_new.unpersist()
+
+    def _merge_days(self, staged_new: DataFrame) -> None:
         days = staged_new.select("pickup_date").distinct().collect()  # one row per day in the batch
         if not days:
             return
