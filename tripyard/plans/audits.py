@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.functions.columns import file_month, file_year, month_start
+from tripyard.functions.columns import file_month, file_year, month_start, to_day
 from tripyard.plans import star
 from tripyard.plans.star import StarSchema
 from tripyard.sources.tables import TripWarehouse
@@ -133,6 +133,18 @@ def fhv_trips_by_base_month(staged_fhv: DataFrame) -> DataFrame:
     )
 
 
+def fhv_daily_zone_demand(staged_fhv: DataFrame) -> DataFrame:
+    """For-hire trips per pickup day and pickup location id, with the share of shared rides.
+
+    Trips without a pickup zone form their own NULL group.
+    """
+    return (
+        staged_fhv.groupBy(to_day("pickup_datetime").alias("trip_date"), "pickup_location_id")
+        .agg(F.count(F.lit(1)).alias("trips"), F.count_if(F.col("sr_flag") == 1).alias("shared_trips"))
+        .withColumn("shared_share", F.col("shared_trips") / F.col("trips"))
+    )
+
+
 def duplicate_trip_groups(unioned: DataFrame) -> DataFrame:
     """Trip keys with more than one row before deduplication, and how their dropoffs differ.
 
@@ -175,6 +187,10 @@ def fhv_trips_by_base_month_job(spark: SparkSession, root: str) -> DataFrame:
     return fhv_trips_by_base_month(StarSchema(spark, root).staged_fhv())
 
 
+def fhv_daily_zone_demand_job(spark: SparkSession, root: str) -> DataFrame:
+    return fhv_daily_zone_demand(StarSchema(spark, root).staged_fhv())
+
+
 def duplicate_trip_groups_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_trip_groups(StarSchema(spark, root).unioned())
 
@@ -258,3 +274,10 @@ select g.service_type, g.vendor_id, g.pickup_datetime, g.pickup_location_id, g.r
           and u.dropoff_datetime = g.earliest) as earliest_dropoff_rows
 from g
 """
+
+FHV_DAILY_ZONE_DEMAND_SQL = f"""
+select cast(pickup_datetime as date) as trip_date, pickup_location_id, count(*) as trips,
+       count(*) filter (where sr_flag = 1) as shared_trips,
+       cast(count(*) filter (where sr_flag = 1) as double) / count(*) as shared_share
+from ({star.STAGED_FHV_SQL}) s group by 1, 2
+"""
