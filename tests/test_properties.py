@@ -70,3 +70,22 @@ def test_mart_totals_equal_fact_totals(spark):
     rows = analytics.reconcile_mart_with_fact(fact, star.monthly_zone_revenue(fact))
     assert rows.count() > 0
     assert rows.where(~F.col("matches")).count() == 0
+
+
+WINDOW_TIMES = st.one_of(
+    st.none(),
+    st.datetimes(min_value=dt.datetime(2020, 7, 30), max_value=dt.datetime(2020, 9, 2)).map(lambda t: t.replace(microsecond=0)),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(WINDOW_TIMES, max_size=25), st.lists(WINDOW_TIMES, max_size=10))
+def test_window_replacement_keeps_outside_rows_and_adds_the_batch(spark, target_times, batch_times):
+    from tripyard.plans.interval import replace_window_rows
+
+    start, end = dt.datetime(2020, 8, 1), dt.datetime(2020, 9, 1)
+    target = spark.createDataFrame([(t, i) for i, t in enumerate(target_times)], "ts timestamp_ntz, v int")
+    batch = spark.createDataFrame([(t, 100 + i) for i, t in enumerate(batch_times)], "ts timestamp_ntz, v int")
+    got = sorted(r.v for r in replace_window_rows(target, batch, "ts", "2020-08-01", "2020-09-01").collect())
+    kept = [i for i, t in enumerate(target_times) if t is None or not (start <= t < end)]
+    assert got == sorted(kept + [100 + i for i in range(len(batch_times))])
