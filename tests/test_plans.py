@@ -75,3 +75,13 @@ def test_hot_zone_grouping_is_partially_aggregated(spark):
     plan = plan_text(star.StarSchema(spark, root).mart())
     assert plan.count("HashAggregate") >= 2
     assert "partial_sum" in plan
+
+
+def test_pickup_and_dropoff_sides_share_one_dedup(spark):
+    from tripyard.plans import analytics, checks
+
+    root = os.path.join(data_dir(), "sf0.001")
+    for job in (checks.check_zone_relationships_job, analytics.zone_pickup_dropoff_balance_job):
+        plan = plan_text(job(spark, root))
+        limits = re.findall(r"\(\d+\) WindowGroupLimit\n.*?Arguments: (.*?)\n", plan, re.S)
+        assert [a.endswith("Final") for a in limits].count(True) == 1, job.__name__
