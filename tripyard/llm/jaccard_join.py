@@ -48,8 +48,9 @@ def _count(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                seen += 0 if not text else np.bincount((_set(hashes, text, size) % COUNTERS).astype(np.int64), minlength=COUNTERS)
+            for at in range(0, batch.num_rows, 1000):
+                found = [_set(hashes, text, size) for text in batch.column(0).slice(at, 1000).to_pylist()]
+                seen += np.bincount((np.concatenate(found) % COUNTERS).astype(np.int64), minlength=COUNTERS)
         rows = seen.reshape(COUNTER_ROWS, -1)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(COUNTER_ROWS), pa.int32()), pa.array([r.tobytes() for r in rows], pa.binary())], ["part", "seen"]
@@ -107,14 +108,17 @@ def _may_link(x: str, y: str, least: int) -> Column:
     return (F.least(n, m) * 100 >= F.greatest(n, m) * least) & (after >= common) & (apart <= n + m - 2 * common)
 
 
-def _sets(size: int):
+def _with_sets(size: int):
+    """Replaces the last column, a text, by its sorted set of shingles."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                found = [_set(hashes, t, size).tobytes() for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], ["doc_id", "found"])
+            last = batch.num_columns - 1
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                found = [_set(hashes, t, size).tobytes() for t in part.column(last).to_pylist()]
+                yield part.set_column(last, "found", pa.array(found, pa.binary()))
 
     return run
 
@@ -132,11 +136,24 @@ def _similar(least: int):
     return run
 
 
-def verified(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("found").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("found").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_similar(least), "a long, b long")
+def once_each(met: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of ``leader`` and ``other``; of two that lead each other, the smaller is a."""
+    low, high = F.least("leader", "other").alias("low"), F.greatest("leader", "other").alias("high")
+    return met.groupBy(low, high).agg(F.min("leader").alias("a")).select("a", (F.col("low") + F.col("high") - F.col("a")).alias("b"))
+
+
+def verified(pairs: DataFrame, texts: DataFrame, size: int, least: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough.
+
+    A leader a may have very many partners. Its set is sent once and theirs
+    once per pair, in a join that adaptive execution can split.
+    """
+    leading = bounded_broadcast(pairs.select(F.col("a").alias("doc_id")).distinct(), SMALL_SIDE)
+    leaders = texts.join(leading, "doc_id", "left_semi").select(F.col("doc_id").alias("a"), "text")
+    others = texts.join(bounded_broadcast(pairs, SMALL_SIDE), F.col("doc_id") == F.col("b")).select("a", "b", "text")
+    x = leaders.mapInArrow(_with_sets(size), "a long, found binary").withColumnRenamed("found", "x")
+    y = others.mapInArrow(_with_sets(size), "a long, b long, found binary").withColumnRenamed("found", "y")
+    return y.join(x, "a").select("a", "b", "x", "y").mapInArrow(_similar(least), "a long, b long")
 
 
 def near_copies(docs: DataFrame, size: int = WORDS, least: int = LEAST) -> DataFrame:
@@ -177,13 +194,10 @@ def near_copies(docs: DataFrame, size: int = WORDS, least: int = LEAST) -> DataF
 
     entry = F.struct("at", "doc_id", "n", "spread")
     leaders = met.groupBy("shingle").agg(F.min(entry).alias("y"))
-    led = stored(met.select("shingle", entry.alias("x")).join(leaders, "shingle").where("x.doc_id != y.doc_id"), "led")
-    ordered = [F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")]
-    pairs = stored(led.where(_may_link("x", "y", least)).select(*ordered).distinct(), "pairs")
-
-    ids = bounded_broadcast(met.select("doc_id").distinct(), SMALL_SIDE)
-    sets = stored(texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets(size), "doc_id long, found binary"), "shingles")
-    links = stored(verified(pairs, sets, least), "similar")
+    led = met.select("shingle", entry.alias("x")).join(leaders, "shingle").where("x.doc_id != y.doc_id")
+    may_link = led.where(_may_link("x", "y", least))
+    pairs = stored(once_each(may_link.select(F.col("y.doc_id").alias("leader"), F.col("x.doc_id").alias("other"))), "pairs")
+    links = stored(verified(pairs, texts, size, least), "similar")
 
     # Documents outside their leader's component meet the others of other components.
     of = stored(components(links), "components").select(F.col("node").alias("doc_id"), "component")
@@ -200,11 +214,11 @@ def near_copies(docs: DataFrame, size: int = WORDS, least: int = LEAST) -> DataF
             & ~F.coalesce(F.col("x.earlier") == F.col("y.earlier"), F.lit(False))
             & _may_link("x", "y", least)
         )
-        .select(*ordered)
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
+        .select(F.col("x.doc_id").alias("leader"), F.col("y.doc_id").alias("other"))
     )
-    more_links = verified(more, sets, least)
+    seen_before = pairs.union(pairs.select("b", "a"))
+    more = stored(once_each(more).join(seen_before, ["a", "b"], "left_anti"), "pairs")
+    more_links = verified(more, texts, size, least)
     every = links.union(more_links).union(copies.select("first", "doc_id"))
     found = components(every).withColumnRenamed("node", "doc_id")
     return rows.select("doc_id", F.col("n").cast("long").alias("n_shingles")).join(found, "doc_id", "left").select(

@@ -38,6 +38,7 @@ def _tokens(text: bytes | None) -> list[bytes]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word with its number in training documents, 0 for words of others alone."""
     counts: Counter = Counter()
 
     def rows():
@@ -48,8 +49,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return batch
 
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            counts.update(_tokens(text))
+        for learns, text in zip(*(c.to_pylist() for c in batch.columns)):
+            tokens = _tokens(text)
+            counts.update(tokens if learns else dict.fromkeys(tokens, 0))
             if len(counts) >= HELD_WORDS:
                 yield rows()
     yield rows()
@@ -167,55 +169,50 @@ def learn_pieces(words: DataFrame, vocabulary: bytes, rounds: int = 1) -> tuple[
     return fitted
 
 
-class Spelled(dict):
-    """Natural-log probabilities of words spelled in pieces, each computed once."""
+def _spell(model):
+    """A task: adds to each word the natural logarithm of its probability when spelled in pieces."""
 
-    def __init__(self, lattice: Lattice):
-        super().__init__()
-        self.lattice = lattice
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = Lattice(*model.value)
+        for batch in batches:
+            found = [lattice.log_probability(w) if w else -inf for w in batch.column(0).to_pylist()]
+            yield batch.append_column("spelled", pa.array(found, pa.float64()))
 
-    def __missing__(self, word: bytes) -> float:
-        if len(self) >= HELD_WORDS:
-            self.clear()
-        value = self[word] = self.lattice.log_probability(word)
-        return value
+    return run
 
 
-def _score(model):
-    """A task: a row with each document's sums, and one for each of its words that isn't frequent."""
+def _sums(frequent):
+    """A task: a row with each document's sums over frequent words, and one for each of its other words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted, frequent, freed = model.value
-        spelled = Spelled(Lattice(*fitted))
-        both = {w: log10(share + (freed * exp(spelled[w]) if w else 0.0)) for w, (_, share) in frequent.items()}
-        plain = {w: log10(n + 1) for w, (n, _) in frequent.items()}
+        plain = {w: x[0] for w, x in frequent.value.items()}
+        either = {w: x[1] for w, x in frequent.value.items()}
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                rows: tuple[list, ...] = ([], [], [], [], [], [], [], [])
+                rows: tuple[list, ...] = ([], [], [], [], [], [], [])
                 for doc_id, text in zip(*(c.to_pylist() for c in part.columns)):
                     tokens = _tokens(text)
                     words = Counter(tokens)
                     rare = [w for w in words if w not in plain]
                     times = [words.pop(w) for w in rare]
                     base = sum([n * plain[w] for w, n in words.items()])
-                    score = sum([n * both[w] for w, n in words.items()])
+                    score = sum([n * either[w] for w, n in words.items()])
                     rows[0].extend([doc_id] * (len(rare) + 1))
                     # A word has no space, so the document's own row meets none.
                     rows[1].extend([*rare, b" %d" % (doc_id or 0)])
                     rows[2].extend([*times, 0])
-                    rows[3].extend([*map(spelled.__getitem__, rare), 0.0])
-                    for column, value in zip(rows[4:], (len(tokens), len(tokens) - sum(times), base, score)):
+                    for column, value in zip(rows[3:], (len(tokens), len(tokens) - sum(times), base, score)):
                         column.extend([None] * len(rare))
                         column.append(value)
-                kinds = (pa.int64(), pa.binary(), pa.int64(), pa.float32(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-                names = ["doc_id", "word", "times", "spelled", "n_tokens", "n_known", "base", "score"]
+                kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
+                names = ["doc_id", "word", "times", "n_tokens", "n_known", "base", "score"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows, kinds)], names)
 
     return run
 
 
-def score_texts(docs: DataFrame, vocabulary: bytes, learns) -> DataFrame:
+def score_texts(docs: DataFrame, vocabulary: bytes, learns, rounds: int = 1) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score of each document.
 
     ``learns`` is a condition on doc_id: both models learn from those rows
@@ -226,36 +223,40 @@ def score_texts(docs: DataFrame, vocabulary: bytes, learns) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    counts = stored(
-        texts.where(learns).select("text").mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")),
-        "words",
-    )
+    counted = texts.select(F.coalesce(learns, F.lit(False)), "text").mapInArrow(_count_words, "word binary, n long")
+    counts = stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "counts")
     total, distinct, once, twice = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+        F.coalesce(F.sum("n"), F.lit(0)), *(F.count_if(x) for x in (F.col("n") > 0, F.col("n") == 1, F.col("n") == 2))
     ).first()
     # Absolute discounting: each known word gives up the same part of a count.
     less = once / (once + 2 * twice) if once and twice else 0.5
     freed = less * distinct / total if total else 1.0
-    often = counts.where((F.col("n") >= FREQUENT * total) | (F.length("word") == 0)).collect()
-    frequent = {bytes(r[0]): (r[1], (r[1] - less) / total) for r in often} or {END: (0, 1e-9)}
-    fitted = learn_pieces(counts.where(F.length("word") > 0), vocabulary)
-    model = spark.sparkContext.broadcast((fitted, frequent, freed))
+    fitted = learn_pieces(counts.where((F.col("n") > 0) & (F.length("word") > 0)), vocabulary, rounds)
+    share = F.greatest(F.col("n") - less, F.lit(0.0)) / max(total, 1)
+    sum_of_both = share + freed * F.exp("spelled")
+    # Where a very long word's probability is too small for a number, its logarithm isn't.
+    either = F.when(sum_of_both > 1e-290, F.log10(sum_of_both)).otherwise(
+        F.greatest(F.col("spelled"), F.lit(-1e9)) / log(10) + log10(freed)
+    )
+    spelled = counts.mapInArrow(_spell(spark.sparkContext.broadcast(fitted)), "word binary, n long, spelled double")
+    words = stored(spelled.select("word", "n", F.log10(F.col("n") + 1).alias("plain"), either.alias("either")), "words")
+    often = words.where((F.col("n") > 0) & (F.col("n") >= FREQUENT * total)).collect()
+    frequent = spark.sparkContext.broadcast({bytes(r["word"]): (r["plain"], r["either"]) for r in often})
     parts = texts.mapInArrow(
-        _score(model),
-        "doc_id long, word binary, times long, spelled float, n_tokens long, n_known long, base double, score double",
+        _sums(frequent), "doc_id long, word binary, times long, n_tokens long, n_known long, base double, score double"
     )
-    n = F.coalesce("n", F.lit(0))
-    either = F.greatest(n - less, F.lit(0.0)) / max(total, 1) + freed * F.exp(F.col("spelled").cast("double"))
-    # The logarithm of the spelled part alone doesn't vanish for very long words.
-    joined = F.when(either > 1e-290, F.log10(either)).otherwise(F.col("spelled") / log(10) + log10(freed))
+
+    def added(column: str, more):
+        return F.sum(F.coalesce(column, F.lit(0)) + F.coalesce(F.col("times") * more, F.lit(0)))
+
     sums = (
-        parts.join(counts, "word", "left")
+        parts.join(words, "word", "left")
         .groupBy("doc_id")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.coalesce("n_known", F.lit(0)) + F.when(n > 0, F.col("times")).otherwise(0)).alias("n_known"),
-            F.sum(F.coalesce("base", F.lit(0.0)) + F.col("times") * F.log10(n + 1)).alias("base"),
-            F.sum(F.coalesce("score", F.lit(0.0)) + F.when(F.col("times") > 0, F.col("times") * joined).otherwise(0.0)).alias("score"),
+            added("n_known", (F.col("n") > 0).cast("long")).alias("n_known"),
+            added("base", F.col("plain")).alias("base"),
+            added("score", F.col("either")).alias("score"),
         )
     )
     return sums.select(
