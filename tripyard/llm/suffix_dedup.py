@@ -94,11 +94,9 @@ def _marks(rows: pa.Table) -> pa.Table:
     return pa.table({"part": pa.array([part], pa.int32()), "bits": pa.array([np.packbits(marked).tobytes()], pa.binary())})
 
 
-def shared_marks(texts: DataFrame, length: int) -> np.ndarray:
-    """Bits that are set for every anchor in several documents."""
-    several = (
-        texts.mapInArrow(_anchor_counts(length), "anchor long, docs int").groupBy("anchor").agg(F.sum("docs").alias("docs")).where("docs > 1")
-    )
+def shared_marks(counted: DataFrame) -> np.ndarray:
+    """Bits that are set for every ``anchor`` whose ``docs`` sum up to several."""
+    several = counted.groupBy("anchor").agg(F.sum("docs").alias("docs")).where("docs > 1")
     size = (1 << MARK_BITS) // MARK_PARTS
     place = F.shiftrightunsigned("anchor", 64 - MARK_BITS)
     bits = several.select(F.floor(place / size).cast("int").alias("part"), (place % size).cast("int").alias("bit")).distinct()
@@ -108,6 +106,12 @@ def shared_marks(texts: DataFrame, length: int) -> np.ndarray:
     return marks
 
 
+def marked(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit set."""
+    bit = (hashes >> U(64 - MARK_BITS)).astype(np.int64)
+    return (marks[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+
+
 def _passages(marks, length: int, whole: bool):
     """A task: the passage around each marked anchor, as bytes if ``whole``, else as its digest with its place."""
 
@@ -118,8 +122,7 @@ def _passages(marks, length: int, whole: bool):
                 ids, keys, values, places = [], [], [], []
                 for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 200).columns)):
                     places_of, hashes = anchors(_bytes(text), length)
-                    bit = (hashes >> U(64 - MARK_BITS)).astype(np.int64)
-                    keep = (known[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+                    keep = marked(hashes, known)
                     starts = np.maximum(places_of[keep] - reach, 0)
                     ends = places_of[keep] + GRAM + reach
                     passages = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
@@ -261,7 +264,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     the same place. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    marks = docs.sparkSession.sparkContext.broadcast(shared_marks(texts, length))
+    marks = docs.sparkSession.sparkContext.broadcast(
+        shared_marks(texts.mapInArrow(_anchor_counts(length), "anchor long, docs int"))
+    )
     schema = "doc_id long, anchor long, passage binary, at int, size int"
     # Equal passages become one row in each task before they are dealt out.
     distinct = stored(
