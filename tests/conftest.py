@@ -29,9 +29,10 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        own = tempfile.mkdtemp(prefix="tripyard-tests-")
-        session.conf.set("spark.checkpoint.dir", own)
-        session.sparkContext.setCheckpointDir(own)
+        # The setting can only be given to a new session.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tripyard-tests-")).getOrCreate()
+        session.sparkContext.setLogLevel("ERROR")
     configure(session)
     yield session
     session.stop()

@@ -149,3 +149,46 @@ def test_finished_runs_are_not_resumed_and_repeats_collapse(spark):
     assert again.already_done == [] and sorted(again.appended) == sorted(first.appended)
     assert p.raw().count() == 2 * raw_once
     assert sorted(map(tuple, p.staged().collect())) == staged_once
+
+
+def test_mark_without_zone_ignores_the_machines_zone(spark, monkeypatch):
+    import time
+
+    from tripyard.operators.incremental import after_high_water_mark, high_water_mark
+
+    rows = spark.sql(
+        "select explode(array(timestamp_ntz'2019-03-01 23:00:00', timestamp_ntz'2019-03-02 00:00:00',"
+        " timestamp_ntz'2019-03-02 02:00:00')) as t"
+    )
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        mark = high_water_mark(rows.where("t < timestamp_ntz'2019-03-02'"), "t")
+        assert after_high_water_mark(rows, "t", mark).count() == 2
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_load_into_an_empty_stored_fact_is_a_first_run(spark, tmp_path):
+    from tripyard.plans.fact_loads import FactTable
+
+    fact = spark.sql("select 'a' as trip_id, timestamp_ntz'2019-03-01 10:00:00' as pickup_datetime")
+    target = FactTable(spark, str(tmp_path / "fact"))
+    target.full_refresh(fact.limit(0))
+    target.load_incremental(fact)
+    assert target.read().count() == 1
+
+
+def test_a_batch_inserted_again_leaves_the_same_table_and_few_files(spark, tmp_path):
+    from tripyard.operators.incremental import delete_insert, rewrite_partitions
+
+    path = str(tmp_path / "trips")
+    spark.range(4000).selectExpr("id % 9 as k", "id % 4 as part").repartition(8).write.partitionBy("part").parquet(path)
+    batch = spark.createDataFrame([(None, 7, 1), (3, 8, 1), (None, 9, 2)], "k long, row long, part int")
+    counts = []
+    for _ in range(3):
+        rewrite_partitions(spark, path, batch, "part", lambda t, b: delete_insert(t, b, ["k"], "row"))
+        counts.append(spark.read.option("mergeSchema", "true").parquet(path).count())
+    assert counts == [counts[0]] * 3
+    assert len(list((tmp_path / "trips" / "part=1").glob("*.parquet"))) <= 2

@@ -13,10 +13,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tripyard.functions.windows import ts_literal
 from tripyard.operators.lookups import bounded_broadcast
 from tripyard.session import fresh_path
-from tripyard.sinks.tables import remove_scratch, swap_partitions, table_exists
+from tripyard.sinks.tables import has_partitions, laid_out, remove_scratch, swap_partitions
 
 
 def high_water_mark(target: DataFrame, ts_col: str):
@@ -29,10 +31,16 @@ def high_water_mark(target: DataFrame, ts_col: str):
 
 
 def after_high_water_mark(source: DataFrame, ts_col: str, mark) -> DataFrame:
-    """Source rows strictly later than ``mark``; every row when there is no mark."""
+    """Source rows strictly later than ``mark``; every row when there is no mark.
+
+    A mark of a column without a zone is compared as written, so the time
+    zone of the machine that runs the driver doesn't shift it.
+    """
     if mark is None:
         return source
-    return source.where(F.col(ts_col) > F.lit(mark).cast(source.schema[ts_col].dataType))
+    kind = source.schema[ts_col].dataType
+    literal = ts_literal(mark) if isinstance(kind, T.TimestampNTZType) else F.lit(mark).cast(kind)
+    return source.where(F.col(ts_col) > literal)
 
 
 def append_new_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -59,12 +67,17 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFr
     return append_new_columns(kept, batch)
 
 
-def delete_insert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+def delete_insert(target: DataFrame, batch: DataFrame, keys: list[str], row_id: str | None = None) -> DataFrame:
     """Delete target rows whose key equals a batch key, then insert every batch row.
 
     A key with a NULL part matches nothing. Batch keys may repeat; all
-    their rows are inserted.
+    their rows are inserted. With ``row_id``, a batch column that names each
+    of its rows, rows that an earlier run of the same batch inserted go too,
+    so a rerun leaves the same table even where keys are NULL.
     """
+    if row_id and row_id in target.columns:
+        ids = bounded_broadcast(batch.select(row_id).distinct())
+        target = target.join(ids, _key_match(target, ids, [row_id], False), "left_anti")
     complete = F.lit(True)
     for k in keys:
         complete = complete & F.col(k).isNotNull()
@@ -85,7 +98,8 @@ def rewrite_partitions(
 
     ``batch`` must carry ``partition_col``. The combined rows of the touched
     partitions are written aside, then swapped in by a dynamic partition
-    overwrite; untouched partitions are neither read nor written. Columns
+    overwrite; untouched partitions are neither read nor written, as the
+    batch's partition values (one each) are literals in the read. Columns
     new in the batch appear in rewritten partitions only and read back as
     NULL elsewhere (read the table with schema merging).
     """
@@ -93,17 +107,17 @@ def rewrite_partitions(
     # values and rows are then read from storage instead of recomputing the
     # batch's plan, and the merge's lineage starts at the stored copy.
     batch_path = fresh_path(spark, f"{label}-batch")
-    batch.write.mode("overwrite").partitionBy(partition_col).parquet(batch_path)
+    laid_out(batch, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(batch_path)
     stored = spark.read.schema(batch.schema).parquet(batch_path).select(*batch.columns)
-    if not table_exists(spark, path):
+    if not has_partitions(spark, path, partition_col):
         combined = combine(stored.limit(0), stored)
-        combined.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        laid_out(combined, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(path)
         remove_scratch(spark, batch_path)
         return
     target = spark.read.option("mergeSchema", "true").parquet(path)
-    touched_values = bounded_broadcast(stored.select(partition_col).distinct())
-    touched = target.join(
-        touched_values, target[partition_col].eqNullSafe(touched_values[partition_col]), "left_semi"
-    )
-    swap_partitions(spark, combine(touched, stored), path, [partition_col], label)
+    values = [r[0] for r in stored.select(partition_col).distinct().collect()]
+    reached = F.col(partition_col).isin([v for v in values if v is not None])
+    if None in values:
+        reached = reached | F.col(partition_col).isNull()
+    swap_partitions(spark, combine(target.where(reached), stored), path, [partition_col], label)
     remove_scratch(spark, batch_path)

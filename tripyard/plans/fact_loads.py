@@ -24,7 +24,7 @@ from tripyard.plans import star
 from tripyard.plans.star import StarSchema
 from tripyard.schemas import MONEY
 from tripyard.session import fresh_path
-from tripyard.sinks.tables import read_table_at, replace_table, table_exists
+from tripyard.sinks.tables import read_table_at, replace_table, has_partitions
 from tripyard.sources.tables import TripWarehouse
 
 PARTITION = "pickup_month"
@@ -38,7 +38,8 @@ class FactTable:
         self.path = path
 
     def exists(self) -> bool:
-        return table_exists(self.spark, self.path)
+        """Whether the table holds any trips; an empty one counts as absent."""
+        return has_partitions(self.spark, self.path, PARTITION)
 
     def read(self) -> DataFrame:
         """The stored fact without its storage column; added columns read back NULL in old rows."""
@@ -220,7 +221,7 @@ def delete_insert_restatements_job(spark: SparkSession, root: str) -> DataFrame:
         path,
         batch.withColumn(PARTITION, month_start("pickup_datetime")),
         PARTITION,
-        lambda target, b: delete_insert(target, b, keys),
+        lambda target, b: delete_insert(target, b, keys, "restatement_id"),
         label="delete-insert",
     )
     out = read_table_at(spark, path, merge_schema=True).drop(PARTITION)

@@ -3,13 +3,12 @@
 Jobs that write tables (staged windows, merged facts, partitioned copies)
 put them under the folder named by ``spark.checkpoint.dir``. On a cluster
 that setting names shared storage every executor can reach, so a table
-written by one stage survives the loss of the executor that wrote it. A
-local session without the setting gets a fresh folder of its own.
+written by one stage survives the loss of the executor that wrote it. It has
+to be set when the session is built.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +18,8 @@ from pyspark.sql import SparkSession
 # any zone-aware value stable across machines.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # A strict cast has to fail on a value that doesn't fit, not give NULL.
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -35,23 +36,11 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for written tables: the session's checkpoint folder.
-
-    The setting is read from the session. Only a local session without it
-    gets a private folder, which is then recorded as the checkpoint folder.
-    """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if conf_dir:
-        return conf_dir.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
-    local_dir = tempfile.mkdtemp(prefix="tripyard-")
-    spark.sparkContext.setCheckpointDir(local_dir)
-    spark.conf.set("spark.checkpoint.dir", local_dir)
-    return local_dir
+    """The shared folder for written tables: the one that ``spark.checkpoint.dir`` names."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share when building the session")
+    return folder.rstrip("/")
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:

@@ -16,9 +16,17 @@ from pyspark.sql import types as T
 from tripyard.session import fresh_path
 
 
+def laid_out(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Rows gathered by table partition before a write, with large partitions split over tasks.
+
+    Without it every task writes a file into every partition it has rows of.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace the table at ``path`` with ``df``; a rerun gives the same table."""
-    writer = df.write.mode("overwrite")
+    writer = laid_out(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -62,6 +70,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def has_partitions(spark: SparkSession, path: str, partition_col: str) -> bool:
+    """Whether the table at ``path`` holds any partition; one that was written without rows has none."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{partition_col}=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this process made with ``fresh_path`` and no longer reads.
 
@@ -75,7 +90,8 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions that ``df`` has rows for; others stay."""
     (
-        df.write.mode("overwrite")
+        laid_out(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -104,7 +120,7 @@ def swap_partitions(
     tuple per partition, a listing-sized result).
     """
     staging = fresh_path(spark, label)
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    laid_out(rows, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
     stored = spark.read.schema(rows.schema).parquet(staging)
     overwrite_partitions(stored, path, partition_by)
     written = [tuple(r) for r in stored.select(*partition_by).distinct().collect()]
