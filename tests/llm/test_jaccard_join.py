@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
+
 from tripyard.llm.components import components
-from tripyard.llm.jaccard_join import near_copies, without_near_copies
+from tripyard.llm.jaccard_join import fine_ranges, may_be_similar, near_copies, without_near_copies
 
 
 def by_hand(rows):
@@ -60,3 +62,17 @@ def test_components_of_chains_stars_and_nothing(spark):
 
 def test_no_rows(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_fine_ranges_keep_every_similar_pair_and_rule_out_others():
+    draw = np.random.default_rng(5)
+    for n in (1, 2, 7, 40, 300, 5000):
+        x = np.unique(draw.integers(0, 1 << 63, n, np.uint64) * np.uint64(2))
+        for kept in (n, n - n // 9, n - n // 5):
+            y = np.unique(np.r_[x[:kept], draw.integers(0, 1 << 63, n - n // 9 - kept if kept < n - n // 9 else 0, np.uint64)])
+            both = len(np.intersect1d(x, y))
+            if 100 * both >= 80 * (len(x) + len(y) - both):
+                assert may_be_similar(fine_ranges(x), fine_ranges(y), 80)
+        if n >= 300:
+            other = np.unique(draw.integers(0, 1 << 63, n, np.uint64) * np.uint64(2))
+            assert not may_be_similar(fine_ranges(x), fine_ranges(other), 80)
