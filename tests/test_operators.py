@@ -57,6 +57,24 @@ def test_build_checked_reports_observed_and_grouped_failures(spark, caplog):
     assert "row_count_at_least" not in text
 
 
+def test_planted_faults_fail_the_run(spark):
+    import pytest
+
+    from tripyard.operators.quality import (
+        ContractError, QualityError, TableChecks, duplicate_values, enforce, enforce_contract, evaluate, negative_values
+    )
+
+    df = spark.createDataFrame([("a", 1, 5.0), ("a", 1, -2.0), ("b", 1, None)], "zone string, month int, fare double")
+    assert [tuple(r) for r in duplicate_values(df, ["zone", "month"]).collect()] == [("a", 1, 2)]
+    assert [tuple(r) for r in negative_values(df, ["zone"], ["fare"]).collect()] == [("a", "fare", -2.0)]
+    with pytest.raises(QualityError, match="zone,month unique_combination: 1"):
+        enforce(evaluate([TableChecks("t", df, unique_together=[["zone", "month"]])]))
+    enforce(evaluate([TableChecks("t", df.where("zone = 'b'"), unique_together=[["zone", "month"]])]))
+    with pytest.raises(ContractError):
+        enforce_contract(df.withColumn("month", df["month"].cast("string")), df.schema)
+    assert enforce_contract(df, df.schema) is df
+
+
 def test_typed_load_rerun_never_doubles_rows(spark):
     from tripyard.plans.loads import load_replace
 

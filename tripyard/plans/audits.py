@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.columns import file_month, file_year, month_start, to_day
+from tripyard.operators.lookups import join_lookup
 from tripyard.plans import star
 from tripyard.plans.star import StarSchema
 from tripyard.sources.tables import TripWarehouse
@@ -49,6 +50,14 @@ def audit_rows_by_file(w: TripWarehouse) -> DataFrame:
     )
 
 
+def rows_by_file_year(w: TripWarehouse) -> DataFrame:
+    """Files and rows per service and the year named in the file, whatever the trip times."""
+    per_file = feed_rows(w).groupBy("service", "file_name").agg(F.count(F.lit(1)).alias("rows"))
+    return per_file.groupBy("service", file_year("file_name").alias("file_year")).agg(
+        F.count("file_name").alias("files"), F.sum("rows").alias("rows")
+    )
+
+
 def count_by_source_file(rows: DataFrame, pattern: str, file_col: str = "file_name") -> DataFrame:
     """Rows loaded from the files whose name matches a LIKE ``pattern`` (``_`` matches any character).
 
@@ -145,6 +154,32 @@ def fhv_daily_zone_demand(staged_fhv: DataFrame) -> DataFrame:
     )
 
 
+def zone_demand_by_service(cab_trips: DataFrame, staged_fhv: DataFrame, zones: DataFrame) -> DataFrame:
+    """Cab and for-hire pickups per day and pickup location side by side, with the for-hire share.
+
+    ``cab_trips`` are deduplicated trips with their ``service_type``. Trips
+    without a pickup location form one row per day.
+    """
+    pickups = cab_trips.select("service_type", "pickup_datetime", "pickup_location_id").unionByName(
+        staged_fhv.select(F.lit("Fhv").alias("service_type"), "pickup_datetime", "pickup_location_id")
+    )
+    counts = pickups.groupBy(to_day("pickup_datetime").alias("pickup_date"), "pickup_location_id").agg(
+        *[F.count_if(F.col("service_type") == s).alias(f"{s.lower()}_pickups") for s in ("Yellow", "Green", "Fhv")]
+    )
+    every = F.col("yellow_pickups") + F.col("green_pickups") + F.col("fhv_pickups")
+    names = zones.select("locationid", "borough", "zone")
+    return join_lookup(counts, names, F.col("pickup_location_id") == F.col("locationid")).select(
+        "pickup_date",
+        "pickup_location_id",
+        "borough",
+        "zone",
+        "yellow_pickups",
+        "green_pickups",
+        "fhv_pickups",
+        (F.col("fhv_pickups") / every).alias("fhv_share"),
+    )
+
+
 def duplicate_trip_groups(unioned: DataFrame) -> DataFrame:
     """Trip keys with more than one row before deduplication, and how their dropoffs differ.
 
@@ -195,6 +230,15 @@ def duplicate_trip_groups_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_trip_groups(StarSchema(spark, root).unioned())
 
 
+def rows_by_file_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return rows_by_file_year(TripWarehouse(spark, root))
+
+
+def zone_demand_by_service_job(spark: SparkSession, root: str) -> DataFrame:
+    s = StarSchema(spark, root)
+    return zone_demand_by_service(s.cleaned(), s.staged_fhv(), s.w.zones)
+
+
 # --------------------------------------------------------------------------
 # DuckDB statements
 # --------------------------------------------------------------------------
@@ -275,6 +319,25 @@ select g.service_type, g.vendor_id, g.pickup_datetime, g.pickup_location_id, g.r
 from g
 """
 
+ROWS_BY_FILE_YEAR_SQL = f"""
+select service, try_cast(regexp_extract(file_name, '_tripdata_(\\d{{4}})', 1) as integer) as file_year,
+       count(distinct file_name) as files, count(*) as rows
+from ({_FEED_ROWS_SQL}) r group by 1, 2
+"""
+
+ZONE_DEMAND_BY_SERVICE_SQL = f"""
+with p as (
+  select service_type, pickup_datetime, pickup_location_id from ({star.FACT_TRIPS_SQL}) f
+  union all select 'Fhv', pickup_datetime, pickup_location_id from ({star.STAGED_FHV_SQL}) s
+)
+select cast(pickup_datetime as date) as pickup_date, pickup_location_id, any_value(borough) as borough,
+       any_value(zone) as zone, count(*) filter (where service_type = 'Yellow') as yellow_pickups,
+       count(*) filter (where service_type = 'Green') as green_pickups,
+       count(*) filter (where service_type = 'Fhv') as fhv_pickups,
+       cast(count(*) filter (where service_type = 'Fhv') as double) / count(*) as fhv_share
+from p left join zones on pickup_location_id = locationid group by 1, 2
+"""
+
 FHV_DAILY_ZONE_DEMAND_SQL = f"""
 select cast(pickup_datetime as date) as trip_date, pickup_location_id, count(*) as trips,
        count(*) filter (where sr_flag = 1) as shared_trips,

@@ -14,7 +14,6 @@ batch is idempotent, so a batch replayed after a failure changes nothing.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +22,7 @@ from tripyard.functions.columns import to_day
 from tripyard.operators.dedup import keep_first
 from tripyard.plans import fact_loads, interval
 from tripyard.schemas import INTERVAL_STAGED
-from tripyard.sinks.tables import swap_partitions, table_exists
+from tripyard.sinks.tables import materialize, swap_partitions, table_exists
 
 # Keyed state of streaming deduplication lives in RocksDB, off the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -82,36 +81,28 @@ class StreamingReport:
         self.start, self.end = start, end
         self.staged_path, self.report_path = staged_path, report_path
 
-    def _day_rows(self, path: str, days: DataFrame, day_col: str) -> DataFrame | None:
-        if not table_exists(self.spark, path):
-            return None
-        stored = self.spark.read.parquet(path)
-        return stored.join(F.broadcast(days), day_col, "left_semi")
+    def _staged_days(self, days: list) -> DataFrame:
+        """Staged rows of the given days; as literals these keep other partitions from being read."""
+        return self.spark.read.parquet(self.staged_path).where(F.col("pickup_date").isin(days))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         staged_new = interval.stage_interval(batch, self.names, self.start, self.end).withColumn(
             "pickup_date", to_day("pickup_datetime")
         )
-        # Kept for the batch's two uses (its days, then the merge); a lost
-        # executor recomputes its share from the landed files.
-        staged_new = staged_new.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._merge_days(staged_new)
-        finally:
-            staged_new.unpersist()
+        # Stored for the batch's two uses: its days, then the merge.
+        self._merge_days(materialize(self.spark, staged_new, "stream-batch"))
 
     def _merge_days(self, staged_new: DataFrame) -> None:
-        days = staged_new.select("pickup_date").distinct().collect()  # one row per day in the batch
+        days = [r[0] for r in staged_new.select("pickup_date").distinct().collect()]  # one row per day in the batch
         if not days:
             return
-        day_df = self.spark.createDataFrame([(r[0],) for r in days], "pickup_date date")
-        stored = self._day_rows(self.staged_path, day_df, "pickup_date")
-        pool = staged_new if stored is None else stored.select(*staged_new.columns).unionByName(staged_new)
+        pool = staged_new
+        if table_exists(self.spark, self.staged_path):
+            pool = self._staged_days(days).select(*staged_new.columns).unionByName(staged_new)
         order = [F.col("taxi_type").asc_nulls_last(), F.col("payment_type_name").asc_nulls_last()]
         merged = keep_first(pool, interval.STAGED_KEY, order)
         swap_partitions(self.spark, merged, self.staged_path, ["pickup_date"], "staged-batch")
-        staged_days = self.spark.read.parquet(self.staged_path).join(F.broadcast(day_df), "pickup_date", "left_semi")
-        report = interval.daily_report(staged_days.drop("pickup_date"), self.start, self.end)
+        report = interval.daily_report(self._staged_days(days).drop("pickup_date"), self.start, self.end)
         swap_partitions(self.spark, report, self.report_path, ["trip_date"], "report-batch")
 
     def report(self) -> DataFrame:
