@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.storage import stored, table
+from tripyard.llm.storage import SMALL_SIDE, stored, table
+from tripyard.operators.lookups import bounded_broadcast
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -82,8 +83,8 @@ def exact_groups(docs: DataFrame, fan_in: int = 16) -> DataFrame:
 
 def without_copies(docs: DataFrame, fan_in: int = 16) -> DataFrame:
     """The documents that stay, with all their columns."""
-    dropped = exact_groups(docs, fan_in).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    dropped = stored(exact_groups(docs, fan_in).where(~F.col("kept")).select("doc_id"), "dropped")
+    return docs.join(bounded_broadcast(dropped, SMALL_SIDE), "doc_id", "left_anti")
 
 
 def exact_groups_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.storage import stored, table
+from tripyard.llm.storage import SMALL_SIDE, stored, table
+from tripyard.operators.lookups import bounded_broadcast
 
 # Labelled rows that the lexicon, the trees and the calibration learn from, at most.
 TRAINING_ROWS = 30_000
@@ -202,8 +203,8 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose score stays below the limit, with all their columns."""
-    rejected = toxicity(docs, labels).where("predicted = 1").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    rejected = stored(toxicity(docs, labels).where("predicted = 1").select("doc_id"), "rejected")
+    return docs.join(bounded_broadcast(rejected, SMALL_SIDE), "doc_id", "left_anti")
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
