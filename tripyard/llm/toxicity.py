@@ -28,6 +28,8 @@ TRAINING_ROWS = 30_000
 LEXICON_TERMS = 5_000
 # Log-likelihood ratios from which a term counts as a strong or as a weak sign.
 STRONG, WEAK = 30.0, 14.0
+# How many times as common a term has to be in toxic documents as in others.
+TIMES = 4
 REJECT_FROM = 0.3
 STEMS = (4, 5, 6)
 NEAR = 5
@@ -72,10 +74,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_lexicon(training: DataFrame) -> dict[str, float]:
-    """Terms that mark toxic documents, with their log-likelihood ratios."""
+    """Terms that mark toxic documents, with their log-likelihood ratios; both labels have to occur."""
     sizes = {r["label"]: r["count"] for r in training.groupBy("label").count().collect()}
-    if len(sizes) < 2:
-        return {}
     toxic, clean = (F.sum(F.when(F.col("label") == x, F.col("docs")).otherwise(0)) for x in (1, 0))
     per_term = (
         training.select("text", "label")
@@ -91,7 +91,7 @@ def learn_lexicon(training: DataFrame) -> dict[str, float]:
 
     ratio = 2 * (part(F.col("toxic"), share) + part(F.col("clean"), 1 - share))
     marks = (
-        per_term.where(F.col("toxic") > 4 * share * both)
+        per_term.where(F.col("toxic") * sizes[0] > TIMES * F.col("clean") * sizes[1])
         .select("term", ratio.alias("ratio"))
         .where(F.col("ratio") >= WEAK)
         .orderBy(F.desc("ratio"), "term")
@@ -177,26 +177,33 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``docs`` needs doc_id and text, ``labels`` doc_id and toxic (1, 0, or null
     for unknown). Three quarters of the training rows fit the trees, the rest
-    the calibration. Null texts count as empty and get a score too. Where the
-    labels hold fewer than two classes, every score is the share of toxic
+    the calibration; where either part lacks a class, all fit the trees and
+    nothing is calibrated. Null texts count as empty and get a score too. Where
+    the labels hold fewer than two classes, every score is the share of toxic
     ones. No rows give no rows.
     """
     training = stored(training_rows(docs, labels), "labelled")
-    lexicon = learn_lexicon(training)
+    parts = {(r["calibrates"], r["label"]) for r in training.select("calibrates", "label").distinct().collect()}
     rows = docs.select("doc_id", "text")
     result = ["doc_id", held_out(F.col("doc_id")).alias("held_out")]
-    if not lexicon:
+    if len({label for _, label in parts}) < 2:
         share = training.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
         scored = rows.select(*result, F.lit(float(share)).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= REJECT_FROM).cast("int"))
+    lexicon = learn_lexicon(training)
     known = stored(with_features(training, lexicon), "features").coalesce(4)
-    trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=5, maxMemoryInMB=64).fit(known.where("not calibrates"))
+    calibrated = len(parts) == 4
+    trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=5, maxMemoryInMB=64).fit(
+        known.where("not calibrates") if calibrated else known
+    )
     chance = vector_to_array("probability")[1]
-    level = IsotonicRegression(featuresCol="chance", labelCol="label", predictionCol="score")
-    calibrates = trees.transform(known.where("calibrates")).select(chance.alias("chance"), F.col("label").cast("double"))
-    calibrated = level.fit(calibrates) if calibrates.take(1) else None
     scored = trees.transform(with_features(rows, lexicon)).select(*result, chance.alias("chance"))
-    scored = calibrated.transform(scored) if calibrated else scored.withColumnRenamed("chance", "score")
+    if calibrated:
+        level = IsotonicRegression(featuresCol="chance", labelCol="label", predictionCol="score")
+        calibrates = trees.transform(known.where("calibrates")).select(chance.alias("chance"), F.col("label").cast("double"))
+        scored = level.fit(calibrates).transform(scored)
+    else:
+        scored = scored.withColumnRenamed("chance", "score")
     score = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("score")))
     return scored.select("doc_id", "held_out", score.alias("score"), (score >= REJECT_FROM).cast("int").alias("predicted"))
 
