@@ -1,4 +1,4 @@
-from tripyard.llm.licences import licences
+from tripyard.llm.licences import RESERVED, licences
 
 # Made-up files of two projects.
 FILES = [
@@ -24,3 +24,13 @@ def test_own_statements_and_nearest_directory(spark):
         6: ("MIT", None), 7: ("MIT", None), 8: (None, None), 9: ("GPL-3.0", None), 10: (None, None), 11: (None, None),
     }
     assert licences(files.limit(0)).count() == 0
+
+
+def test_reserved_rights_stop_inheritance(spark):
+    # Made-up pages of one host.
+    rows = [
+        (1, "h/LICENSE", "Released under the MIT License"), (2, "h/a", "<p>© Someone. All rights\n<b>reserved</b>.</p>"),
+        (3, "h/b", "no notice"), (4, "h/c", "All rights reserved.\nReleased under the MIT License"),
+    ]
+    got = {r.key: (r.licence, r.directory) for r in licences(spark.createDataFrame(rows, "key long, path string, text string")).collect()}
+    assert got == {1: ("MIT", None), 2: (RESERVED, None), 3: ("MIT", "h"), 4: ("MIT", None)}

@@ -1,8 +1,8 @@
 """Licence scan of files: notices are matched to templates, and directories pass licences down.
 
 A statement is a line of a file that holds a licence term. Its sparse TF-IDF
-vector is compared with those of the templates by cosine. A file without a
-statement inherits from the nearest directory above it that has a licence:
+vector is compared with those of the templates by cosine. A file that matches
+none but reserves all rights states that. A file without a statement inherits from the nearest directory above it that has a licence:
 that of its licence file, or else the one most of its own files state.
 Everything is DataFrame operations.
 """
@@ -33,6 +33,9 @@ TEMPLATES = [
 LICENCE_TERM = r"(?i)licen[sc]e|creative\s+commons|public\s+domain"
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|copyright|notice)(\W.*)?$"
 LEAST_COSINE = 0.6
+RESERVATION = r"(?i)\ball(\s|&nbsp;|<[^>]*>)+rights(\s|&nbsp;|<[^>]*>)+reserved\b"
+# What stands for a licence where all rights are reserved, in the form that SPDX gives to names outside its list.
+RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
 def _terms(line: Column) -> Column:
@@ -89,14 +92,20 @@ def licences(files: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
 
     ``files`` needs a unique ``key``, ``path`` (parts joined by ``/``) and
     ``text``. ``directory`` is null for a file's own statement, else it names
-    the directory that the licence comes from. Files without either have null
-    in all three. Null texts state nothing, null paths inherit nothing, and no
+    the directory that the licence comes from. A file that reserves all rights
+    and states no licence has ``RESERVED`` without a cosine, and directories
+    pass that down like a licence. Files without any of these have null in all
+    three. Null texts state nothing, null paths inherit nothing, and no
     rows give no rows.
     """
     own = stored(matched(files, least), "licences")
     parts = F.filter(F.split("path", "/"), lambda p: p != "")
+    reserved = F.when(F.col("text").rlike(RESERVATION), F.lit(RESERVED))
     placed = stored(
-        files.select("key", parts.alias("parts")).join(own, "key", "left").select("key", "licence", "cosine", "parts"), "files"
+        files.select("key", parts.alias("parts"), reserved.alias("reserved"))
+        .join(own, "key", "left")
+        .select("key", F.coalesce("licence", "reserved").alias("licence"), "cosine", "parts"),
+        "files",
     )
     name, depth = F.element_at("parts", -1), F.size("parts")
     counts = (
