@@ -42,3 +42,9 @@ def test_targets_and_draws(spark):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string, copies int")
     assert copies(docs).count() == 0 and mix_sources(docs).count() == 0
+
+
+def test_documents_without_an_id_stay_in_the_mix(spark):
+    docs = spark.createDataFrame([(None, "a b c", "x"), (1, "a b c", "x")], "doc_id long, text string, source string")
+    taken = {r.doc_id for r in copies(docs).where("copies > 0").collect()}
+    assert None in taken and {r.doc_id for r in mix_sources(docs).collect()} == taken

@@ -97,7 +97,10 @@ def copies(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
-    """The documents of the mix, each as many times as it is taken, with their columns."""
+    """The documents of the mix, each as many times as it is taken, with their columns.
+
+    Rows that share a doc_id, or have none, are all taken as often as the one taken most.
+    """
     taken = (
         copies(docs, seed, **shares)
         .groupBy("doc_id")
@@ -106,7 +109,7 @@ def mix_sources(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
         .withColumnRenamed("doc_id", "_id")
     )
     return (
-        docs.join(taken, F.col("doc_id") == F.col("_id"))
+        docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*[docs[c] for c in docs.columns])
     )
