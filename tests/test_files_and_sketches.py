@@ -8,7 +8,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T_
 
 from compare import data_dir
 from tripyard.plans import analytics
@@ -17,6 +19,8 @@ from tripyard.session import fresh_path
 from tripyard.sources.files import (
     convert_csv_to_parquet,
     list_files,
+    parquet_footers,
+    read_csv_inferred,
     read_csv_typed,
     read_drifting_parquet,
     with_row_ordinal,
@@ -31,8 +35,6 @@ def test_csv_matched_by_name_and_text_kept(spark, tmp_path):
     folder = tmp_path / "csv"
     folder.mkdir()
     (folder / "zones_a.csv").write_text('zone,LocationID,borough\n"NA",265,N/A\n" padded ",7,\n')
-    from pyspark.sql import types as T_
-
     schema = T_.StructType(
         [T_.StructField("locationid", T_.LongType()), T_.StructField("borough", T_.StringType()), T_.StructField("zone", T_.StringType())]
     )
@@ -46,8 +48,6 @@ def test_drifting_types_read_as_one_table(spark):
     a = dict(base, VendorID=1, RatecodeID=1, payment_type=2, trip_type=1, passenger_count=1, filename="green_tripdata_2019-01.parquet")
     b = dict(base, VendorID=2, RatecodeID=1.0, payment_type=2.5, trip_type=2.0, passenger_count=None, filename="green_tripdata_2020-01.parquet")
     schema_a = GREEN_RAW
-    from pyspark.sql import types as T_
-
     schema_b = T_.StructType(
         [T_.StructField(f.name, T_.DoubleType() if f.name in ("RatecodeID", "payment_type", "trip_type", "passenger_count") else f.dataType) for f in GREEN_RAW.fields]
     )
@@ -65,8 +65,6 @@ def test_convert_csv_keeps_every_row_and_source(spark, tmp_path):
     src.mkdir()
     (src / "x_tripdata_2019-01.csv").write_text("a,b\n1,p\n1,p\n2,\n")
     (src / "x_tripdata_2019-02.csv").write_text("b,a\nq,3\n")
-    from pyspark.sql import types as T_
-
     schema = T_.StructType([T_.StructField("a", T_.LongType()), T_.StructField("b", T_.StringType())])
     target = fresh_path(spark, "test-conv")
     back = convert_csv_to_parquet(spark, str(src), target, schema, pattern="*.csv")
@@ -77,6 +75,62 @@ def test_convert_csv_keeps_every_row_and_source(spark, tmp_path):
     assert sorted(os.listdir(src)) == ["x_tripdata_2019-01.csv", "x_tripdata_2019-02.csv"]
 
 
+def _jobs_run_by(spark, group, work):
+    """How many Spark jobs ``work`` starts."""
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        work()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setJobGroup("other", "other")
+
+
+def test_csv_codes_may_be_written_as_floats(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("code,big\n1.0,9007199254740993\n,7\n2,1e3\n")
+    (tmp_path / "none.csv").write_text("")
+    rows = read_csv_typed(spark, str(tmp_path), T_.StructType([T_.StructField(c, T_.LongType()) for c in ("code", "big")]))
+    assert sorted(map(str, rows.collect())) == sorted(
+        ["Row(code=1, big=9007199254740993)", "Row(code=None, big=7)", "Row(code=2, big=1000)"]
+    )
+    (tmp_path / "b.csv").write_text("code,big\n1.5,1\n")
+    with pytest.raises(Exception, match="1.5"):
+        read_csv_typed(spark, str(tmp_path), rows.schema).collect()
+    assert read_csv_inferred(spark, str(tmp_path / "a.csv")).schema["big"].dataType == T_.DoubleType()
+
+
+def test_month_with_only_a_header_gives_an_empty_file(spark, tmp_path):
+    import gzip
+
+    src = tmp_path / "src"
+    src.mkdir()
+    for name, text in (("x_2019-01", "a,b\n1,p\n"), ("x_2019-02", "b,a\n"), ("x_2019-03", "")):
+        (src / f"{name}.csv.gz").write_bytes(gzip.compress(text.encode()))
+    schema = T_.StructType([T_.StructField("a", T_.LongType()), T_.StructField("b", T_.StringType())])
+    target = fresh_path(spark, "test-conv")
+    assert convert_csv_to_parquet(spark, str(src), target, schema).count() == 1
+    found = parquet_footers(spark, list_files(spark, target))
+    assert [(os.path.basename(f.path), f.rows) for f in found] == [(f"x_2019-0{i}.parquet", i == 1) for i in (1, 2, 3)]
+
+
+def test_a_thousand_files_need_few_jobs(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq_
+
+    for i in range(1000):
+        kind = pa.int64() if i % 2 else pa.float64()
+        pq_.write_table(pa.table({"v": pa.array([i] * (i % 3), kind)}), tmp_path / f"m{i:04}.parquet")
+    schema = T_.StructType([T_.StructField("v", T_.LongType())])
+    paths = list_files(spark, str(tmp_path))
+    found = []
+    jobs = _jobs_run_by(spark, "drift", lambda: found.append(read_drifting_parquet(spark, paths, schema, green_cast)))
+    # For each of the two schemas Spark opens one file and lists the others.
+    assert jobs <= 4
+    assert found[0].agg(F.sum("v")).first()[0] == sum(i * (i % 3) for i in range(1000))
+    (tmp_path / "broken.parquet").write_text("no Parquet file")
+    with pytest.raises(OSError, match="broken.parquet"):
+        parquet_footers(spark, list_files(spark, str(tmp_path)))
+
+
 def test_row_ordinal_spans_files_in_name_order(spark):
     folder = fresh_path(spark, "test-ordinal")
     spark.createDataFrame([(i,) for i in range(5)], "v int").coalesce(1).write.parquet(f"{folder}/f1")

@@ -43,12 +43,13 @@ def whole_number(c: Column | str, dtype: str = "int") -> Column:
 
     The input may be a float or text. NULL, fractions, text that is not a
     number, NaN, infinities and values outside the target range give NULL.
+    Integers that a double can't hold stay as they are.
     """
     low, high, high_inclusive = _INTEGRAL_BOUNDS[dtype]
     x = col_of(c).try_cast("double")
     upper = (x <= F.lit(high)) if high_inclusive else (x < F.lit(high))
     ok = (x % 1 == 0) & (x >= F.lit(low)) & upper
-    return F.when(ok, x.cast(dtype))
+    return F.when(ok, F.coalesce(col_of(c).try_cast(dtype), x.cast(dtype)))
 
 
 def money(c: Column | str) -> Column:

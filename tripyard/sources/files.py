@@ -1,4 +1,7 @@
-"""Monthly trip files: listing, CSV reads, schema-drifting Parquet reads, row ordinals.
+"""Monthly trip files: an index of headers and footers, CSV reads, drifting Parquet reads, row ordinals.
+
+Headers and footers are small and lie in separate files, so driver threads
+read them side by side through the file system, without a Spark job for each.
 
 Gzip CSV cannot be split, so each file is one task; converting them once to
 Parquet lets later scans split, prune columns and skip row groups.
@@ -6,15 +9,23 @@ Parquet lets later scans split, prune columns and skip row groups.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripyard.functions.columns import whole_number
 from tripyard.operators.lookups import bounded_broadcast
+from tripyard.sinks.tables import materialize
 from tripyard.sources.tables import conform
 
+# Files whose headers or footers are read at a time.
+INDEX_THREADS = 32
+
 # Reader options that keep CSV text as written: only an unquoted empty
 # field is NULL, spaces are kept and quoted fields may span lines.
 CSV_READ_OPTIONS = {
@@ -53,13 +64,79 @@ def with_source_file(df: DataFrame, name: str = "source_file") -> DataFrame:
     return df.withColumn(name, F.col("_metadata.file_name"))
 
 
-def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """Column names in the first line of one CSV file (reads only that line)."""
-    return tuple(spark.read.options(**CSV_READ_OPTIONS).csv(path).columns)
+@dataclass(frozen=True)
+class FileFooter:
+    """What a Parquet file says of itself: its physical schema as text, and its number of rows."""
+
+    path: str
+    schema: str
+    rows: int
+
+
+def _of_each_file(read: Callable, paths: list[str]) -> list:
+    def named(path: str):
+        try:
+            return read(path)
+        except Exception as exc:
+            raise OSError(f"cannot read monthly file {path}: {exc}") from exc
+
+    with ThreadPoolExecutor(INDEX_THREADS) as pool:
+        return list(pool.map(named, paths))
+
+
+def parquet_footers(spark: SparkSession, paths: list[str]) -> list[FileFooter]:
+    """The footers of Parquet files, in the order of ``paths``; one that can't be read is an error naming it."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def read(path: str) -> FileFooter:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(path), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            return FileFooter(path, reader.getFileMetaData().getSchema().toString(), reader.getRecordCount())
+        finally:
+            reader.close()
+
+    return _of_each_file(read, paths)
+
+
+def csv_headers(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The header line of each CSV file as written, compressed or not; empty for an empty file."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def read(path: str) -> str:
+        at = jvm.org.apache.hadoop.fs.Path(path)
+        stream = at.getFileSystem(conf).open(at)
+        try:
+            codec = codecs.getCodec(at)
+            text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+            lines = jvm.java.io.BufferedReader(text)
+            header = lines.readLine() or ""
+            # A quoted name may hold line breaks.
+            while header.count('"') % 2 and (more := lines.readLine()) is not None:
+                header += "\n" + more
+            return header
+        finally:
+            stream.close()
+
+    return _of_each_file(read, paths)
+
+
+def csv_cast(c: Column, dtype: T.DataType) -> Column:
+    """Cast of a CSV field: whole numbers may be written as ``1.0``; what does not fit fails the job."""
+    name = dtype.simpleString()
+    return F.coalesce(whole_number(c, name), c.cast(dtype)) if name in ("int", "bigint") else c.cast(dtype)
+
+
+def _csv_files(spark: SparkSession, paths: list[str] | str) -> list[str]:
+    if not isinstance(paths, str):
+        return list(paths)
+    folder, _, pattern = paths.rpartition("/") if any(ch in paths for ch in "*?[") else (paths, "", "*")
+    return list_files(spark, folder, pattern or "*")
 
 
 def read_csv_typed(
-    spark: SparkSession, paths: list[str] | str, schema: T.StructType, cast=None, file_col: str | None = None
+    spark: SparkSession, paths: list[str] | str, schema: T.StructType, cast=csv_cast, file_col: str | None = None
 ) -> DataFrame:
     """Read CSV files as text, then match ``schema`` by column name and cast.
 
@@ -68,22 +145,17 @@ def read_csv_typed(
     is read as one scan; header names may come in any order and case. Every
     value is read as text first so that a declared type is applied by name,
     never by position. ``paths`` may be a folder or glob, or a list of files.
-    ``file_col`` names a column for the base name of each row's file.
+    ``file_col`` names a column for the base name of each row's file. Files
+    with no line or only a header have no rows.
     """
-    if isinstance(paths, str):
-        folder, _, pattern = paths.rpartition("/") if any(ch in paths for ch in "*?[") else (paths, "", "*")
-        files = list_files(spark, folder, pattern or "*")
-    else:
-        files = list(paths)
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for f in files:
-        groups.setdefault(csv_header(spark, f), []).append(f)
+    files = _csv_files(spark, paths)
+    groups: dict[str, list[str]] = {}
+    for file, header in zip(files, csv_headers(spark, files)):
+        if header:
+            groups.setdefault(header, []).append(file)
     out = None
     for group in groups.values():
-        raw = spark.read.options(**CSV_READ_OPTIONS).csv(group)
-        part = conform(raw, schema) if cast is None else conform(raw, schema, cast)
-        if file_col:
-            part = part.withColumn(file_col, F.col("_metadata.file_name"))
+        part = conform(_csv_scan(spark, group, file_col), schema, cast, [file_col] if file_col else [])
         out = part if out is None else out.unionByName(part)
     if out is None:
         empty = spark.createDataFrame([], schema)
@@ -91,6 +163,11 @@ def read_csv_typed(
     return out
 
 
+def _csv_scan(spark: SparkSession, files: list[str], file_col: str | None) -> DataFrame:
+    raw = spark.read.options(**CSV_READ_OPTIONS).csv(files)
+    return with_source_file(raw, file_col) if file_col else raw
+
+
 def read_csv_inferred(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read CSV files with types inferred from the data (an extra pass over the files)."""
     return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(paths)
@@ -106,19 +183,21 @@ def convert_csv_to_parquet(
     under a scratch folder inside the target; no shuffle is needed. Each part
     is then renamed to its source's stem (a metadata operation) and the
     scratch folder removed; an existing file of that name is never replaced.
+    A source without rows gives a file without rows.
     Returns the converted rows with ``file_name``, the
     base name of the Parquet file each row was read back from.
     """
-    import uuid
-
-    rows = read_csv_typed(spark, f"{source_folder.rstrip('/')}/{pattern}", schema, file_col="__source")
+    sources = list_files(spark, source_folder, pattern)
+    rows = read_csv_typed(spark, sources, schema, file_col="__source")
     named = rows.withColumn("__target", F.concat(stem(F.col("__source")), F.lit(".parquet"))).drop("__source")
     scratch = f"{target_folder.rstrip('/')}/_converting-{uuid.uuid4().hex[:12]}"
     named.write.mode("overwrite").partitionBy("__target").parquet(scratch)
 
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(scratch)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs = root.getFileSystem(conf)
+    without_rows = {f"{source.rsplit('/', 1)[1].split('.')[0]}.parquet" for source in sources}
     for status in fs.listStatus(root):
         folder = status.getPath()
         if not folder.getName().startswith("__target="):
@@ -131,24 +210,28 @@ def convert_csv_to_parquet(
         if fs.exists(dest):
             raise FileExistsError(f"{dest} already exists; convert into a new folder")
         fs.rename(parts[0], dest)
+        without_rows.discard(target_name)
+    if without_rows:
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{scratch}/empty")
+        empty = next(s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{scratch}/empty")) if s.getPath().getName().startswith("part-"))
+        for name in sorted(without_rows):
+            dest = jvm.org.apache.hadoop.fs.Path(f"{target_folder.rstrip('/')}/{name}")
+            if fs.exists(dest):
+                raise FileExistsError(f"{dest} already exists; convert into a new folder")
+            jvm.org.apache.hadoop.fs.FileUtil.copy(fs, empty, fs, dest, False, conf)
     fs.delete(root, True)
     return spark.read.schema(schema).parquet(target_folder).withColumn("file_name", F.col("_metadata.file_name"))
 
 
-def schema_groups(spark: SparkSession, paths: list[str]) -> dict[str, tuple[T.StructType, list[str]]]:
-    """Group Parquet files by their physical schema (read from each footer).
+def schema_groups(spark: SparkSession, paths: list[str]) -> list[tuple[T.StructType, list[str]]]:
+    """Parquet files grouped by their physical schema, with that schema.
 
-    A file whose footer cannot be read stops the job with an error naming it.
+    Footers tell the groups, so Spark opens one file of each group only.
     """
-    groups: dict[str, tuple[T.StructType, list[str]]] = {}
-    for p in paths:
-        try:
-            sch = spark.read.parquet(p).schema
-        except Exception as exc:
-            raise OSError(f"cannot read monthly file {p}: {exc}") from exc
-        key = sch.simpleString()
-        groups.setdefault(key, (sch, []))[1].append(p)
-    return groups
+    groups: dict[str, list[str]] = {}
+    for footer in parquet_footers(spark, paths):
+        groups.setdefault(footer.schema, []).append(footer.path)
+    return [(spark.read.parquet(group[0]).schema, group) for group in groups.values()]
 
 
 def read_drifting_parquet(
@@ -163,9 +246,8 @@ def read_drifting_parquet(
     cast to ``schema`` by name, and the groups are unioned. Neither schema
     merging nor a single declared schema can read such files together.
     """
-    groups = schema_groups(spark, paths)
     out = None
-    for sch, group in groups.values():
+    for sch, group in schema_groups(spark, paths):
         part = spark.read.schema(sch).parquet(*group)
         part = conform(part, schema) if cast is None else conform(part, schema, cast)
         out = part if out is None else out.unionByName(part)
@@ -179,7 +261,8 @@ def with_row_ordinal(df: DataFrame, name: str = "index") -> DataFrame:
 
     Each row's position inside its Parquet file comes from the scan; a
     running sum over the per-file row counts (one row per file) gives each
-    file's offset. No row moves to the driver or to a single task.
+    file's offset. The counts read no column, so tasks take them from the
+    footers. No row moves to the driver or to a single task.
     """
     rows = df.select(
         "*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")
@@ -187,5 +270,5 @@ def with_row_ordinal(df: DataFrame, name: str = "index") -> DataFrame:
     per_file = rows.groupBy("__file").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("__file", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    indexed = rows.join(bounded_broadcast(offsets), "__file")
+    indexed = rows.join(bounded_broadcast(materialize(df.sparkSession, offsets, "file-offsets")), "__file")
     return indexed.select((F.col("__offset") + F.col("__row")).cast("bigint").alias(name), *df.columns)

@@ -69,17 +69,20 @@ def column_by_name(df: DataFrame, name: str) -> str:
     raise ValueError(f"column {name!r} not found among {df.columns}")
 
 
-def conform(df: DataFrame, schema: T.StructType, cast=lambda c, t: c.cast(t)) -> DataFrame:
+def conform(
+    df: DataFrame, schema: T.StructType, cast=lambda c, t: c.cast(t), keep: list[str] | None = None
+) -> DataFrame:
     """Select ``schema``'s columns from ``df`` by name (any case) and cast them.
 
     Column order in the input does not matter. The cast is strict by
     default, so a value that does not fit the declared type fails the job.
+    The columns of ``keep`` follow unchanged.
     """
     cols: list[Column] = []
     for field in schema.fields:
         src = F.col(f"`{column_by_name(df, field.name)}`")
         cols.append(cast(src, field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *(keep or []))
 
 
 def register_external(spark: SparkSession, name: str, glob: str) -> DataFrame:
