@@ -66,6 +66,76 @@ def test_fact_table_merge_rewrites_only_touched_months(spark):
     assert table.high_water_mark() == T(2020, 2, 6)
 
 
+def _spoil(folder):
+    """Make the partition's files unreadable, so that a job that opens one fails."""
+    for file in folder.glob("*.parquet"):
+        file.write_text("no Parquet file")
+
+
+def test_merge_opens_no_file_of_other_months(spark, tmp_path):
+    table = FactTable(spark, str(tmp_path / "fact"))
+    kinds = "trip_id string, pickup_datetime timestamp_ntz, total double"
+    table.full_refresh(spark.createDataFrame([(f"t{m}", T(2020, m, 5), 1.0) for m in (1, 2, 3)], kinds))
+    january = tmp_path / "fact" / "pickup_month=2020-01-01"
+    _spoil(january)
+    table.merge(spark.createDataFrame([("t2", T(2020, 2, 5), 9.0), ("t4", T(2020, 4, 5), 4.0)], kinds))
+    assert table.high_water_mark() == T(2020, 4, 5)
+    left = spark.read.parquet(*(str(tmp_path / "fact" / f"pickup_month=2020-0{m}-01") for m in (2, 3, 4)))
+    assert sorted((r.trip_id, r.total) for r in left.collect()) == [("t2", 9.0), ("t3", 1.0), ("t4", 4.0)]
+
+
+def test_window_of_whole_days_is_replaced_without_reading_the_table(spark, tmp_path):
+    path = str(tmp_path / "staged")
+    window = ("pickup_datetime", "pickup_date", "2020-08-01", "2020-08-04")
+    times = [T(2020, 7, 31), T(2020, 8, 1), T(2020, 8, 2), T(2020, 8, 4)]
+    interval.replace_window(spark, path, _staged(spark, times), *window)
+    for day in ("07-31", "08-01", "08-02", "08-04"):
+        _spoil(tmp_path / "staged" / f"pickup_date=2020-{day}")
+    interval.replace_window(spark, path, _staged(spark, [T(2020, 8, 2, 7), T(2020, 8, 3)]), *window, within=True)
+    days = [str(tmp_path / "staged" / f"pickup_date=2020-08-0{d}") for d in (1, 2, 3)]
+    assert sorted(r.pickup_datetime for r in spark.read.parquet(*days).collect()) == [T(2020, 8, 2, 7), T(2020, 8, 3)]
+
+
+def test_window_that_cuts_days_and_a_batch_beyond_it(spark, tmp_path):
+    path = str(tmp_path / "staged")
+    window = ("pickup_datetime", "pickup_date", "2020-08-01 12:00:00", "2020-08-03")
+    times = [T(2020, 8, 1, 9), T(2020, 8, 1, 13), T(2020, 8, 2), T(2020, 8, 3), T(2020, 8, 9), None]
+    interval.replace_window(spark, path, _staged(spark, times), *window)
+    interval.replace_window(spark, path, _staged(spark, [T(2020, 8, 1, 20), T(2020, 8, 9, 5), None]), *window)
+    got = [r.pickup_datetime for r in spark.read.parquet(path).collect()]
+    want = [T(2020, 8, 1, 9), T(2020, 8, 1, 20), T(2020, 8, 3), T(2020, 8, 9), T(2020, 8, 9, 5), None, None]
+    assert sorted(map(str, got)) == sorted(map(str, want))
+
+
+def test_monthly_loads_leave_what_the_mark_rule_states(spark):
+    import os
+
+    from compare import data_dir
+    from tripyard.plans.fact_loads import REPLAY_COLUMNS, load_months_in_order, replay_monthly_loads
+    from tripyard.sources.tables import TripWarehouse
+
+    root = os.path.join(data_dir(), "sf0.001")
+    table = FactTable(spark, fresh_path(spark, "test-months"))
+    months = dt.date(2019, 11, 1), dt.date(2020, 2, 1)
+    load_months_in_order(table, root, *months)
+    w = TripWarehouse(spark, root)
+    want = replay_monthly_loads(w.yellow, w.green, w.payment_codes, *map(str, months))
+    loaded = sorted(map(str, table.read().select(*REPLAY_COLUMNS).collect()))
+    assert loaded == sorted(map(str, want.collect())) and loaded
+    # A stopped run is repeated from its first month.
+    load_months_in_order(table, root, *months)
+    assert sorted(map(str, table.read().select(*REPLAY_COLUMNS).collect())) == loaded
+
+
+def test_full_refresh_leaves_no_stale_row(spark, tmp_path):
+    table = FactTable(spark, str(tmp_path / "fact"))
+    kinds = "trip_id string, pickup_datetime timestamp_ntz"
+    stale = spark.createDataFrame([("gone", T(2018, 1, 5)), ("a", T(2020, 1, 5))], kinds)
+    table.full_refresh(stale.withColumn("old", F.lit(1)))
+    table.full_refresh(spark.createDataFrame([("a", T(2020, 1, 5))], kinds))
+    assert [tuple(r) for r in table.read().collect()] == [("a", T(2020, 1, 5))]
+
+
 def _staged(spark, times):
     return spark.createDataFrame(
         [(t, t, 1, 1, float(i), "yellow", "cash") for i, t in enumerate(times)], interval.INTERVAL_STAGED

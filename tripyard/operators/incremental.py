@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tripyard.functions.windows import ts_literal
 from tripyard.operators.lookups import bounded_broadcast
 from tripyard.session import fresh_path
-from tripyard.sinks.tables import has_partitions, laid_out, remove_scratch, swap_partitions
+from tripyard.sinks.tables import laid_out, overwrite_partitions, partition_folders, read_partitions, remove_scratch
 
 
 def high_water_mark(target: DataFrame, ts_col: str):
@@ -97,27 +97,21 @@ def rewrite_partitions(
     """Apply ``combine(target_rows, batch)`` to the partitions of ``path`` the batch reaches.
 
     ``batch`` must carry ``partition_col``. The combined rows of the touched
-    partitions are written aside, then swapped in by a dynamic partition
-    overwrite; untouched partitions are neither read nor written, as the
-    batch's partition values (one each) are literals in the read. Columns
-    new in the batch appear in rewritten partitions only and read back as
-    NULL elsewhere (read the table with schema merging).
+    partitions are written once; of untouched partitions no file is opened,
+    not even for its schema. Columns new in the batch appear in rewritten
+    partitions only and read back as NULL elsewhere (read the table with
+    schema merging). A batch without rows changes nothing.
     """
-    # The batch is written once, partitioned like the target: its partition
-    # values and rows are then read from storage instead of recomputing the
-    # batch's plan, and the merge's lineage starts at the stored copy.
+    # The batch is written once, partitioned like the target: its folders name
+    # the partitions it reaches, and its plan isn't computed again.
     batch_path = fresh_path(spark, f"{label}-batch")
     laid_out(batch, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(batch_path)
     stored = spark.read.schema(batch.schema).parquet(batch_path).select(*batch.columns)
-    if not has_partitions(spark, path, partition_col):
-        combined = combine(stored.limit(0), stored)
-        laid_out(combined, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        remove_scratch(spark, batch_path)
-        return
-    target = spark.read.option("mergeSchema", "true").parquet(path)
-    values = [r[0] for r in stored.select(partition_col).distinct().collect()]
-    reached = F.col(partition_col).isin([v for v in values if v is not None])
-    if None in values:
-        reached = reached | F.col(partition_col).isNull()
-    swap_partitions(spark, combine(target.where(reached), stored), path, [partition_col], label)
+    reached = partition_folders(spark, batch_path, partition_col)
+    known = set(partition_folders(spark, path, partition_col))
+    touched = [name for name in reached if name in known]
+    kind = batch.schema[partition_col].dataType
+    target = read_partitions(spark, path, partition_col, kind, touched) if touched else stored.limit(0)
+    if reached or not known:
+        overwrite_partitions(combine(target, stored), path, [partition_col])
     remove_scratch(spark, batch_path)

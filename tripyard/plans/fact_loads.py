@@ -7,8 +7,12 @@ merge rewrites just the months its batch reaches.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripyard.functions.columns import duration_minutes, file_month, fill_default, money, month_start, strict_cast
 from tripyard.functions.windows import ts_literal
@@ -24,9 +28,11 @@ from tripyard.plans import star
 from tripyard.plans.star import StarSchema
 from tripyard.schemas import MONEY
 from tripyard.session import fresh_path
-from tripyard.sinks.tables import read_table_at, replace_table, has_partitions
+from tripyard.sinks.tables import partition_folders, read_partitions, read_table_at, replace_table
 from tripyard.sources.tables import TripWarehouse
 
+log = logging.getLogger(__name__)
+
 PARTITION = "pickup_month"
 
 
@@ -37,10 +43,6 @@ class FactTable:
         self.spark = spark
         self.path = path
 
-    def exists(self) -> bool:
-        """Whether the table holds any trips; an empty one counts as absent."""
-        return has_partitions(self.spark, self.path, PARTITION)
-
     def read(self) -> DataFrame:
         """The stored fact without its storage column; added columns read back NULL in old rows."""
         return read_table_at(self.spark, self.path, merge_schema=True).drop(PARTITION)
@@ -61,15 +63,22 @@ class FactTable:
         )
 
     def high_water_mark(self):
-        return high_water_mark(self.read(), "pickup_datetime") if self.exists() else None
-
-    def load_incremental(self, fact: DataFrame) -> None:
+        """The latest pickup, read from the latest month that holds trips; None for an absent or empty table."""
+        dated = [name for name in partition_folders(self.spark, self.path, PARTITION) if name[-1].isdigit()]
+        for name in reversed(dated):
+            month = read_partitions(self.spark, self.path, PARTITION, T.DateType(), [name])
+            if (mark := high_water_mark(month, "pickup_datetime")) is not None:
+                return mark
+        return None
+
+    def load_incremental(self, fact: DataFrame, mark=None) -> None:
         """First run builds the table; later runs merge only pickups past the mark.
 
         An absent or empty table counts as a first run. Pickups equal to the
-        mark are not loaded.
+        mark are not loaded. ``mark`` is the table's high-water mark, for
+        callers that have read it already.
         """
-        mark = self.high_water_mark()
+        mark = self.high_water_mark() if mark is None else mark
         if mark is None:
             self.full_refresh(fact)
             return
@@ -85,11 +94,19 @@ def fact_before(spark: SparkSession, root: str, end: str) -> DataFrame:
     return star.fact_trips(star.clean_trips(unioned, w.payment_codes), w.zones)
 
 
-def fact_after(spark: SparkSession, root: str, mark) -> DataFrame:
-    """The fact of pickups strictly after ``mark``; the mark reaches the scans as a literal."""
+def fact_after(spark: SparkSession, root: str, mark, month: dt.date | None = None) -> DataFrame:
+    """The fact of pickups strictly after ``mark``, all if there is none; of one month's files if ``month`` is given.
+
+    Mark and file names reach the scans as literals.
+    """
     w = TripWarehouse(spark, root)
     green = after_high_water_mark(w.green, "lpep_pickup_datetime", mark)
     yellow = after_high_water_mark(w.yellow, "tpep_pickup_datetime", mark)
+    if month:
+        green, yellow = (
+            feed.where(F.col("filename").startswith(f"{service}_tripdata_{month:%Y-%m}"))
+            for service, feed in (("green", green), ("yellow", yellow))
+        )
     unioned = star.union_services(star.stage_green(green), star.stage_yellow(yellow))
     return star.fact_trips(star.clean_trips(unioned, w.payment_codes), w.zones)
 
@@ -158,14 +175,15 @@ def fact_trips_incremental_job(spark: SparkSession, root: str) -> DataFrame:
     table = FactTable(spark, fresh_path(spark, "fct_trips"))
     table.load_incremental(fact_before(spark, root, "2020-07-01"))
     mark = table.high_water_mark()
-    table.load_incremental(fact_after(spark, root, mark))
+    table.load_incremental(fact_after(spark, root, mark), mark)
     return table.read()
 
 
 def full_refresh_fact_job(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild a stale fact (an earlier build of pickups before 2020) from scratch."""
+    """Rebuild a stale fact from scratch: it holds restated trips, some of which the feeds don't have."""
+    w = TripWarehouse(spark, root)
     table = FactTable(spark, fresh_path(spark, "fct_trips"))
-    table.full_refresh(fact_before(spark, root, "2020-01-01"))
+    table.full_refresh(restatement_fact_batch(w.restatements, w.payment_codes, w.zones))
     table.full_refresh(StarSchema(spark, root).fact())
     return table.read()
 
@@ -289,9 +307,26 @@ def replay_monthly_loads(yellow: DataFrame, green: DataFrame, payment_codes: Dat
     return loaded.select(*REPLAY_COLUMNS)
 
 
+def load_months_in_order(table: FactTable, root: str, first: dt.date, last: dt.date) -> None:
+    """Load the fact one file month after the other, each past the mark that the months before it left.
+
+    ``loaded_month`` names the month that loaded a row. A run that was stopped
+    is repeated from its first month: what is loaded lies at or below the mark.
+    """
+    month = first
+    while month <= last:
+        mark = table.high_water_mark()
+        batch = fact_after(table.spark, root, mark, month).withColumn("loaded_month", F.lit(month))
+        table.load_incremental(batch, mark)
+        log.info("loaded the files of %s past %s", month, mark)
+        month = (month + dt.timedelta(days=31)).replace(day=1)
+
+
 def replay_monthly_incremental_loads_job(spark: SparkSession, root: str) -> DataFrame:
-    w = TripWarehouse(spark, root)
-    return replay_monthly_loads(w.yellow, w.green, w.payment_codes, "2019-01-01", "2020-12-01")
+    """The fact after 24 monthly loads, without the trips that the mark rule loses."""
+    table = FactTable(spark, fresh_path(spark, "fct_trips"))
+    load_months_in_order(table, root, dt.date(2019, 1, 1), dt.date(2020, 12, 1))
+    return table.read().select(*REPLAY_COLUMNS)
 
 
 # --------------------------------------------------------------------------

@@ -31,10 +31,14 @@ from tripyard.session import fresh_path
 from tripyard.sinks.tables import (
     append_rows,
     empty_partition,
+    laid_out,
+    overwrite_partitions,
+    partition_folders,
+    read_partitions,
     remove_scratch,
-    swap_partitions,
     table_exists,
 )
+from tripyard.sources.files import list_files
 from tripyard.sources.tables import TripWarehouse
 
 log = logging.getLogger(__name__)
@@ -205,6 +209,12 @@ def replace_window_rows(target: DataFrame, batch: DataFrame, ts_col: str, start,
     return target.where(~inside).unionByName(batch.select(*target.columns))
 
 
+def edge_days(start, end) -> list[str]:
+    """Days that ``[start, end)`` covers only in part: none if both bounds are midnights."""
+    bounds = (dt.datetime.fromisoformat(str(bound)) for bound in (start, end))
+    return sorted({b.date().isoformat() for b in bounds if b.time() != dt.time(0)})
+
+
 def replace_window(
     spark: SparkSession,
     path: str,
@@ -213,38 +223,42 @@ def replace_window(
     day_col: str,
     start,
     end,
+    within: bool = False,
 ) -> None:
     """Replace ``[start, end)`` of the day-partitioned table at ``path`` with ``batch``.
 
-    Only the partitions of the window's days (and of any day the batch
-    reaches) are rewritten: their new rows are written aside first, then
-    swapped in by a dynamic partition overwrite. Days of the window left
-    without rows are emptied. Rows outside the window, and rows with a
-    NULL key, are never touched.
+    The new rows are written once. Stored rows are read only where a day may
+    keep some: days the window covers in part, and days beyond it that the
+    batch reaches. ``within`` says that the batch lies in the window, which
+    spares storing it first to find those days. Days of the window left
+    without rows are emptied. Rows outside the window, and rows with a NULL
+    key, are never touched.
     """
-    days = [dt.date.fromisoformat(d) for d in window_days(start, end)]
     batch = batch.withColumn(day_col, to_day(F.col(ts_col)))
-    if not table_exists(spark, path):
-        batch.write.mode("overwrite").partitionBy(day_col).parquet(path)
+    known = partition_folders(spark, path, day_col)
+    if not known:
+        overwrite_partitions(batch, path, [day_col])
         return
-    # Store the batch once; its days and rows are read back rather than
-    # recomputing the batch's plan for each use.
-    batch_path = fresh_path(spark, "window-batch")
-    batch.write.mode("overwrite").partitionBy(day_col).parquet(batch_path)
-    batch = spark.read.schema(batch.schema).parquet(batch_path).select(*batch.columns)
-    target = spark.read.schema(batch.schema).parquet(path)
-    day = F.col(day_col)
-    # Days the batch reaches beyond the window (a handful), matched NULL-safely.
-    extra_days = bounded_broadcast(batch.select(day_col).distinct().where(~day.isin(days) | day.isNull()))
-    touched = target.where(day.isin(days)).unionByName(
-        target.join(extra_days, target[day_col].eqNullSafe(extra_days[day_col]), "left_semi")
-    )
-    new_rows = replace_window_rows(touched, batch, ts_col, start, end)
-    present = {v[0] for v in swap_partitions(spark, new_rows, path, [day_col], "window")}
-    remove_scratch(spark, batch_path)
-    for d in days:
-        if d not in present:
-            empty_partition(spark, path, target.schema, day_col, d.isoformat())
+    window = {f"{day_col}={day}" for day in window_days(start, end)}
+    mixed = {f"{day_col}={day}" for day in edge_days(start, end)}
+    batch_path = None
+    if not within:
+        batch_path = fresh_path(spark, "window-batch")
+        laid_out(batch, [day_col]).write.mode("overwrite").partitionBy(day_col).parquet(batch_path)
+        batch = spark.read.schema(batch.schema).parquet(batch_path).select(*batch.columns)
+        mixed |= set(partition_folders(spark, batch_path, day_col)) - window
+    new_rows = batch
+    if kept := sorted(mixed & set(known)):
+        target = read_partitions(spark, path, day_col, T.DateType(), kept)
+        new_rows = replace_window_rows(target.select(*batch.columns), batch, ts_col, start, end)
+    before = set(list_files(spark, path, f"{day_col}=*/*"))
+    overwrite_partitions(new_rows, path, [day_col])
+    # A day that still has a file from before the write got no rows.
+    stale = {file.split("/")[-2] for file in before & set(list_files(spark, path, f"{day_col}=*/*"))}
+    for name in sorted(window & stale):
+        empty_partition(spark, path, batch.schema, *name.split("="))
+    if batch_path:
+        remove_scratch(spark, batch_path)
 
 
 # --------------------------------------------------------------------------
@@ -369,7 +383,7 @@ class IntervalPipeline:
     def restage(self, start, end) -> None:
         """Replace the staged window with the window restaged from the whole raw table."""
         batch = stage_interval(self.raw(), self.w.payment_names, start, end)
-        replace_window(self.spark, self.staged_path, batch, "pickup_datetime", "pickup_date", start, end)
+        replace_window(self.spark, self.staged_path, batch, "pickup_datetime", "pickup_date", start, end, within=True)
 
     def rereport(self, start, end) -> None:
         """Replace the report's days of the window (midnight bounds) with recomputed rows."""
@@ -377,7 +391,7 @@ class IntervalPipeline:
             if dt.datetime.fromisoformat(str(bound)).time() != dt.time(0):
                 raise ValueError("report windows must start and end at midnight")
         batch = daily_report(self.staged(), start, end)
-        replace_window(self.spark, self.report_path, batch, "trip_date", "trip_date", start, end)
+        replace_window(self.spark, self.report_path, batch, "trip_date", "trip_date", start, end, within=True)
 
     def checks(self) -> DataFrame:
         """The declared checks of the interval tables."""

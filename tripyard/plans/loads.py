@@ -93,8 +93,12 @@ def load_lookups_job(spark: SparkSession, root: str) -> DataFrame:
 MONTH_COLUMNS = ["pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID", "total_amount"]
 
 
-def month_rows(w: TripWarehouse) -> DataFrame:
-    """Yellow and green rows tagged with ``service`` and the ``file_month`` named in their file."""
+def month_rows(w: TripWarehouse, service: str = "", month: str = "") -> DataFrame:
+    """Yellow and green rows tagged with ``service`` and the ``file_month`` named in their file.
+
+    With ``service`` and ``month`` (its first day) only the rows of that file;
+    its name reaches the scan as a filter.
+    """
     y = w.yellow.select(
         F.lit("yellow").alias("service"),
         file_month("filename").alias("file_month"),
@@ -113,7 +117,9 @@ def month_rows(w: TripWarehouse) -> DataFrame:
         "DOLocationID",
         "total_amount",
     )
-    return y.unionByName(g)
+    if not service:
+        return y.unionByName(g)
+    return {"yellow": y, "green": g}[service].where(F.col("filename").startswith(f"{service}_tripdata_{month[:7]}"))
 
 
 def load_months(rows: DataFrame, path: str) -> None:
@@ -121,9 +127,9 @@ def load_months(rows: DataFrame, path: str) -> None:
     overwrite_partitions(rows.select(*MONTH_COLUMNS, "service", "file_month"), path, ["service", "file_month"])
 
 
-def load_month_replace(spark: SparkSession, rows: DataFrame, path: str, service: str, month: str) -> None:
+def load_month_replace(w: TripWarehouse, path: str, service: str, month: str) -> None:
     """Truncate and refill one service-month partition; rerunning the same month is idempotent."""
-    one = rows.where((F.col("service") == service) & (F.col("file_month") == F.lit(month).cast("date")))
+    spark, one = w.spark, month_rows(w, service, month)
     load_months(one, path)
     if one.limit(1).count() == 0:
         schema = spark.read.parquet(path).schema
@@ -132,11 +138,11 @@ def load_month_replace(spark: SparkSession, rows: DataFrame, path: str, service:
 
 def load_month_replace_job(spark: SparkSession, root: str) -> DataFrame:
     """Load every service-month, then reload yellow 2020-03 and green 2019-11."""
-    rows = month_rows(TripWarehouse(spark, root))
+    w = TripWarehouse(spark, root)
     path = fresh_path(spark, "trips_by_month")
-    load_months(rows, path)
-    load_month_replace(spark, rows, path, "yellow", "2020-03-01")
-    load_month_replace(spark, rows, path, "green", "2019-11-01")
+    load_months(month_rows(w), path)
+    load_month_replace(w, path, "yellow", "2020-03-01")
+    load_month_replace(w, path, "green", "2019-11-01")
     return spark.read.parquet(path).select("service", "file_month", *MONTH_COLUMNS)
 
 

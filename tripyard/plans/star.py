@@ -285,9 +285,9 @@ def fhv_trip_zones(staged_fhv: DataFrame, zones: DataFrame) -> DataFrame:
     ).select(*FHV_ZONE_COLUMNS)
 
 
-def dim_vendors(fact: DataFrame) -> DataFrame:
-    """Vendors present in the fact, with their names (NULL for unnamed codes)."""
-    return fact.select("vendor_id").distinct().withColumn("vendor_name", vendor_name("vendor_id"))
+def dim_vendors(trips: DataFrame) -> DataFrame:
+    """Vendors present in the trips, with their names (NULL for unnamed codes)."""
+    return trips.select("vendor_id").distinct().withColumn("vendor_name", vendor_name("vendor_id"))
 
 
 def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
@@ -342,7 +342,8 @@ class StarSchema:
         return dim_zones(self.w.zones)
 
     def vendors(self) -> DataFrame:
-        return dim_vendors(self.fact())
+        # The vendor is part of the trip key, so deduplication removes none.
+        return dim_vendors(self.unioned())
 
     def mart(self) -> DataFrame:
         return monthly_zone_revenue(self.fact())

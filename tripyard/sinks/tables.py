@@ -1,10 +1,11 @@
 """Writing tables: replace, append, replace chosen partitions, partitioned layouts.
 
 Tables are Parquet folders on shared storage. Plain Parquet has no
-row-level updates, so merges and window reloads rewrite whole partitions:
-the rows a partition should hold are first written to a separate folder,
-then swapped in with a dynamic partition overwrite. That is single-writer
-and not atomic across partitions.
+row-level updates, so merges and window reloads rewrite whole partitions with
+a dynamic partition overwrite: Spark writes the new files aside once and moves
+them into place when the job commits, so the rows may come from the very
+partitions they replace. That is single-writer and not atomic across
+partitions.
 """
 
 from __future__ import annotations
@@ -70,11 +71,24 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def has_partitions(spark: SparkSession, path: str, partition_col: str) -> bool:
-    """Whether the table at ``path`` holds any partition; one that was written without rows has none."""
+def partition_folders(spark: SparkSession, path: str, partition_col: str) -> list[str]:
+    """Folder names of the table's partitions, such as ``day=2020-01-31``, in order; only names are listed."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{partition_col}=*")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return found is not None and len(found) > 0
+    return sorted(f.getPath().getName() for f in found or [])
+
+
+def read_partitions(
+    spark: SparkSession, path: str, partition_col: str, kind: T.DataType, folders: list[str]
+) -> DataFrame:
+    """Rows of the named partitions, with columns that only some of their files have; no other file is opened.
+
+    ``kind`` is the type of the partition column, which folder names don't tell.
+    """
+    paths = [f"{path.rstrip('/')}/{name}" for name in folders]
+    merged = spark.read.option("basePath", path).option("mergeSchema", "true").parquet(*paths).schema
+    fields = [T.StructField(f.name, kind) if f.name == partition_col else f for f in merged.fields]
+    return spark.read.option("basePath", path).schema(T.StructType(fields)).parquet(*paths)
 
 
 def remove_scratch(spark: SparkSession, path: str) -> None:
@@ -88,7 +102,10 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions that ``df`` has rows for; others stay."""
+    """Replace exactly the partitions that ``df`` has rows for; others stay.
+
+    ``df`` may read the table at ``path`` itself.
+    """
     (
         laid_out(df, partition_by)
         .write.mode("overwrite")
@@ -109,25 +126,6 @@ def empty_partition(spark: SparkSession, path: str, schema, partition_col: str,
     empty.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
 
 
-def swap_partitions(
-    spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str], label: str
-) -> list[tuple]:
-    """Write ``rows`` aside, then replace exactly their partitions of ``path``.
-
-    ``rows`` may read the very partitions it replaces, which Spark cannot
-    overwrite while reading; the stored copy breaks that dependency and is
-    removed once swapped in. Returns the partition values written (one
-    tuple per partition, a listing-sized result).
-    """
-    staging = fresh_path(spark, label)
-    laid_out(rows, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    stored = spark.read.schema(rows.schema).parquet(staging)
-    overwrite_partitions(stored, path, partition_by)
-    written = [tuple(r) for r in stored.select(*partition_by).distinct().collect()]
-    remove_scratch(spark, staging)
-    return written
-
-
 def write_clustered(
     df: DataFrame, path: str, partition_col: str, cluster_by: list[str]
 ) -> str:

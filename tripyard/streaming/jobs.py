@@ -20,9 +20,10 @@ from pyspark.sql import types as T
 
 from tripyard.functions.columns import to_day
 from tripyard.operators.dedup import keep_first
+from tripyard.operators.lookups import bounded_broadcast
 from tripyard.plans import fact_loads, interval
 from tripyard.schemas import INTERVAL_STAGED
-from tripyard.sinks.tables import materialize, swap_partitions, table_exists
+from tripyard.sinks.tables import materialize, overwrite_partitions, table_exists
 
 # Keyed state of streaming deduplication lives in RocksDB, off the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -101,9 +102,9 @@ class StreamingReport:
             pool = self._staged_days(days).select(*staged_new.columns).unionByName(staged_new)
         order = [F.col("taxi_type").asc_nulls_last(), F.col("payment_type_name").asc_nulls_last()]
         merged = keep_first(pool, interval.STAGED_KEY, order)
-        swap_partitions(self.spark, merged, self.staged_path, ["pickup_date"], "staged-batch")
+        overwrite_partitions(merged, self.staged_path, ["pickup_date"])
         report = interval.daily_report(self._staged_days(days).drop("pickup_date"), self.start, self.end)
-        swap_partitions(self.spark, report, self.report_path, ["trip_date"], "report-batch")
+        overwrite_partitions(report, self.report_path, ["trip_date"])
 
     def report(self) -> DataFrame:
         return self.spark.read.parquet(self.report_path).select(
@@ -154,7 +155,7 @@ def dedup_interval_rows(
         & (F.col("pickup_datetime") < F.lit(str(end)).cast("timestamp_ntz"))
         & (F.col("fare_amount") >= 0)
     )
-    names = F.broadcast(
+    names = bounded_broadcast(
         payment_names.select(
             F.col("payment_type_id").alias("__pid"), F.col("payment_type_name").cast("string").alias("payment_type_name")
         )
