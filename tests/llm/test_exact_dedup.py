@@ -38,3 +38,13 @@ def test_a_text_that_fills_most_of_the_table_and_an_empty_table(spark):
     docs = spark.range(3000).selectExpr("id as doc_id", "if(id % 3 = 0, string(id), 'same') as text")
     assert exact_groups(docs).where("group_size = 2000 and keep_id = 1").count() == 2000
     assert exact_groups(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_and_ids_with_several_texts(spark):
+    kinds = "doc_id long, text string"
+    docs = spark.createDataFrame([(None, "same"), (1, "same"), (2, "same"), (None, "same, and longer"), (None, "own")], kinds)
+    assert sorted(map(str, without_copies(docs).collect())) == [
+        "Row(doc_id=1, text='same')", "Row(doc_id=None, text='own')", "Row(doc_id=None, text='same, and longer')",
+    ]
+    docs = spark.createDataFrame([(1, "same"), (2, "same"), (2, "unique text")], kinds)
+    assert sorted(map(tuple, without_copies(docs).collect())) == [(1, "same"), (2, "unique text")]

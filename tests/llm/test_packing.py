@@ -10,7 +10,7 @@ from tripyard.llm.packing import Limits, default_vocabulary, pack_documents, pac
 # Texts made up for the test: accents, contractions, digits, odd spaces, a special token's string.
 TEXTS = [
     "Thé café's 12 cats' naps... don't!", None, "", "a b\x1cc d", "ΑΣ ΟΔΟΣ <|endoftext|> x", "été İx ½ Ⅷ",
-    "word, word; word: (word) " * 9000, "lorem ipsum " * 700,
+    "T\u0308 te\u0301st", "word, word; word: (word) " * 9000, "lorem ipsum " * 700,
 ]
 
 
@@ -60,3 +60,14 @@ def test_uncut_examples_keep_all_three_limits(spark):
 def test_no_rows(spark):
     assert "TOKENIZER_DIR" in os.environ
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string, start int"), default_vocabulary()).count() == 0
+
+
+def test_short_examples_leave_little_padding(spark):
+    rows = [(i, "a b c d") for i in range(20_000)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    for cut in (False, True):
+        got = pack_examples(examples, word_encoder(default_vocabulary(), 2), cut=cut).groupBy("sequence_id").sum("length").collect()
+        tokens = sum(r[1] for r in got)
+        # A sequence of a power of two needs no padding.
+        padding = sum(4096 - r[1] for r in got if r[1] & (r[1] - 1))
+        assert tokens == 100_000 and padding <= (0 if cut else 4096)

@@ -48,3 +48,27 @@ def test_removed_bytes_match_a_direct_computation(spark):
 
 def test_no_rows(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_without_an_id_and_ids_with_several_texts(spark):
+    a, b = "x" * 60 + "abc" * 9, "y" * 100
+    rows = [(None, a), (1, a), (2, "short"), (2, b + a), (3, b), (3, b + "!"), (None, b), (4, a), (4, a)]
+    got = without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    lost = sorted((str(r.doc_id), r.n_bytes, r.n_removed) for r in got)
+    assert lost == sorted([
+        ("None", 87, 0), ("1", 87, 0), ("2", 5, 0), ("2", 187, 87), ("3", 100, 100), ("3", 101, 100), ("None", 100, 0),
+        ("4", 87, 87), ("4", 87, 87),
+    ])
+
+
+def test_one_anchor_with_very_many_passages(spark, monkeypatch):
+    from tripyard.llm import suffix_dedup
+
+    monkeypatch.setattr(suffix_dedup, "CROWD", 20)
+    monkeypatch.setattr(suffix_dedup, "PASSAGES", 50)
+    # Random letters around one phrase; some documents share what stands before or after it.
+    draw = random.Random(4)
+    sides = ["".join(draw.choices("abcdefgh", k=30)) for _ in range(40)]
+    rows = [(i, draw.choice(sides) + "the phrase that every text has, " + draw.choice(sides)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert sorted(map(tuple, without_repeats(docs).drop("kept").collect())) == by_hand(rows)

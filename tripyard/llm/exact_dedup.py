@@ -46,10 +46,12 @@ def digest_rows(docs: DataFrame) -> DataFrame:
 def merge_runs(digests: DataFrame, fan_in: int = 16) -> DataFrame:
     """One row per distinct text: digest, check, keep_id and group_size.
 
-    The longest original text is kept, then the smallest doc_id.
+    The longest original text is kept, then the smallest doc_id, and a row
+    without a doc_id only where no other has the text.
     """
     runs = 1 + (digests.agg(F.max("run")).first()[0] or 0)
-    best = F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").alias("id"))
+    no_id = F.col("doc_id").isNull()
+    best = F.struct(no_id.alias("no_id"), (-F.col("n_chars")).alias("shorter"), F.col("doc_id").alias("id"))
     merged = digests.select("digest", "check", "run", best.alias("best"), F.lit(1).cast("long").alias("size"))
     while True:
         merged = (
@@ -67,8 +69,9 @@ def exact_groups(docs: DataFrame, fan_in: int = 16) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Null
     and blank texts are equal to each other. Rows that repeat a doc_id with
-    the same text all count, and all are marked as kept if that doc_id stays.
-    No rows give no rows.
+    the same text all count, and all are marked as kept if that doc_id stays;
+    so are rows without a doc_id whose text no other row has. No rows give no
+    rows.
     """
     digests = stored(digest_rows(docs), "digests")
     groups = merge_runs(digests, fan_in)
@@ -76,15 +79,18 @@ def exact_groups(docs: DataFrame, fan_in: int = 16) -> DataFrame:
         "doc_id",
         "keep_id",
         "group_size",
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def without_copies(docs: DataFrame, fan_in: int = 16) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = stored(exact_groups(docs, fan_in).where(~F.col("kept")).select("doc_id"), "dropped")
-    return docs.join(bounded_broadcast(dropped, SMALL_SIDE), "doc_id", "left_anti")
+    """The documents that stay, with all their columns. Rows go by doc_id and text, as a doc_id may have several."""
+    groups = exact_groups(docs, fan_in).where(~F.col("kept"))
+    dropped = stored(groups.select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest")), "dropped")
+    digest = F.sha2(without_white_space(F.col("text")).cast("binary"), 256)
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (digest == F.col("__digest"))
+    return docs.join(bounded_broadcast(dropped, SMALL_SIDE), same, "left_anti")
 
 
 def exact_groups_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -199,8 +199,8 @@ def near_copies(docs: DataFrame, size: int = WORDS, least: int = LEAST) -> DataF
     Jaccard similarity of at least ``least`` percent. A component's id is its
     smallest doc_id. A text with fewer words has one shingle of all of them;
     a null text or one without words has none and is linked with nothing. Rows
-    that share a doc_id share their links. Other columns are ignored, and no
-    rows give no rows.
+    that share a doc_id share their links, and rows without one have none.
+    Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     seen = docs.sparkSession.sparkContext.broadcast(frequencies(texts, size))
@@ -210,7 +210,7 @@ def near_copies(docs: DataFrame, size: int = WORDS, least: int = LEAST) -> DataF
         ),
         "prefixes",
     )
-    full = rows.where("n > 0")
+    full = rows.where("n > 0 and doc_id is not null")
     first = stored(full.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "sets")
     copies = stored(
         full.select("doc_id", "digest")

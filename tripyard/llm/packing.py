@@ -3,8 +3,9 @@
 Every example asks for tokens, one segment, and loss-bearing tokens; a
 sequence has a limit on each. The next example for an open sequence is the one
 whose demand has the largest dot product with what the sequence has left, both
-as shares of the limits. Each partition packs its own examples through a
-bounded pool, so nothing is shuffled and memory doesn't grow with the input.
+as shares of the limits. Each partition packs its own examples through a pool
+that holds no more than a sequence could need, so nothing is shuffled and
+memory doesn't grow with the input.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 from tripyard.llm.storage import table
 from tripyard.llm.tokens import WordTokenizer
 
-# Examples that wait for a sequence at a time.
+# Examples that wait before a sequence is filled, at least; with short ones, as many as fill it.
 POOL = 512
+# Texts taken from a batch at a time.
+SLICE = 1000
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long,"
     " loss_tokens long"
@@ -63,7 +66,8 @@ class Packer:
         self.limits, self.most, self.cut = limits, limits.vector(), cut
         self.sequence, self.rows = first_id, []
         self.pool: list[Example] = []
-        self.wants = np.zeros((POOL, 3))
+        # Every example holds a token, so a sequence's tokens bound the pool.
+        self.wants = np.zeros((POOL + limits.tokens, 3))
 
     def place(self, x: Example, length: int, offset: int) -> int:
         """Put the next ``length`` tokens of ``x`` at ``offset``; returns how many of them bear loss."""
@@ -84,7 +88,7 @@ class Packer:
             tokens -= whole
         self.wants[len(self.pool)] = x.demand()
         self.pool.append(x)
-        while len(self.pool) == POOL:
+        while len(self.pool) >= POOL and self.wants[: len(self.pool), 0].sum() >= self.limits.tokens:
             self.fill(self.limits.tokens)
 
     def take(self, at: int) -> Example:
@@ -138,9 +142,10 @@ def _packed(encoder: Callable[[], Callable[[str], np.ndarray]], limits: Limits,
         encode = encoder()
         packer = Packer(limits, cut, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            for doc_id, text, share in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = encode(text or "")
-                packer.add(Example(doc_id, ids, 0, len(ids) if share is None else round(share * len(ids))))
+            for at in range(0, batch.num_rows, SLICE):
+                for doc_id, text, share in zip(*(c.to_pylist() for c in batch.slice(at, SLICE).columns)):
+                    ids = encode(text or "")
+                    packer.add(Example(doc_id, ids, 0, len(ids) if share is None else round(share * len(ids))))
                 if len(packer.rows) >= 10_000:
                     yield packer.batch()
         packer.finish()
@@ -149,16 +154,11 @@ def _packed(encoder: Callable[[], Callable[[str], np.ndarray]], limits: Limits,
     return run
 
 
-_encoders: dict[str, WordTokenizer] = {}
-
-
 def word_encoder(file: str, end_id: int) -> Callable[[], Callable[[str], np.ndarray]]:
-    """Makes, in each worker, a function from a text to its ids and ``end_id``."""
+    """Makes, in each task, a function from a text to its ids and ``end_id``."""
 
     def make():
-        if file not in _encoders:
-            _encoders[file] = WordTokenizer(file)
-        ids = _encoders[file].ids
+        ids = WordTokenizer(file).ids
         end = np.array([end_id], np.uint32)
         return lambda text: np.concatenate((ids(text), end))
 

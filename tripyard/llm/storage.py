@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 # Narrow rows that may be broadcast after a check; more are joined by a shuffle.
-SMALL_SIDE = 2_000_000
+SMALL_SIDE = 200_000
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,9 +1,11 @@
 """Removal of byte strings that repeat across documents, by suffix arrays of shared passages.
 
-Every 50-byte string holds the smallest of its 16-byte hashes, its anchor, so
-equal strings have equal anchors. Only anchors that occur in several documents
+A document that equals an earlier one goes as a whole. In the others, every
+50-byte string holds the smallest of its short hashes, its anchor, so equal
+strings have equal anchors. Only anchors that occur in several documents
 matter. The passage around each occurrence holds every 50-byte string that the
-anchor can stand for. Distinct passages are dealt out by anchor, and each task
+anchor can stand for. Digests tell where all passages of an anchor are equal;
+only the others are sent as bytes. They are dealt out by anchor, and each task
 sorts the suffixes of its passages in two stages: those smaller than their
 successors directly, all others by scans over the buckets of the first bytes.
 Neighbours with a common prefix of 50 bytes are equal strings, and the
@@ -20,15 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.storage import stored, table
+from tripyard.llm.storage import SMALL_SIDE, stored, table
+from tripyard.operators.lookups import bounded_broadcast
 
 LENGTH = 50
-GRAM = 16
+GRAM = 32
 # Marks of anchors that occur in several documents: a filter of fixed size, 16 MB, that may let others pass.
 MARK_BITS = 27
 MARK_PARTS = 64
 # Distinct passages that one task sorts at a time, about.
 PASSAGES = 40_000
+# An anchor with more passages is split by the bytes around it.
+CROWD = 5_000
 U = np.uint64
 BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 STEP = U(0x9E3779B97F4A7C15)
@@ -50,7 +55,7 @@ def _extreme(x: np.ndarray, width: int, pick) -> np.ndarray:
 
 
 def anchors(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the 16-byte strings that are the smallest of some ``length``-byte string."""
+    """Positions and hashes of the ``GRAM``-byte strings that are the smallest of some ``length``-byte string."""
     if len(text) < length:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     x, step, size = BYTES[text], STEP, 1
@@ -113,30 +118,39 @@ def marked(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
 
 
 def _passages(marks, length: int, whole: bool):
-    """A task: the passage around each marked anchor, as bytes if ``whole``, else as its digest with its place."""
+    """A task: the passage around each marked anchor, as bytes if ``whole``, else as its digest with its place.
+
+    ``before`` is how many bytes of the passage come before the anchor.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reach, known = length - GRAM, marks.value
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
-                ids, keys, values, places = [], [], [], []
-                for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 200).columns)):
+                part = batch.slice(at, 200)
+                of, keys, values, places = [], [], [], []
+                for i, text in enumerate(part.column("text").to_pylist()):
                     places_of, hashes = anchors(_bytes(text), length)
                     keep = marked(hashes, known)
-                    starts = np.maximum(places_of[keep] - reach, 0)
-                    ends = places_of[keep] + GRAM + reach
-                    passages = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
-                    ids.extend([doc_id] * len(passages))
-                    keys.extend(hashes[keep].view(np.int64).tolist())
-                    values.extend(passages if whole else [hashlib.blake2b(p, digest_size=12).digest() for p in passages])
-                    places.extend(zip(starts.tolist(), [len(p) for p in passages]))
-                columns = [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(values, pa.binary())]
-                columns += [pa.array([p[i] for p in places], pa.int32()) for i in (0, 1)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "anchor", "passage", "at", "size"])
+                    centres = places_of[keep]
+                    starts = np.maximum(centres - reach, 0)
+                    passages = [text[a:b] for a, b in zip(starts.tolist(), (centres + GRAM + reach).tolist())]
+                    of.append(np.full(len(passages), i))
+                    keys.append(hashes[keep].view(np.int64))
+                    values.extend(passages if whole else [_digest(p) for p in passages])
+                    places.append(np.column_stack((starts, [len(p) for p in passages], centres - starts)))
+                of, place = np.concatenate(of), np.concatenate(places).astype(np.int32)
+                columns = [part.column("doc_id").take(pa.array(of)), part.column("row").take(pa.array(of))]
+                columns += [pa.array(np.concatenate(keys)), pa.array(values, pa.binary()), *map(pa.array, place.T)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "anchor", "passage", "at", "size", "before"])
 
     return run
 
 
+def _digest(passage: bytes) -> bytes:
+    return hashlib.blake2b(passage, digest_size=12).digest()
+
+
 def _keys(text: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
     """The first ``length`` bytes of suffixes as whole numbers that sort alike, most significant first."""
     padded = np.concatenate((text, np.zeros(length + 8, np.uint8)))
@@ -218,21 +232,20 @@ def _resolve(length: int):
         held = np.zeros(len(passages), np.uint64)
         repeats = least < owners[of]
         np.bitwise_or.at(held, of[repeats], U(1) << offset[repeats].astype(np.uint64))
-        digests = [hashlib.blake2b(p, digest_size=12).digest() for p in passages]
-        return pa.table(
-            {"passage": pa.array(digests, pa.binary()), "first": pa.array(owners, pa.int64()), "held": pa.array(held.view(np.int64))}
-        )
+        found = np.flatnonzero(held)
+        digests = [_digest(passages[i]) for i in found]
+        return pa.table({"passage": pa.array(digests, pa.binary()), "held": pa.array(held[found].view(np.int64))})
 
     return run
 
 
 def _cut(length: int):
-    """A task: removes the covered bytes of each text."""
+    """A task: removes the covered bytes of each text, or all of a copy."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, starts, helds in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, text, copy, starts, helds in zip(*(c.to_pylist() for c in batch.columns)):
                 raw = _bytes(text)
                 change = np.zeros(len(raw) + 1, np.int64)
                 if starts:
@@ -241,7 +254,7 @@ def _cut(length: int):
                     begin = np.unique(np.array(starts, np.int64)[which] + offset)
                     change[begin] += 1
                     change[begin + length] -= 1
-                gone = np.cumsum(change[:-1]) > 0
+                gone = np.cumsum(change[:-1]) > 0 if not copy else np.ones(len(raw), bool)
                 spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
                 kept = raw[~gone].tobytes()
                 rows.append((doc_id, len(raw), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
@@ -253,6 +266,47 @@ def _cut(length: int):
     return run
 
 
+def later_copies(texts: DataFrame, length: int) -> DataFrame:
+    """doc_id and row of the texts of at least ``length`` bytes that equal one with a smaller doc_id."""
+    digests = stored(
+        texts.where((F.octet_length("text") >= length) & F.col("doc_id").isNotNull()).select(
+            "doc_id", "row", F.unhex(F.md5("text")).alias("digest")
+        ),
+        "digests",
+    )
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return stored(digests.join(first, "digest").where("doc_id > first").select("doc_id", "row").distinct(), "copies")
+
+
+def repeats_within(passages: DataFrame, sizes: DataFrame, length: int) -> DataFrame:
+    """passage (its digest) and held: the offsets, as bits, whose string a smaller document than the passage's first holds.
+
+    ``passages`` has distinct rows of anchor and passage, with first and the
+    places of the anchor in the passage; ``sizes`` tells how many each anchor
+    has. Two equal strings around an anchor
+    agree in all of half the other bytes before it or after it, so an anchor
+    with very many passages is split both ways.
+    """
+    half = (length - GRAM + 1) // 2
+    crowded = stored(sizes.where(F.col("count") > CROWD).select("anchor", F.lit(True).alias("crowded")), "crowded")
+    around = F.expr(
+        f"""flatten(transform(places, x -> array(
+            xxhash64(anchor, 1, substring(passage, greatest(x - {half}, 0) + 1, least(x, {half}))),
+            xxhash64(anchor, 2, substring(passage, x + {GRAM + 1}, {half})))))"""
+    )
+    keys = F.when(F.col("crowded"), F.array_distinct(around)).otherwise(F.array(F.xxhash64("anchor")))
+    dealt = passages.join(bounded_broadcast(crowded, SMALL_SIDE), "anchor", "left")
+    groups = max(1, (sizes.agg(F.sum("count")).first()[0] or 0) // PASSAGES)
+    return (
+        dealt.select("passage", "first", F.explode(keys).alias("key"))
+        .withColumn("group", F.pmod("key", F.lit(groups)))
+        .groupBy("group")
+        .applyInArrow(_resolve(length), "passage binary, held long")
+        .groupBy("passage")
+        .agg(F.bit_or("held").alias("held"))
+    )
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the kept bytes of each row of ``docs``.
 
@@ -260,39 +314,47 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     starts in a document with a smaller doc_id; strings are judged on the
     input. Null texts count as empty and shorter ones lose nothing. Cuts may
     fall within a character, so ``kept`` is binary. Rows that share a doc_id
-    are no smaller than each other, and both lose what either has to lose at
-    the same place. Other columns are ignored, and no rows give no rows.
+    are no smaller than each other. Rows without a doc_id lose nothing and
+    take nothing from others. Other columns are ignored, and no rows give no
+    rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    marks = docs.sparkSession.sparkContext.broadcast(
-        shared_marks(texts.mapInArrow(_anchor_counts(length), "anchor long, docs int"))
-    )
-    schema = "doc_id long, anchor long, passage binary, at int, size int"
-    # Equal passages become one row in each task before they are dealt out.
-    distinct = stored(
-        texts.mapInArrow(_passages(marks, length, True), schema).groupBy("anchor", "passage").agg(F.min("doc_id").alias("first")),
-        "passages",
-    )
-    groups = max(1, distinct.count() // PASSAGES)
-    resolved = (
-        distinct.withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
-        .groupBy("group")
-        .applyInArrow(_resolve(length), "passage binary, first long, held long")
+    context = docs.sparkSession.sparkContext
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    # A doc_id may have several texts, so rows are told apart by both.
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("row"), text.alias("text"))
+    copies = later_copies(texts, length)
+    single = texts.where("doc_id is not null").join(bounded_broadcast(copies, SMALL_SIDE), ["doc_id", "row"], "left_anti")
+    marks = context.broadcast(
+        shared_marks(single.select("doc_id", "text").mapInArrow(_anchor_counts(length), "anchor long, docs int"))
     )
-    places = texts.mapInArrow(_passages(marks, length, False), schema).drop("anchor")
-    every = F.when(F.col("size") - length >= 63, F.lit(-1)).otherwise(
-        F.expr(f"shiftleft(1L, greatest(size - {length} + 1, 0)) - 1")
+    schema = "doc_id long, row long, anchor long, passage binary, at int, size int, before int"
+    places = single.mapInArrow(_passages(marks, length, False), schema)
+    known = stored(places.groupBy("anchor", "passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "known")
+
+    # Bytes are sent only for anchors with several distinct passages, and once for each in every task.
+    mixed = context.broadcast(shared_marks(known.select("anchor", F.lit(1).alias("docs"))))
+    passages = (
+        single.mapInArrow(_passages(mixed, length, True), schema)
+        .groupBy("anchor", "passage")
+        .agg(F.min("doc_id").alias("first"), F.collect_set("before").alias("places"))
     )
-    held = F.when(F.col("doc_id") > F.col("first"), every).otherwise(F.col("held"))
+    held = repeats_within(passages, known.groupBy("anchor").count().where("count > 1"), length)
+    repeated = known.where("first < last").groupBy("passage").agg(F.min("first").alias("first"))
+    results = repeated.join(held, "passage", "full").select("passage", "first", F.coalesce("held", F.lit(0)).alias("held"))
+    # A passage has room for at most ``length - GRAM + 1`` strings, fewer than 64.
+    every = F.expr(f"shiftleft(1L, greatest(size - {length} + 1, 0)) - 1")
     removed = (
-        places.join(resolved, "passage")
-        .select("doc_id", "at", held.alias("held"))
+        places.select("doc_id", "row", "passage", "at", "size")
+        .join(results, "passage")
+        .select("doc_id", "row", "at", F.when(F.col("doc_id") > F.col("first"), every).otherwise(F.col("held")).alias("held"))
         .where("held != 0")
         # A document's own places: as many as its length allows.
-        .groupBy("doc_id")
-        .agg(F.collect_list("at").alias("starts"), F.collect_list("held").alias("helds"))
+        .groupBy("doc_id", "row")
+        .agg(F.lit(False).alias("copy"), F.collect_list("at").alias("starts"), F.collect_list("held").alias("helds"))
     )
-    return texts.join(removed, "doc_id", "left").select("doc_id", "text", "starts", "helds").mapInArrow(
+    none = F.array().cast("array<int>"), F.array().cast("array<long>")
+    changes = removed.union(copies.select("doc_id", "row", F.lit(True), *none))
+    return texts.join(changes, ["doc_id", "row"], "left").select("doc_id", "text", "copy", "starts", "helds").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
 

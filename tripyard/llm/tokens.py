@@ -11,7 +11,11 @@ import numpy as np
 # Characters that split or lower-case differently on their own than within a text.
 ODD = ("\x1c", "\x1d", "\x1e", "\x1f", "Σ", "<|")
 # Distinct words whose ids a worker keeps; beyond it starts anew.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
+
+
+# The library's tokenizer of each vocabulary file, which a worker loads once.
+_loaded: dict = {}
 
 
 class WordTokenizer(dict):
@@ -20,7 +24,8 @@ class WordTokenizer(dict):
     Such a text's ids are its words' ids in a row, so each distinct word is
     encoded once. Words of letters alone go straight to the vocabulary's
     merges; every other word, and any text with odd characters, goes through
-    the library's whole pipeline.
+    the library's whole pipeline, as does a text that normalising a second
+    time would change. The ids found go with the object.
     """
 
     def __init__(self, file: str):
@@ -28,7 +33,9 @@ class WordTokenizer(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
-        self.whole = Tokenizer.from_file(file)
+        if file not in _loaded:
+            _loaded[file] = Tokenizer.from_file(file)
+        self.whole = _loaded[file]
         self.merge = self.whole.model.tokenize
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
@@ -49,7 +56,7 @@ class WordTokenizer(dict):
         return tuple(t.id for t in self.merge(sign))
 
     def ids(self, text: str) -> np.ndarray:
-        if any(c in text for c in ODD):
+        lower = unicodedata.normalize("NFC", text).lower()
+        if any(c in text for c in ODD) or not unicodedata.is_normalized("NFC", lower):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
-        words = unicodedata.normalize("NFC", text).lower().split()
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.uint32)
+        return np.fromiter(chain.from_iterable(map(self.__getitem__, lower.split())), np.uint32)

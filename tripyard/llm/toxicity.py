@@ -209,7 +209,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose score stays below the limit, with all their columns."""
+    """The documents whose score stays below the limit, with all their columns; those without a doc_id stay too."""
     rejected = stored(toxicity(docs, labels).where("predicted = 1").select("doc_id"), "rejected")
     return docs.join(bounded_broadcast(rejected, SMALL_SIDE), "doc_id", "left_anti")
 

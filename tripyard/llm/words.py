@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-HELD_WORDS = 400_000
+HELD_WORDS = 200_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
