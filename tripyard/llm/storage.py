@@ -51,5 +51,15 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFram
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def send_fewer_texts(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let at most ``rows`` rows go to a Python worker at a time in this session; a smaller setting stays.
+
+    Whole texts are long, and both sides hold a batch in memory outside the heap.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from tripyard.llm.storage import SMALL_SIDE, stored, table
 from tripyard.operators.lookups import bounded_broadcast
 
 LENGTH = 50
-GRAM = 32
+GRAM = 16
 # Marks of anchors that occur in several documents: a filter of fixed size, 16 MB, that may let others pass.
 MARK_BITS = 27
 MARK_PARTS = 64
@@ -34,6 +35,8 @@ MARK_PARTS = 64
 PASSAGES = 40_000
 # An anchor with more passages is split by the bytes around it.
 CROWD = 5_000
+# Passages that a task remembers as sent.
+SENT = 200_000
 U = np.uint64
 BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 STEP = U(0x9E3779B97F4A7C15)
@@ -117,38 +120,60 @@ def marked(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
     return (marks[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
 
 
-def _passages(marks, length: int, whole: bool):
-    """A task: the passage around each marked anchor, as bytes if ``whole``, else as its digest with its place.
+def _around(text: bytes, known: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """Places and hashes of a text's marked anchors, where the passages around them start, and the passages."""
+    at, hashes = anchors(_bytes(text), length)
+    keep = marked(hashes, known)
+    at, hashes = at[keep], hashes[keep].view(np.int64)
+    starts, ends = np.maximum(at - (length - GRAM), 0), at + length
+    return at, hashes, starts, [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
 
-    ``before`` is how many bytes of the passage come before the anchor.
-    """
+
+def _digests(passages: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, passages), np.uint64, len(passages)).view(np.int64)
+
+
+def _places(marks, length: int):
+    """A task: where the passage around each marked anchor starts, its size and digest. With the anchor that tells it apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reach, known = length - GRAM, marks.value
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                of, keys, values, places = [], [], [], []
-                for i, text in enumerate(part.column("text").to_pylist()):
-                    places_of, hashes = anchors(_bytes(text), length)
-                    keep = marked(hashes, known)
-                    centres = places_of[keep]
-                    starts = np.maximum(centres - reach, 0)
-                    passages = [text[a:b] for a, b in zip(starts.tolist(), (centres + GRAM + reach).tolist())]
-                    of.append(np.full(len(passages), i))
-                    keys.append(hashes[keep].view(np.int64))
-                    values.extend(passages if whole else [_digest(p) for p in passages])
-                    places.append(np.column_stack((starts, [len(p) for p in passages], centres - starts)))
-                of, place = np.concatenate(of), np.concatenate(places).astype(np.int32)
-                columns = [part.column("doc_id").take(pa.array(of)), part.column("row").take(pa.array(of))]
-                columns += [pa.array(np.concatenate(keys)), pa.array(values, pa.binary()), *map(pa.array, place.T)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "anchor", "passage", "at", "size", "before"])
+            for first in range(0, batch.num_rows, 200):
+                part = batch.slice(first, 200)
+                found = [_around(text, marks.value, length) for text in part.column("text").to_pylist()]
+                of = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+                passages = [p for f in found for p in f[3]]
+                columns = [part.column("doc_id").take(of), part.column("row").take(of)]
+                columns += [pa.array(np.concatenate([f[1] for f in found])), pa.array(_digests(passages))]
+                columns += [pa.array(np.concatenate([f[2] for f in found]).astype(np.int32))]
+                columns += [pa.array([len(p) for p in passages], pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "anchor", "passage", "at", "size"])
 
     return run
 
 
-def _digest(passage: bytes) -> bytes:
-    return hashlib.blake2b(passage, digest_size=12).digest()
+def _passages(marks, length: int):
+    """A task: the bytes around each marked anchor, mostly once for all its documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: dict[tuple[int, int, int], int] = {}
+        for batch in batches:
+            for first in range(0, batch.num_rows, 200):
+                rows = []
+                for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(first, 200).columns)):
+                    at, hashes, starts, passages = _around(text, marks.value, length)
+                    keys = zip(hashes.tolist(), _digests(passages).tolist(), (at - starts).tolist())
+                    for key, passage in zip(keys, passages):
+                        if sent.get(key, doc_id + 1) > doc_id:
+                            sent[key] = doc_id
+                            rows.append((key[0], key[2], passage, doc_id))
+                    if len(sent) > SENT:
+                        sent.clear()
+                kinds = (pa.int64(), pa.int32(), pa.binary(), pa.int64())
+                columns = [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 4, kinds)]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "before", "passage", "first"])
+
+    return run
 
 
 def _keys(text: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
@@ -223,18 +248,24 @@ def earliest_holders(passages: list[bytes], owners: np.ndarray, length: int) ->
 
 
 def _resolve(length: int):
-    """A group of distinct passages: for each, the strings that a smaller document than its own first one holds."""
+    """A group of passages: for each distinct one, the strings that a smaller document than its own first one holds."""
 
     def run(rows: pa.Table) -> pa.Table:
-        passages, owners = rows.column("passage").to_pylist(), rows.column("first").to_numpy()
+        rows = rows.group_by(["anchor", "passage"]).aggregate([("first", "min")])
+        passages, owners = rows.column("passage").to_pylist(), rows.column("first_min").to_numpy()
         of, offset, least = earliest_holders(passages, owners, length)
-        # Bits of the offsets at which a string repeats one of a smaller document; there are at most 64.
+        # Bits of the offsets at which a string repeats one of a smaller document; there are fewer than 64.
         held = np.zeros(len(passages), np.uint64)
         repeats = least < owners[of]
         np.bitwise_or.at(held, of[repeats], U(1) << offset[repeats].astype(np.uint64))
         found = np.flatnonzero(held)
-        digests = [_digest(passages[i]) for i in found]
-        return pa.table({"passage": pa.array(digests, pa.binary()), "held": pa.array(held[found].view(np.int64))})
+        return pa.table(
+            {
+                "anchor": rows.column("anchor").take(pa.array(found)),
+                "passage": pa.array(_digests([passages[i] for i in found])),
+                "held": pa.array(held[found].view(np.int64)),
+            }
+        )
 
     return run
 
@@ -279,30 +310,26 @@ def later_copies(texts: DataFrame, length: int) -> DataFrame:
 
 
 def repeats_within(passages: DataFrame, sizes: DataFrame, length: int) -> DataFrame:
-    """passage (its digest) and held: the offsets, as bits, whose string a smaller document than the passage's first holds.
+    """anchor, passage (its digest) and held: offsets, as bits, of strings that an earlier document than its first holds.
 
-    ``passages`` has distinct rows of anchor and passage, with first and the
-    places of the anchor in the passage; ``sizes`` tells how many each anchor
-    has. Two equal strings around an anchor
-    agree in all of half the other bytes before it or after it, so an anchor
-    with very many passages is split both ways.
+    ``passages`` has anchor, before (bytes before it), passage and first, and
+    ``sizes`` the number of distinct passages of each anchor. Two equal strings
+    around an anchor agree in half the other bytes before it or after it, so an
+    anchor with very many passages is split both ways.
     """
     half = (length - GRAM + 1) // 2
     crowded = stored(sizes.where(F.col("count") > CROWD).select("anchor", F.lit(True).alias("crowded")), "crowded")
-    around = F.expr(
-        f"""flatten(transform(places, x -> array(
-            xxhash64(anchor, 1, substring(passage, greatest(x - {half}, 0) + 1, least(x, {half}))),
-            xxhash64(anchor, 2, substring(passage, x + {GRAM + 1}, {half})))))"""
-    )
-    keys = F.when(F.col("crowded"), F.array_distinct(around)).otherwise(F.array(F.xxhash64("anchor")))
-    dealt = passages.join(bounded_broadcast(crowded, SMALL_SIDE), "anchor", "left")
     groups = max(1, (sizes.agg(F.sum("count")).first()[0] or 0) // PASSAGES)
+    left = F.expr(f"substring(passage, greatest(before - {half}, 0) + 1, least(before, {half}))")
+    right = F.expr(f"substring(passage, before + {GRAM + 1}, {half})")
+    both = F.array(F.xxhash64("anchor", F.lit(1), left), F.xxhash64("anchor", F.lit(2), right))
+    keys = F.when(F.col("crowded"), both).otherwise(F.array(F.xxhash64("anchor")))
     return (
-        dealt.select("passage", "first", F.explode(keys).alias("key"))
-        .withColumn("group", F.pmod("key", F.lit(groups)))
-        .groupBy("group")
-        .applyInArrow(_resolve(length), "passage binary, held long")
-        .groupBy("passage")
+        passages.join(bounded_broadcast(crowded, SMALL_SIDE), "anchor", "left")
+        .select("anchor", "passage", "first", F.explode(keys).alias("key"))
+        .groupBy(F.pmod("key", F.lit(groups)).alias("group"))
+        .applyInArrow(_resolve(length), "anchor long, passage long, held long")
+        .groupBy("anchor", "passage")
         .agg(F.bit_or("held").alias("held"))
     )
 
@@ -327,25 +354,23 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     marks = context.broadcast(
         shared_marks(single.select("doc_id", "text").mapInArrow(_anchor_counts(length), "anchor long, docs int"))
     )
-    schema = "doc_id long, row long, anchor long, passage binary, at int, size int, before int"
-    places = single.mapInArrow(_passages(marks, length, False), schema)
+    places = single.mapInArrow(_places(marks, length), "doc_id long, row long, anchor long, passage long, at int, size int")
     known = stored(places.groupBy("anchor", "passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "known")
 
     # Bytes are sent only for anchors with several distinct passages, and once for each in every task.
     mixed = context.broadcast(shared_marks(known.select("anchor", F.lit(1).alias("docs"))))
-    passages = (
-        single.mapInArrow(_passages(mixed, length, True), schema)
-        .groupBy("anchor", "passage")
-        .agg(F.min("doc_id").alias("first"), F.collect_set("before").alias("places"))
+    passages = single.select("doc_id", "text").mapInArrow(
+        _passages(mixed, length), "anchor long, before int, passage binary, first long"
     )
     held = repeats_within(passages, known.groupBy("anchor").count().where("count > 1"), length)
-    repeated = known.where("first < last").groupBy("passage").agg(F.min("first").alias("first"))
-    results = repeated.join(held, "passage", "full").select("passage", "first", F.coalesce("held", F.lit(0)).alias("held"))
+    key = ["anchor", "passage"]
+    results = known.where("first < last").select(*key, "first").join(held, key, "full").select(
+        *key, "first", F.coalesce("held", F.lit(0)).alias("held")
+    )
     # A passage has room for at most ``length - GRAM + 1`` strings, fewer than 64.
     every = F.expr(f"shiftleft(1L, greatest(size - {length} + 1, 0)) - 1")
     removed = (
-        places.select("doc_id", "row", "passage", "at", "size")
-        .join(results, "passage")
+        places.join(results, key)
         .select("doc_id", "row", "at", F.when(F.col("doc_id") > F.col("first"), every).otherwise(F.col("held")).alias("held"))
         .where("held != 0")
         # A document's own places: as many as its length allows.
