@@ -13,12 +13,13 @@ from tripyard.llm.exact_dedup import without_copies
 from tripyard.llm.jaccard_join import without_near_copies
 from tripyard.llm.mixing import mix_sources
 from tripyard.llm.packing import default_vocabulary, pack_documents
-from tripyard.llm.storage import stored, table
+from tripyard.llm.storage import send_fewer_texts, stored, table
 from tripyard.llm.toxicity import without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
+    send_fewer_texts(spark)
     return without_toxic(docs, table(spark, folder, "labels"))
 
 
@@ -29,6 +30,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of similar ones."""
+    send_fewer_texts(spark)
     return without_near_copies(docs)
 
 
@@ -39,6 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of documents with their places in training sequences."""
+    send_fewer_texts(spark)
     return pack_documents(docs, default_vocabulary())
 
 
