@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import inspect
 
-from tripyard.plans import analytics, audits, checks, fact_loads, interval, loads, questions, star
+from tripyard.plans import accounts, analytics, audits, checks, corrections, fact_loads, forecast, interval, loads, questions, star
 
-MODULES = [star, questions, interval, fact_loads, checks, audits, analytics, loads]
+MODULES = [star, questions, interval, fact_loads, checks, audits, analytics, loads, accounts, corrections, forecast]
 
 # Jobs whose statement is named for the model rather than the job.
 SQL_ALIASES = {

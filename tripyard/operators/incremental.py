@@ -18,7 +18,15 @@ from pyspark.sql import types as T
 from tripyard.functions.windows import ts_literal
 from tripyard.operators.lookups import bounded_broadcast
 from tripyard.session import fresh_path
-from tripyard.sinks.tables import laid_out, overwrite_partitions, partition_folders, read_partitions, remove_scratch
+from tripyard.sinks.tables import (
+    empty_partition,
+    laid_out,
+    overwrite_partitions,
+    partition_folders,
+    read_partitions,
+    remove_scratch,
+)
+from tripyard.sources.files import list_files
 
 
 def high_water_mark(target: DataFrame, ts_col: str):
@@ -115,3 +123,16 @@ def rewrite_partitions(
     if reached or not known:
         overwrite_partitions(combine(target, stored), path, [partition_col])
     remove_scratch(spark, batch_path)
+
+
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_col: str, folders: set[str]) -> None:
+    """Replace the partitions that ``rows`` reaches, and empty those of ``folders`` that get no rows.
+
+    ``folders`` are partition folder names such as ``day=2020-01-31``.
+    """
+    before = set(list_files(spark, path, f"{partition_col}=*/*"))
+    overwrite_partitions(rows, path, [partition_col])
+    # A partition that still has a file from before the write got no rows.
+    stale = {file.split("/")[-2] for file in before & set(list_files(spark, path, f"{partition_col}=*/*"))}
+    for name in sorted(folders & stale):
+        empty_partition(spark, path, rows.schema, *name.split("="))

@@ -22,13 +22,22 @@ from tripyard.operators.incremental import (
     delete_insert,
     high_water_mark,
     merge_upsert,
+    replace_partitions,
     rewrite_partitions,
 )
 from tripyard.plans import star
 from tripyard.plans.star import StarSchema
 from tripyard.schemas import MONEY
 from tripyard.session import fresh_path
-from tripyard.sinks.tables import partition_folders, read_partitions, read_table_at, replace_table
+from tripyard.sinks.tables import (
+    append_rows,
+    laid_out,
+    partition_folders,
+    read_partitions,
+    read_table_at,
+    replace_table,
+    table_exists,
+)
 from tripyard.sources.tables import TripWarehouse
 
 log = logging.getLogger(__name__)
@@ -36,6 +45,11 @@ log = logging.getLogger(__name__)
 PARTITION = "pickup_month"
 
 
+def month_folders(months: list[dt.date], partition_col: str = PARTITION) -> set[str]:
+    """Partition folder names of the given months."""
+    return {f"{partition_col}={month}" for month in months}
+
+
 class FactTable:
     """The trip fact as a Parquet table partitioned by pickup month."""
 
@@ -62,6 +76,25 @@ class FactTable:
             label="fact-merge",
         )
 
+    def read_months(self, months: list[dt.date]) -> DataFrame:
+        """The stored rows picked up in ``months``; no other month's file is opened."""
+        known = set(partition_folders(self.spark, self.path, PARTITION))
+        folders = sorted(known & month_folders(months))
+        if not folders:
+            return self.read().limit(0)
+        return read_partitions(self.spark, self.path, PARTITION, T.DateType(), folders).drop(PARTITION)
+
+    def replace_months(self, fact: DataFrame, months: list[dt.date]) -> None:
+        """Replace everything picked up in ``months`` by ``fact``, which lies in them."""
+        rows = fact.withColumn(PARTITION, month_start("pickup_datetime"))
+        replace_partitions(self.spark, self.path, rows, PARTITION, month_folders(months))
+
+    def insert_missing(self, fact: DataFrame, key: str = "trip_id") -> None:
+        """Add the trips of ``fact`` that the table lacks; stored rows stay as they are, and none is rewritten."""
+        missing = fact.join(self.read().select(key), key, "left_anti")
+        rows = missing.withColumn(PARTITION, month_start("pickup_datetime"))
+        append_rows(laid_out(rows, [PARTITION]), self.path, [PARTITION])
+
     def high_water_mark(self):
         """The latest pickup, read from the latest month that holds trips; None for an absent or empty table."""
         dated = [name for name in partition_folders(self.spark, self.path, PARTITION) if name[-1].isdigit()]
@@ -85,6 +118,12 @@ class FactTable:
         self.merge(after_high_water_mark(fact, "pickup_datetime", mark))
 
 
+def of_month(feed: DataFrame, month: dt.date) -> DataFrame:
+    """The rows of a cab feed that came in the files of one month; the names reach the scan as prefixes."""
+    named = (F.col("filename").startswith(f"{service}_tripdata_{month:%Y-%m}") for service in ("green", "yellow"))
+    return feed.where(next(named) | next(named))
+
+
 def fact_before(spark: SparkSession, root: str, end: str) -> DataFrame:
     """The fact built from raw rows with pickups before ``end`` (filtered at the scans)."""
     w = TripWarehouse(spark, root)
@@ -103,10 +142,7 @@ def fact_after(spark: SparkSession, root: str, mark, month: dt.date | None = Non
     green = after_high_water_mark(w.green, "lpep_pickup_datetime", mark)
     yellow = after_high_water_mark(w.yellow, "tpep_pickup_datetime", mark)
     if month:
-        green, yellow = (
-            feed.where(F.col("filename").startswith(f"{service}_tripdata_{month:%Y-%m}"))
-            for service, feed in (("green", green), ("yellow", yellow))
-        )
+        green, yellow = of_month(green, month), of_month(yellow, month)
     unioned = star.union_services(star.stage_green(green), star.stage_yellow(yellow))
     return star.fact_trips(star.clean_trips(unioned, w.payment_codes), w.zones)
 
@@ -329,6 +365,79 @@ def replay_monthly_incremental_loads_job(spark: SparkSession, root: str) -> Data
     return table.read().select(*REPLAY_COLUMNS)
 
 
+# --------------------------------------------------------------------------
+# Monthly loads with a log
+# --------------------------------------------------------------------------
+
+LOAD_LOG = "file_month date, batch_trips bigint, loaded_trips bigint, skipped_trips bigint, mark_before timestamp_ntz, mark_after timestamp_ntz"
+
+
+class MonthlyLoads:
+    """Loads of the trip fact by file month, each logged once it is complete.
+
+    The log, not the fact, says where the next load starts. A month that was
+    stopped between its load and its log entry is loaded again past the same
+    mark, and the merge replaces its trips by themselves.
+    """
+
+    def __init__(self, table: FactTable, log_path: str, root: str):
+        self.spark = table.spark
+        self.table = table
+        self.log_path = log_path
+        self.root = root
+
+    def entries(self) -> DataFrame:
+        """The load log, one row per complete month."""
+        if not table_exists(self.spark, self.log_path):
+            return self.spark.createDataFrame([], LOAD_LOG)
+        return self.spark.read.schema(LOAD_LOG).parquet(self.log_path)
+
+    def run(self, first: dt.date, last: dt.date) -> None:
+        """Load the months from ``first`` to ``last`` that the log lacks, in order."""
+        done = {e.file_month: e.mark_after for e in self.entries().collect()}
+        month, mark = first, None
+        while month <= last:
+            if month not in done:
+                entry = self.load(month, mark)
+                append_rows(self.spark.createDataFrame([entry], LOAD_LOG).coalesce(1), self.log_path)
+                log.info("loaded %s of %s trips of %s", entry[2], entry[1], month)
+                done[month] = entry[-1]
+            mark = done[month]
+            month = (month + dt.timedelta(days=31)).replace(day=1)
+
+    def load(self, month: dt.date, mark: dt.datetime | None) -> tuple:
+        """Load one month's files past ``mark``, all of them if there is none; returns the entry to log.
+
+        Trips are counted on their key columns alone, which say what
+        deduplication leaves.
+        """
+        w = TripWarehouse(self.spark, self.root)
+        staged = star.union_services(star.stage_green(of_month(w.green, month)), star.stage_yellow(of_month(w.yellow, month)))
+        trips = staged.select(*star.TRIP_KEY).distinct()
+        late = after_high_water_mark(trips, "pickup_datetime", mark)
+        loaded, latest = late.agg(F.count(F.lit(1)), F.max("pickup_datetime")).first()
+        batch = trips.count() if mark else loaded
+        if loaded:
+            fact = fact_after(self.spark, self.root, mark, month).withColumn("loaded_month", F.lit(month))
+            self.table.load_incremental(fact, mark)
+        return month, batch, loaded, batch - loaded, mark, latest or mark
+
+
+def run_monthly_fact_loads_job(spark: SparkSession, root: str) -> DataFrame:
+    """The log of 24 monthly loads, of which October 2019 stops before it is logged and is repeated."""
+    home = fresh_path(spark, "monthly-loads")
+
+    def loads() -> MonthlyLoads:
+        return MonthlyLoads(FactTable(spark, f"{home}/fct_trips"), f"{home}/log", root)
+
+    stopped = loads()
+    stopped.run(dt.date(2019, 1, 1), dt.date(2019, 9, 1))
+    stopped.load(dt.date(2019, 10, 1), stopped.entries().agg(F.max("mark_after")).first()[0])
+    restarted = loads()
+    restarted.run(dt.date(2019, 1, 1), dt.date(2020, 12, 1))
+    return restarted.entries()
+
+
 # --------------------------------------------------------------------------
 # DuckDB statements
 # --------------------------------------------------------------------------
@@ -337,7 +446,7 @@ FACT_TRIPS_INCREMENTAL_SQL = star.FACT_TRIPS_SQL
 
 FULL_REFRESH_FACT_SQL = star.FACT_TRIPS_SQL
 
-_RESTATEMENT_ROWS_SQL = """
+RESTATEMENT_ROWS_SQL = """
 select cast(VendorID as integer) as vendor_id, cast(RatecodeID as integer) as rate_code_id,
        cast(PULocationID as integer) as pickup_location_id, cast(DOLocationID as integer) as dropoff_location_id,
        pickup_datetime, dropoff_datetime, cast(null as varchar) as store_and_fwd_flag,
@@ -357,7 +466,7 @@ RESTATEMENT_FACT_BATCH_SQL = f"""
 with latest as (
   select *, row_number() over (partition by vendor_id, pickup_datetime, pickup_location_id, service_type
                                order by received_at desc nulls last, restatement_id desc nulls last) as rn
-  from ({_RESTATEMENT_ROWS_SQL}) r where vendor_id is not null
+  from ({RESTATEMENT_ROWS_SQL}) r where vendor_id is not null
 ), keyed as (
   select md5(concat_ws('-', {star._KEY_TEXT_SQL})) as trip_id,
          * replace (coalesce(payment_type, 0) as payment_type)
@@ -397,7 +506,7 @@ group by 1, 2
 """
 
 DELETE_INSERT_RESTATEMENTS_SQL = f"""
-with r as ({_RESTATEMENT_ROWS_SQL})
+with r as ({RESTATEMENT_ROWS_SQL})
 select u.*, cast(null as decimal(18,3)) as airport_fee, cast(null as bigint) as restatement_id
 from ({star.UNIONED_TRIPS_SQL}) u
 where not exists (select 1 from r where r.service_type = u.service_type and r.vendor_id = u.vendor_id
@@ -418,7 +527,7 @@ where pickup_datetime > (select max(pickup_datetime) from s where pickup_datetim
 
 _FILE_MONTH_SQL = ", cast(regexp_extract(filename, '_tripdata_(\\d{4}-\\d{2})', 1) || '-01' as date) as loaded_month"
 
-REPLAY_MONTHLY_INCREMENTAL_LOADS_SQL = f"""
+_MONTHLY_BATCHES_SQL = f"""
 with u as (
   select g.*, 'Green' as service_type from ({star.staged_green_sql(_FILE_MONTH_SQL)}) g
   union all by name
@@ -438,6 +547,10 @@ marks as (
   select loaded_month, max(batch_max) over (order by loaded_month rows between unbounded preceding and 1 preceding) as mark
   from per_month
 )
+"""
+
+REPLAY_MONTHLY_INCREMENTAL_LOADS_SQL = f"""
+{_MONTHLY_BATCHES_SQL}
 select b.trip_id, b.vendor_id, b.service_type, b.pickup_location_id, b.pickup_datetime, b.dropoff_datetime,
        cast(date_diff('minute', date_trunc('minute', b.pickup_datetime), date_trunc('minute', b.dropoff_datetime)) as bigint)
          as trip_duration_minutes,
@@ -446,3 +559,19 @@ from batches b join marks m on b.loaded_month = m.loaded_month
 left join payment_codes p on b.payment_type = p.payment_type
 where m.mark is null or b.pickup_datetime > m.mark
 """
+
+RUN_MONTHLY_FACT_LOADS_SQL = f"""
+{_MONTHLY_BATCHES_SQL}, months as (
+  select cast(unnest(generate_series(date '2019-01-01', date '2020-12-01', interval 1 month)) as date) as file_month
+), counted as (
+  select s.file_month, count(b.trip_id) as batch_trips,
+         count(b.trip_id) filter (where m.mark is null or b.pickup_datetime > m.mark) as loaded_trips,
+         max(b.pickup_datetime) as batch_max
+  from months s left join batches b on b.loaded_month = s.file_month left join marks m on m.loaded_month = s.file_month
+  group by 1
+)
+select file_month, batch_trips, loaded_trips, batch_trips - loaded_trips as skipped_trips,
+       max(batch_max) over (order by file_month rows between unbounded preceding and 1 preceding) as mark_before,
+       max(batch_max) over (order by file_month) as mark_after
+from counted
+"""

@@ -24,13 +24,13 @@ from pyspark.sql import types as T
 from tripyard.functions.columns import to_day, whole_number
 from tripyard.functions.windows import in_window, ts_literal
 from tripyard.operators.dedup import keep_first
+from tripyard.operators.incremental import replace_partitions
 from tripyard.operators.lookups import bounded_broadcast
 from tripyard.operators.quality import TableChecks, evaluate, log_failures
 from tripyard.schemas import DAILY_REPORT, INTERVAL_RAW, INTERVAL_STAGED
 from tripyard.session import fresh_path
 from tripyard.sinks.tables import (
     append_rows,
-    empty_partition,
     laid_out,
     overwrite_partitions,
     partition_folders,
@@ -38,7 +38,6 @@ from tripyard.sinks.tables import (
     remove_scratch,
     table_exists,
 )
-from tripyard.sources.files import list_files
 from tripyard.sources.tables import TripWarehouse
 
 log = logging.getLogger(__name__)
@@ -251,12 +250,7 @@ def replace_window(
     if kept := sorted(mixed & set(known)):
         target = read_partitions(spark, path, day_col, T.DateType(), kept)
         new_rows = replace_window_rows(target.select(*batch.columns), batch, ts_col, start, end)
-    before = set(list_files(spark, path, f"{day_col}=*/*"))
-    overwrite_partitions(new_rows, path, [day_col])
-    # A day that still has a file from before the write got no rows.
-    stale = {file.split("/")[-2] for file in before & set(list_files(spark, path, f"{day_col}=*/*"))}
-    for name in sorted(window & stale):
-        empty_partition(spark, path, batch.schema, *name.split("="))
+    replace_partitions(spark, path, new_rows, day_col, window)
     if batch_path:
         remove_scratch(spark, batch_path)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripyard.functions.columns import file_month, to_day, whole_number
 from tripyard.functions.windows import in_window
@@ -11,7 +12,7 @@ from tripyard.operators.quality import TableChecks, enforce, evaluate
 from tripyard.schemas import GREEN_RAW, YELLOW_RAW
 from tripyard.session import fresh_path
 from tripyard.sinks.tables import empty_partition, overwrite_partitions, write_clustered
-from tripyard.sources.files import with_row_ordinal
+from tripyard.sources.files import list_files, read_csv_typed, with_row_ordinal
 from tripyard.sources.tables import TripWarehouse, conform
 
 # Rows per written file when a load appends in batches.
@@ -34,6 +35,18 @@ def load_replace(df: DataFrame, path: str, batch_rows: int = BATCH_ROWS) -> str:
     return path
 
 
+def load_csv_months(spark: SparkSession, folder: str, pattern: str, schema: T.StructType, path: str) -> str:
+    """Replace the table at ``path`` with the rows of the monthly CSV files in ``folder`` that match ``pattern``.
+
+    Columns are matched by name, whole numbers may be written as ``1.0``,
+    empty text becomes NULL, and a value that doesn't fit its declared type
+    stops the load. A file with only a header adds nothing.
+    """
+    rows = read_csv_typed(spark, list_files(spark, folder, pattern), schema)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return load_replace(rows.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts}), path)
+
+
 def ingest_yellow_trips_job(spark: SparkSession, root: str) -> DataFrame:
     """Yellow rows loaded with the declared schema, matched by column name."""
     path = fresh_path(spark, "yellow_tripdata")

@@ -200,21 +200,28 @@ def describe_payment(df: DataFrame, payment_codes: DataFrame) -> DataFrame:
     ).drop("__code", "__description")
 
 
-def clean_trips(unioned: DataFrame, payment_codes: DataFrame, batch_col: str | None = None) -> DataFrame:
-    """Key, describe and deduplicate unioned trips.
+def one_row_per_trip(unioned: DataFrame, batch_col: str | None = None) -> DataFrame:
+    """The row of each trip that stays, a NULL payment code replaced by 0.
 
     One row per (vendor, pickup time, pickup location, service): the earliest
     dropoff, NULL last; remaining ties go to the row smallest in the other
-    output columns, NULLs last, so the pick never depends on partitioning.
-    With ``batch_col`` each batch is deduplicated on its own and the column
-    is kept.
+    columns, NULLs last, so the pick never depends on partitioning. With
+    ``batch_col`` each batch is deduplicated on its own.
     """
     keys = TRIP_KEY + ([batch_col] if batch_col else [])
-    keyed = with_trip_id(unioned).withColumn("payment_type", fill_default("payment_type", 0))
     tie_break = [c for c in CLEAN_COLUMNS if c not in TRIP_KEY and c not in ("trip_id", "dropoff_datetime")]
     tie_break.remove("payment_type_description")  # a function of payment_type
-    order = [F.col("dropoff_datetime").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_break]
-    deduped = keep_first(keyed, keys, order)
+    order = [F.col(c).asc_nulls_last() for c in ["dropoff_datetime", *tie_break]]
+    return keep_first(unioned.withColumn("payment_type", fill_default("payment_type", 0)), keys, order)
+
+
+def clean_trips(unioned: DataFrame, payment_codes: DataFrame, batch_col: str | None = None) -> DataFrame:
+    """Key, describe and deduplicate unioned trips, as ``one_row_per_trip`` picks them.
+
+    With ``batch_col`` each batch is deduplicated on its own and the column
+    is kept.
+    """
+    deduped = with_trip_id(one_row_per_trip(unioned, batch_col))
     return describe_payment(deduped, payment_codes).select(*CLEAN_COLUMNS, *([batch_col] if batch_col else []))
 
 
@@ -604,7 +611,10 @@ _MART_SUMS_SQL = ",\n       ".join(
     for c in CAB_MONEY
 )
 
-MONTHLY_ZONE_REVENUE_SQL = f"""
+
+def monthly_zone_revenue_sql(fact_sql: str) -> str:
+    """The monthly revenue of a fact given as a DuckDB statement."""
+    return f"""
 select coalesce(pickup_zone, 'Unknown Zone') as pickup_zone,
        cast(date_trunc('month', pickup_datetime) as date) as revenue_month,
        service_type,
@@ -612,10 +622,13 @@ select coalesce(pickup_zone, 'Unknown Zone') as pickup_zone,
        count(trip_id) as total_monthly_trips,
        cast(sum(passenger_count) as double) / count(passenger_count) as avg_monthly_passenger_count,
        cast(sum(trip_distance) as double) / count(trip_distance) as avg_monthly_trip_distance
-from ({FACT_TRIPS_SQL}) f
+from ({fact_sql}) f
 group by 1, 2, 3
 """
 
+
+MONTHLY_ZONE_REVENUE_SQL = monthly_zone_revenue_sql(FACT_TRIPS_SQL)
+
 FHV_TRIP_ZONES_SQL = f"""
 select f.dispatching_base_num, f.pickup_datetime, f.dropoff_datetime, f.pickup_location_id,
        pz.borough as pickup_borough, pz.zone as pickup_zone, f.dropoff_location_id,

@@ -123,9 +123,16 @@ def csv_headers(spark: SparkSession, paths: list[str]) -> list[str]:
 
 
 def csv_cast(c: Column, dtype: T.DataType) -> Column:
-    """Cast of a CSV field: whole numbers may be written as ``1.0``; what does not fit fails the job."""
+    """Cast of a CSV field: whole numbers may be written as ``1.0``; what does not fit fails the job.
+
+    Zeros after the point are cut from the text, so that integers which a
+    double can't hold convert exactly.
+    """
     name = dtype.simpleString()
-    return F.coalesce(whole_number(c, name), c.cast(dtype)) if name in ("int", "bigint") else c.cast(dtype)
+    if name not in ("int", "bigint"):
+        return c.cast(dtype)
+    digits = F.regexp_replace(c, r"^([+-]?\d+)\.0*$", "$1")
+    return F.coalesce(digits.try_cast(name), whole_number(c, name), c.cast(dtype))
 
 
 def _csv_files(spark: SparkSession, paths: list[str] | str) -> list[str]:
