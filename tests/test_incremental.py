@@ -13,6 +13,7 @@ from tripyard.operators.incremental import (
     after_high_water_mark,
     delete_insert,
     high_water_mark,
+    merge_in_place,
     merge_upsert,
     rewrite_partitions,
 )
@@ -262,3 +263,12 @@ def test_a_batch_inserted_again_leaves_the_same_table_and_few_files(spark, tmp_p
         counts.append(spark.read.option("mergeSchema", "true").parquet(path).count())
     assert counts == [counts[0]] * 3
     assert len(list((tmp_path / "trips" / "part=1").glob("*.parquet"))) <= 2
+
+
+def test_merge_in_place_gives_the_rows_of_a_merge(spark, monkeypatch):
+    target = spark.createDataFrame([("a", 1, "m"), ("b", 2, "m"), (None, 3, "m"), ("b", 4, "m")], "k string, v int, part string")
+    batch = spark.createDataFrame([("b", 7, "m", 1), (None, 8, "m", 2), ("c", 9, "m", 3)], "k string, v int, part string, extra int")
+    want = sorted(map(tuple, merge_upsert(target, batch, ["k"]).collect()), key=str)
+    assert sorted(map(tuple, merge_in_place(target, batch, ["k"], "part").collect()), key=str) == want
+    monkeypatch.setattr("tripyard.operators.incremental.SENT_KEYS", 1)
+    assert sorted(map(tuple, merge_in_place(target, batch, ["k"], "part").collect()), key=str) == want

@@ -25,6 +25,7 @@ from tripyard.sinks.tables import (
     partition_folders,
     read_partitions,
     remove_scratch,
+    table_writer,
 )
 from tripyard.sources.files import list_files
 
@@ -75,6 +76,26 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFr
     return append_new_columns(kept, batch)
 
 
+# Hashes of batch keys that are sent to every task, 8 bytes each; a larger batch is joined by a shuffle.
+SENT_KEYS = 4_000_000
+
+
+def merge_in_place(target: DataFrame, batch: DataFrame, keys: list[str], partition_col: str) -> DataFrame:
+    """``merge_upsert`` of a stored table's rows, which stay in the tasks that read them.
+
+    A batch is small beside its target, so hashes of its keys go to every task.
+    Only the rows that they match, about as many as the batch has, are then compared by key.
+    """
+    mark = F.xxhash64(*keys)
+    marks = batch.select(mark.alias("__mark")).distinct()
+    if marks.count() > SENT_KEYS:
+        return laid_out(merge_upsert(target, batch, keys), [partition_col])
+    marks, marked = F.broadcast(marks), target.withColumn("__mark", mark)
+    unmatched = marked.join(marks, "__mark", "left_anti").drop("__mark")
+    matched = marked.join(marks, "__mark", "left_semi").drop("__mark")
+    return unmatched.unionByName(merge_upsert(matched, batch, keys), allowMissingColumns=True)
+
+
 def delete_insert(target: DataFrame, batch: DataFrame, keys: list[str], row_id: str | None = None) -> DataFrame:
     """Delete target rows whose key equals a batch key, then insert every batch row.
 
@@ -101,6 +122,8 @@ def rewrite_partitions(
     partition_col: str,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     label: str = "merge",
+    gathered: bool = False,
+    batch_gathered: bool = False,
 ) -> None:
     """Apply ``combine(target_rows, batch)`` to the partitions of ``path`` the batch reaches.
 
@@ -108,12 +131,15 @@ def rewrite_partitions(
     partitions are written once; of untouched partitions no file is opened,
     not even for its schema. Columns new in the batch appear in rewritten
     partitions only and read back as NULL elsewhere (read the table with
-    schema merging). A batch without rows changes nothing.
+    schema merging). A batch without rows changes nothing. With ``gathered``
+    the combined rows are written by the tasks that have them, and with
+    ``batch_gathered`` so are the batch's.
     """
     # The batch is written once, partitioned like the target: its folders name
     # the partitions it reaches, and its plan isn't computed again.
     batch_path = fresh_path(spark, f"{label}-batch")
-    laid_out(batch, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(batch_path)
+    rows = batch if batch_gathered else laid_out(batch, [partition_col])
+    table_writer(rows, "overwrite", [partition_col]).parquet(batch_path)
     stored = spark.read.schema(batch.schema).parquet(batch_path).select(*batch.columns)
     reached = partition_folders(spark, batch_path, partition_col)
     known = set(partition_folders(spark, path, partition_col))
@@ -121,7 +147,7 @@ def rewrite_partitions(
     kind = batch.schema[partition_col].dataType
     target = read_partitions(spark, path, partition_col, kind, touched) if touched else stored.limit(0)
     if reached or not known:
-        overwrite_partitions(combine(target, stored), path, [partition_col])
+        overwrite_partitions(combine(target, stored), path, [partition_col], gathered)
     remove_scratch(spark, batch_path)
 
 

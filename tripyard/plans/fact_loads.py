@@ -21,7 +21,7 @@ from tripyard.operators.incremental import (
     after_high_water_mark,
     delete_insert,
     high_water_mark,
-    merge_upsert,
+    merge_in_place,
     replace_partitions,
     rewrite_partitions,
 )
@@ -61,19 +61,24 @@ class FactTable:
         """The stored fact without its storage column; added columns read back NULL in old rows."""
         return read_table_at(self.spark, self.path, merge_schema=True).drop(PARTITION)
 
-    def full_refresh(self, fact: DataFrame) -> None:
-        """Replace the whole table, bypassing the high-water mark and the merge."""
-        replace_table(fact.withColumn(PARTITION, month_start("pickup_datetime")), self.path, [PARTITION])
+    def full_refresh(self, fact: DataFrame, by_time: bool = False) -> None:
+        """Replace the whole table, bypassing the high-water mark and the merge.
 
-    def merge(self, batch: DataFrame, key: str = "trip_id") -> None:
-        """Upsert ``batch`` on ``key``: matching rows are replaced, others inserted."""
+        ``by_time`` says that each task of ``fact`` has a stretch of pickup time, as ``star.by_pickup_time`` deals it.
+        """
+        replace_table(fact.withColumn(PARTITION, month_start("pickup_datetime")), self.path, [PARTITION], by_time)
+
+    def merge(self, batch: DataFrame, key: str = "trip_id", by_time: bool = False) -> None:
+        """Upsert ``batch`` on ``key``: matching rows are replaced, others inserted. ``by_time`` is as in ``full_refresh``."""
         rewrite_partitions(
             self.spark,
             self.path,
             batch.withColumn(PARTITION, month_start("pickup_datetime")),
             PARTITION,
-            lambda target, b: merge_upsert(target, b, [key]),
+            lambda target, b: merge_in_place(target, b, [key], PARTITION),
             label="fact-merge",
+            gathered=True,
+            batch_gathered=by_time,
         )
 
     def read_months(self, months: list[dt.date]) -> DataFrame:
@@ -104,18 +109,18 @@ class FactTable:
                 return mark
         return None
 
-    def load_incremental(self, fact: DataFrame, mark=None) -> None:
+    def load_incremental(self, fact: DataFrame, mark=None, by_time: bool = False) -> None:
         """First run builds the table; later runs merge only pickups past the mark.
 
         An absent or empty table counts as a first run. Pickups equal to the
         mark are not loaded. ``mark`` is the table's high-water mark, for
-        callers that have read it already.
+        callers that have read it already. ``by_time`` is as in ``full_refresh``.
         """
         mark = self.high_water_mark() if mark is None else mark
         if mark is None:
-            self.full_refresh(fact)
+            self.full_refresh(fact, by_time)
             return
-        self.merge(after_high_water_mark(fact, "pickup_datetime", mark))
+        self.merge(after_high_water_mark(fact, "pickup_datetime", mark), by_time=by_time)
 
 
 def of_month(feed: DataFrame, month: dt.date) -> DataFrame:
@@ -130,7 +135,7 @@ def fact_before(spark: SparkSession, root: str, end: str) -> DataFrame:
     green = w.green.where(F.col("lpep_pickup_datetime") < ts_literal(end))
     yellow = w.yellow.where(F.col("tpep_pickup_datetime") < ts_literal(end))
     unioned = star.union_services(star.stage_green(green), star.stage_yellow(yellow))
-    return star.fact_trips(star.clean_trips(unioned, w.payment_codes), w.zones)
+    return star.fact_trips(star.clean_trips(star.by_pickup_time(unioned), w.payment_codes), w.zones)
 
 
 def fact_after(spark: SparkSession, root: str, mark, month: dt.date | None = None) -> DataFrame:
@@ -144,7 +149,7 @@ def fact_after(spark: SparkSession, root: str, mark, month: dt.date | None = Non
     if month:
         green, yellow = of_month(green, month), of_month(yellow, month)
     unioned = star.union_services(star.stage_green(green), star.stage_yellow(yellow))
-    return star.fact_trips(star.clean_trips(unioned, w.payment_codes), w.zones)
+    return star.fact_trips(star.clean_trips(star.by_pickup_time(unioned), w.payment_codes), w.zones)
 
 
 # --------------------------------------------------------------------------
@@ -353,7 +358,7 @@ def load_months_in_order(table: FactTable, root: str, first: dt.date, last: dt.d
     while month <= last:
         mark = table.high_water_mark()
         batch = fact_after(table.spark, root, mark, month).withColumn("loaded_month", F.lit(month))
-        table.load_incremental(batch, mark)
+        table.load_incremental(batch, mark, by_time=True)
         log.info("loaded the files of %s past %s", month, mark)
         month = (month + dt.timedelta(days=31)).replace(day=1)
 
@@ -419,7 +424,7 @@ class MonthlyLoads:
         batch = trips.count() if mark else loaded
         if loaded:
             fact = fact_after(self.spark, self.root, mark, month).withColumn("loaded_month", F.lit(month))
-            self.table.load_incremental(fact, mark)
+            self.table.load_incremental(fact, mark, by_time=True)
         return month, batch, loaded, batch - loaded, mark, latest or mark
 
 

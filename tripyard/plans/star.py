@@ -215,6 +215,16 @@ def one_row_per_trip(unioned: DataFrame, batch_col: str | None = None) -> DataFr
     return keep_first(unioned.withColumn("payment_type", fill_default("payment_type", 0)), keys, order)
 
 
+def by_pickup_time(unioned: DataFrame) -> DataFrame:
+    """The same trips, each task with a stretch of pickup time.
+
+    Rows of one trip share their pickup time, so they are deduplicated where
+    they are, and a table stored by month is written from there too: trips
+    move once, while they are narrow.
+    """
+    return unioned.repartitionByRange("pickup_datetime")
+
+
 def clean_trips(unioned: DataFrame, payment_codes: DataFrame, batch_col: str | None = None) -> DataFrame:
     """Key, describe and deduplicate unioned trips, as ``one_row_per_trip`` picks them.
 
@@ -345,6 +355,10 @@ class StarSchema:
     def fact(self) -> DataFrame:
         return fact_trips(self.cleaned(), self.w.zones)
 
+    def fact_by_time(self) -> DataFrame:
+        """The fact for a table stored by month; see ``by_pickup_time``."""
+        return fact_trips(clean_trips(by_pickup_time(self.unioned()), self.w.payment_codes), self.w.zones)
+
     def zones(self) -> DataFrame:
         return dim_zones(self.w.zones)
 

@@ -10,12 +10,34 @@ partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.session import fresh_path
 
+# Partitions that a task writes side by side; only the rows of further ones are sorted first.
+OPEN_PARTITIONS = 8
+
+
+def write_unsorted(spark: SparkSession) -> None:
+    """Let tasks write rows to the files of a few partitions as they come; a setting made before stays.
+
+    Spark otherwise sorts a task's rows by partition, which holds all of them in memory.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    if int(spark.conf.get(name)) <= 0:
+        spark.conf.set(name, str(OPEN_PARTITIONS))
+
+
+def table_writer(df: DataFrame, mode: str, partition_by: list[str] | None = None) -> DataFrameWriter:
+    """A writer of Parquet tables; their ids are long hex texts, which zstd stores in half the bytes."""
+    writer = df.write.mode(mode).option("compression", "zstd")
+    if partition_by:
+        write_unsorted(df.sparkSession)
+        writer = writer.partitionBy(*partition_by)
+    return writer
+
 
 def laid_out(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
     """Rows gathered by table partition before a write, with large partitions split over tasks.
@@ -25,21 +47,18 @@ def laid_out(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Replace the table at ``path`` with ``df``; a rerun gives the same table."""
-    writer = laid_out(df, partition_by).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None, gathered: bool = False) -> str:
+    """Replace the table at ``path`` with ``df``; a rerun gives the same table.
+
+    ``gathered`` says that each task of ``df`` has rows of few partitions already, so none is moved.
+    """
+    table_writer(df if gathered else laid_out(df, partition_by), "overwrite", partition_by).parquet(path)
     return path
 
 
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Add ``df``'s rows to the table at ``path``; existing rows stay."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    table_writer(df, "append", partition_by).parquet(path)
     return path
 
 
@@ -59,7 +78,7 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     everything downstream starts at shared storage.
     """
     path = fresh_path(spark, label)
-    df.write.mode("overwrite").parquet(path)
+    table_writer(df, "overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -101,18 +120,13 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], gathered: bool = False) -> None:
     """Replace exactly the partitions that ``df`` has rows for; others stay.
 
-    ``df`` may read the table at ``path`` itself.
+    ``df`` may read the table at ``path`` itself. ``gathered`` is as in ``replace_table``.
     """
-    (
-        laid_out(df, partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    rows = df if gathered else laid_out(df, partition_by)
+    table_writer(rows, "overwrite", partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def empty_partition(spark: SparkSession, path: str, schema, partition_col: str, value: str) -> None:
