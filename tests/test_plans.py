@@ -7,9 +7,13 @@ import io
 import os
 import re
 
+import pytest
+
 from compare import data_dir
+from registry import jobs
 from tripyard.plans import loads, questions, star
 from tripyard.session import fresh_path
+from tripyard.sinks import tables
 from tripyard.sources.tables import TripWarehouse
 
 
@@ -85,3 +89,22 @@ def test_pickup_and_dropoff_sides_share_one_dedup(spark):
         plan = plan_text(job(spark, root))
         limits = re.findall(r"\(\d+\) WindowGroupLimit\n.*?Arguments: (.*?)\n", plan, re.S)
         assert [a.endswith("Final") for a in limits].count(True) == 1, job.__name__
+
+
+def test_fact_for_a_table_by_month_moves_once_by_pickup_time(spark):
+    tree = plan_text(star.StarSchema(spark, os.path.join(data_dir(), "sf0.001")).fact_by_time())
+    assert len(re.findall(r"[-+] Exchange \(", tree.split("\n\n\n")[0])) == 1
+    assert "rangepartitioning(pickup_datetime" in tree
+
+
+@pytest.mark.parametrize(
+    "name, moves",
+    [
+        ("merge_restatements", 0),
+    ],
+)
+def test_a_stored_fact_is_not_moved_again_for_its_write(spark, monkeypatch, name, moves):
+    moved, laid_out = [], tables.laid_out
+    monkeypatch.setattr(tables, "laid_out", lambda df, by: moved.append(by) or laid_out(df, by))
+    jobs()[name](spark, os.path.join(data_dir(), "sf0.001"))
+    assert moved.count(["pickup_month"]) == moves

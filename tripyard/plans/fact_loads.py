@@ -225,7 +225,7 @@ def full_refresh_fact_job(spark: SparkSession, root: str) -> DataFrame:
     w = TripWarehouse(spark, root)
     table = FactTable(spark, fresh_path(spark, "fct_trips"))
     table.full_refresh(restatement_fact_batch(w.restatements, w.payment_codes, w.zones))
-    table.full_refresh(StarSchema(spark, root).fact())
+    table.full_refresh(StarSchema(spark, root).fact_by_time(), by_time=True)
     return table.read()
 
 
@@ -233,7 +233,7 @@ def merge_restatements_job(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the late restatement batch into the fact on trip_id, adding ``airport_fee``."""
     w = TripWarehouse(spark, root)
     table = FactTable(spark, fresh_path(spark, "fct_trips"))
-    table.full_refresh(StarSchema(spark, root).fact())
+    table.full_refresh(StarSchema(spark, root).fact_by_time(), by_time=True)
     batch = restatement_fact_batch(w.restatements, w.payment_codes, w.zones)
     table.merge(batch)
     return table.read().select(*star.FACT_COLUMNS, "airport_fee")
