@@ -68,10 +68,10 @@ class RevenueMart:
         replace_partitions(self.spark, self.path, rows, "revenue_month", month_folders(months, "revenue_month"))
 
 
-def published_tables(spark: SparkSession, fact: DataFrame) -> tuple[FactTable, RevenueMart]:
-    """Store ``fact`` and the revenue mart built from it."""
+def published_tables(spark: SparkSession, fact: DataFrame, by_time: bool = False) -> tuple[FactTable, RevenueMart]:
+    """Store ``fact`` and the revenue mart built from it; ``by_time`` is as in ``FactTable.full_refresh``."""
     table, mart = FactTable(spark, fresh_path(spark, "fct_trips")), RevenueMart(spark, fresh_path(spark, "fct_revenue"))
-    table.full_refresh(fact)
+    table.full_refresh(fact, by_time)
     mart.build(table.read())
     return table, mart
 
@@ -105,7 +105,7 @@ def refresh_revenue(fact: FactTable, mart: RevenueMart, batch: DataFrame) -> Dat
 def refresh_revenue_after_restatements_job(spark: SparkSession, root: str) -> DataFrame:
     """The revenue mart after the late restatements, beside what was published before them."""
     w = TripWarehouse(spark, root)
-    fact, mart = published_tables(spark, StarSchema(spark, root).fact())
+    fact, mart = published_tables(spark, StarSchema(spark, root).fact_by_time(), by_time=True)
     return refresh_revenue(fact, mart, fact_loads.restatement_fact_batch(w.restatements, w.payment_codes, w.zones))
 
 
@@ -189,7 +189,8 @@ def recover_lost_trips_job(spark: SparkSession, root: str) -> DataFrame:
     """A fact loaded month by month, with the trips added that its high-water mark passed over."""
     w = TripWarehouse(spark, root)
     table = FactTable(spark, fresh_path(spark, "fct_trips"))
-    table.full_refresh(fact_loads.replay_monthly_loads(w.yellow, w.green, w.payment_codes, "2019-01-01", "2020-12-01"))
+    loaded = fact_loads.replay_monthly_loads(w.yellow, w.green, w.payment_codes, "2019-01-01", "2020-12-01")
+    table.full_refresh(loaded)
     columns = [c for c in fact_loads.REPLAY_COLUMNS if c != "loaded_month"]
     table.insert_missing(StarSchema(spark, root).fact().select(*columns))
     return table.read().select(*fact_loads.REPLAY_COLUMNS)
@@ -225,17 +226,20 @@ def with_failed_columns(fact: DataFrame, zones: DataFrame) -> DataFrame:
     return fact.withColumn("failed_columns", names).drop(*[f"__{c}" for c in ends])
 
 
-def publish_checked(fact: DataFrame, zones: DataFrame, published: FactTable, quarantine: str) -> None:
+def publish_checked(
+    fact: DataFrame, zones: DataFrame, published: FactTable, quarantine: str, by_time: bool = False
+) -> None:
     """Publish the trips that keep every declared rule and write the others, with the reasons, to ``quarantine``.
 
     Nothing is written to either table if a ``trip_id`` is missing or repeats,
     since no rule could then tell the trips apart; that raises ``QualityError``.
+    ``by_time`` is as in ``FactTable.full_refresh``.
     """
     checked = materialize(published.spark, with_failed_columns(fact, zones), "fact-candidate")
     enforce(evaluate([TableChecks("fct_trips", checked, not_null=["trip_id"], unique=["trip_id"])]))
     passed = F.col("failed_columns") == ""
     replace_table(checked.where(~passed), quarantine)
-    published.full_refresh(checked.where(passed).drop("failed_columns"))
+    published.full_refresh(checked.where(passed).drop("failed_columns"), by_time)
 
 
 def quarantine_failed_trips_job(spark: SparkSession, root: str) -> DataFrame:
