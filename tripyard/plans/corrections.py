@@ -190,7 +190,7 @@ def recover_lost_trips_job(spark: SparkSession, root: str) -> DataFrame:
     w = TripWarehouse(spark, root)
     table = FactTable(spark, fresh_path(spark, "fct_trips"))
     loaded = fact_loads.replay_monthly_loads(w.yellow, w.green, w.payment_codes, "2019-01-01", "2020-12-01")
-    table.full_refresh(loaded)
+    table.full_refresh(loaded, by_time=True)
     columns = [c for c in fact_loads.REPLAY_COLUMNS if c != "loaded_month"]
     table.insert_missing(StarSchema(spark, root).fact().select(*columns))
     return table.read().select(*fact_loads.REPLAY_COLUMNS)

@@ -332,7 +332,7 @@ def replay_monthly_loads(yellow: DataFrame, green: DataFrame, payment_codes: Dat
     unioned = star.union_services(
         star.stage_green(g, carry=["loaded_month"]), star.stage_yellow(y, carry=["loaded_month"]), carry=["loaded_month"]
     )
-    batches = star.clean_trips(unioned, payment_codes, batch_col="loaded_month").withColumn(
+    batches = star.clean_trips(star.by_pickup_time(unioned), payment_codes, batch_col="loaded_month").withColumn(
         "trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime")
     )
     # Deduplication keeps one row per key and pickup time is part of the key,
