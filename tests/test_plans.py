@@ -11,7 +11,7 @@ import pytest
 
 from compare import data_dir
 from registry import jobs
-from tripyard.plans import loads, questions, star
+from tripyard.plans import checks, loads, questions, star
 from tripyard.session import fresh_path
 from tripyard.sinks import tables
 from tripyard.sources.tables import TripWarehouse
@@ -111,3 +111,8 @@ def test_a_stored_fact_is_not_moved_again_for_its_write(spark, monkeypatch, name
     monkeypatch.setattr(tables, "laid_out", lambda df, by: moved.append(by) or laid_out(df, by))
     jobs()[name](spark, os.path.join(data_dir(), "sf0.001"))
     assert moved.count(["pickup_month"]) == moves
+
+
+def test_the_check_report_is_computed_once(spark):
+    _, report = checks.build_star_schema(spark, os.path.join(data_dir(), "sf0.001"))
+    assert "Aggregate" not in plan_tree(report)

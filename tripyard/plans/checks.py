@@ -31,7 +31,7 @@ from tripyard.plans.interval import IntervalPipeline
 from tripyard.plans.star import StarSchema
 from tripyard.schemas import FACT_TRIPS
 from tripyard.session import fresh_path, in_parallel
-from tripyard.sinks.tables import replace_table
+from tripyard.sinks.tables import materialize, replace_table
 from tripyard.sources.tables import TripWarehouse
 
 log = logging.getLogger(__name__)
@@ -129,7 +129,8 @@ def build_star_schema(spark: SparkSession, root: str, home: str | None = None) -
         lambda: put("dim_vendors", star.dim_vendors(fact)),
         lambda: put("fct_monthly_zone_revenue", star.monthly_zone_revenue(fact)),
     )
-    report = evaluate(star_checks(written, s.w.zones, s.w.payment_codes))
+    # Stored, so that the checks run once and not again for each use of their report.
+    report = materialize(spark, evaluate(star_checks(written, s.w.zones, s.w.payment_codes)), "check-report")
     log_failures(report)
     return written, report
 
