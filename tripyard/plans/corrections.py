@@ -246,7 +246,8 @@ def quarantine_failed_trips_job(spark: SparkSession, root: str) -> DataFrame:
     """The trips kept out of the published fact, with the columns at fault."""
     s = StarSchema(spark, root)
     quarantine = fresh_path(spark, "quarantined_trips")
-    publish_checked(s.fact(), s.w.zones, FactTable(spark, fresh_path(spark, "fct_trips")), quarantine)
+    table = FactTable(spark, fresh_path(spark, "fct_trips"))
+    publish_checked(s.fact_by_time(), s.w.zones, table, quarantine, by_time=True)
     return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
 
 
