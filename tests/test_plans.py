@@ -105,6 +105,7 @@ def test_fact_for_a_table_by_month_moves_once_by_pickup_time(spark):
         ("withdraw_month_file", 1),  # The months of the withdrawn file are built again.
         ("recover_lost_trips", 0),
         ("quarantine_failed_trips", 0),
+        ("fact_trips_incremental", 0),
     ],
 )
 def test_a_stored_fact_is_not_moved_again_for_its_write(spark, monkeypatch, name, moves):

@@ -214,9 +214,9 @@ def restatement_fact_batch(restatements: DataFrame, payment_codes: DataFrame, zo
 def fact_trips_incremental_job(spark: SparkSession, root: str) -> DataFrame:
     """Run 1 builds the fact from pickups before July 2020; run 2 loads past the mark and merges."""
     table = FactTable(spark, fresh_path(spark, "fct_trips"))
-    table.load_incremental(fact_before(spark, root, "2020-07-01"))
+    table.load_incremental(fact_before(spark, root, "2020-07-01"), by_time=True)
     mark = table.high_water_mark()
-    table.load_incremental(fact_after(spark, root, mark), mark)
+    table.load_incremental(fact_after(spark, root, mark), mark, by_time=True)
     return table.read()
 
 
