@@ -207,3 +207,15 @@ def test_ingest_without_landed_files_gives_typed_empty_rows(spark):
     assert run.appended == [] and len(run.missing) == 4
     raw = p.raw()
     assert raw.schema == INTERVAL_RAW and raw.count() == 0
+
+
+def test_partitions_are_written_without_sorting_a_tasks_rows(spark):
+    """Also with more partitions than a task writes side by side."""
+    from tripyard.session import fresh_path
+    from tripyard.sinks.tables import OPEN_PARTITIONS, replace_table
+
+    rows = spark.range(1000).selectExpr("id", f"id % {3 * OPEN_PARTITIONS} as part")
+    path = replace_table(rows, fresh_path(spark, "unsorted"), ["part"])
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
+    back = spark.read.parquet(path)
+    assert back.count() == 1000 and back.where(f"part = id % {3 * OPEN_PARTITIONS}").count() == 1000

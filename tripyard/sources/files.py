@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tripyard.functions.columns import whole_number
 from tripyard.operators.lookups import bounded_broadcast
-from tripyard.sinks.tables import materialize
+from tripyard.sinks.tables import materialize, write_unsorted
 from tripyard.sources.tables import conform
 
 # Files whose headers or footers are read at a time.
@@ -198,6 +198,7 @@ def convert_csv_to_parquet(
     rows = read_csv_typed(spark, sources, schema, file_col="__source")
     named = rows.withColumn("__target", F.concat(stem(F.col("__source")), F.lit(".parquet"))).drop("__source")
     scratch = f"{target_folder.rstrip('/')}/_converting-{uuid.uuid4().hex[:12]}"
+    write_unsorted(spark)
     named.write.mode("overwrite").partitionBy("__target").parquet(scratch)
 
     jvm = spark.sparkContext._jvm
