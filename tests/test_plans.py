@@ -11,7 +11,7 @@ import pytest
 
 from compare import data_dir
 from registry import jobs
-from tripyard.plans import checks, loads, questions, star
+from tripyard.plans import audits, checks, loads, questions, star
 from tripyard.session import fresh_path
 from tripyard.sinks import tables
 from tripyard.sources.tables import TripWarehouse
@@ -115,6 +115,11 @@ def test_a_stored_fact_is_not_moved_again_for_its_write(spark, monkeypatch, name
     assert moved.count(["pickup_month"]) == moves
 
 
+def test_duplicate_trips_are_counted_where_their_key_is_dealt(spark):
+    tree = plan_tree(audits.duplicate_trip_groups_job(spark, os.path.join(data_dir(), "sf0.001")))
+    assert len(re.findall(r"[-+] Exchange \(", tree)) == 1
+
+
 def test_the_check_report_is_computed_once(spark):
     _, report = checks.build_star_schema(spark, os.path.join(data_dir(), "sf0.001"))
     assert "Aggregate" not in plan_tree(report)

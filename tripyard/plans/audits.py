@@ -185,10 +185,15 @@ def duplicate_trip_groups(unioned: DataFrame) -> DataFrame:
 
     Counting per (key, dropoff) first gives, per key, the number of distinct
     dropoffs and the number of rows at the earliest one in a second small
-    aggregation, with no window over raw rows.
+    aggregation, with no window over raw rows. Most keys have one row, so rows
+    are dealt out by key before they are counted: a task that counted all that
+    it reads would hold nearly all of it.
     """
     keys = ["service_type", "vendor_id", "pickup_datetime", "pickup_location_id"]
-    per_dropoff = unioned.groupBy(*keys, "dropoff_datetime").agg(F.count(F.lit(1)).alias("__n"))
+    # A given number of tasks isn't lowered by adaptive execution, which goes by bytes and not by keys.
+    tasks = int(unioned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = unioned.select(*keys, "dropoff_datetime").repartition(tasks, *keys)
+    per_dropoff = dealt.groupBy(*keys, "dropoff_datetime").agg(F.count(F.lit(1)).alias("__n"))
     per_key = per_dropoff.groupBy(*keys).agg(
         F.sum("__n").alias("row_count"),
         F.count("dropoff_datetime").alias("distinct_dropoffs"),
