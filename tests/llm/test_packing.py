@@ -6,6 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tripyard.llm.packing import Limits, default_vocabulary, pack_documents, pack_examples, word_encoder
+from tripyard.llm.tokens import WordTokenizer
 
 # Texts made up for the test: accents, contractions, digits, odd spaces, a special token's string.
 TEXTS = [
@@ -71,3 +72,19 @@ def test_short_examples_leave_little_padding(spark):
         # A sequence of a power of two needs no padding.
         padding = sum(4096 - r[1] for r in got if r[1] & (r[1] - 1))
         assert tokens == 100_000 and padding <= (0 if cut else 4096)
+
+
+def test_words_with_marks_are_spelled_without_the_whole_pipeline():
+    class Counted:
+        calls, whole = 0, Tokenizer.from_file(default_vocabulary())
+
+        def encode(self, text, **options):
+            self.calls += 1
+            return self.whole.encode(text, **options)
+
+    # Words made up for the test.
+    text = " ".join(f"{a}{b}é{c}***" for a in "abcdefgh" for b in "klmnop" for c in "rstuv")
+    words = WordTokenizer(default_vocabulary())
+    words.whole = Counted()
+    assert words.ids(text).tolist() == Counted.whole.encode(text, add_special_tokens=False).ids
+    assert words.whole.calls == 1
