@@ -2,8 +2,9 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from tripyard.llm.suffix_dedup import suffix_array, without_repeats
+from tripyard.llm.suffix_dedup import _anchor_keys, anchors, marked, recurring_marks, suffix_array, without_repeats
 
 
 def test_suffix_array_matches_sorting():
@@ -72,3 +73,17 @@ def test_one_anchor_with_very_many_passages(spark, monkeypatch):
     rows = [(i, draw.choice(sides) + "the phrase that every text has, " + draw.choice(sides)) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     assert sorted(map(tuple, without_repeats(docs).drop("kept").collect())) == by_hand(rows)
+
+
+def test_anchors_are_counted_in_few_bytes_and_none_of_several_documents_is_missed(spark):
+    # Random letters made up for the test; every third text shares a passage.
+    draw = random.Random(12)
+    shared = "".join(draw.choices("abcdefgh", k=200))
+    texts = ["".join(draw.choices("abcdefgh", k=4000)) + shared * (i % 3 == 0) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    packed = docs.select("doc_id", F.encode("text", "UTF-8").alias("text")).mapInArrow(_anchor_keys(50), "part int, keys binary")
+    held = [np.unique(anchors(np.frombuffer(t.encode(), np.uint8))[1]) for t in texts]
+    hashes, documents = np.unique(np.concatenate(held), return_counts=True)
+    marks = recurring_marks(packed)
+    assert marked(hashes[documents > 1], marks).all() and marked(hashes[documents == 1], marks).mean() < 0.01
+    assert packed.agg(F.sum(F.octet_length("keys"))).first()[0] <= 4 * sum(map(len, held))

@@ -31,6 +31,8 @@ GRAM = 16
 # Marks of anchors that occur in several documents: a filter of fixed size, 16 MB, that may let others pass.
 MARK_BITS = 27
 MARK_PARTS = 64
+# Anchors are counted in 1,024 groups by the first bits of their hashes; the next 32 bits tell them apart there.
+KEY_BITS = 10
 # Distinct passages that one task sorts at a time, about.
 PASSAGES = 40_000
 # An anchor with more passages is split by the bytes around it.
@@ -76,8 +78,11 @@ def _bytes(text: bytes | None) -> np.ndarray:
     return np.frombuffer(text or b"", np.uint8)
 
 
-def _anchor_counts(length: int):
-    """A task: each anchor once per batch, with 1 if one of its documents holds it, or 2 if several do."""
+def _anchor_keys(length: int):
+    """A task: the anchors of a batch's documents, packed by the first bits of their hashes.
+
+    An anchor is there once if one document of the batch holds it, or twice if several do.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,13 +93,35 @@ def _anchor_counts(length: int):
             order = np.lexsort((whose, every))
             every, whose = every[order], whose[order]
             first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]][: len(every)])
-            last = np.r_[first[1:], len(every)] - 1
-            docs = 1 + (whose[first] != whose[last]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(every[first].view(np.int64)), pa.array(docs, pa.int32())], ["anchor", "docs"])
+            last = np.r_[first[1:], len(every)][: len(first)] - 1
+            every = np.repeat(every[first], 1 + (whose[first] != whose[last]))
+            cuts = np.searchsorted(every, np.arange(1, 1 << KEY_BITS, dtype=np.uint64) << U(64 - KEY_BITS))
+            keys = [k.tobytes() for k in np.split((every >> U(32 - KEY_BITS)).astype(np.uint32), cuts)]
+            parts = [i for i, k in enumerate(keys) if k]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(parts, pa.int32()), pa.array([keys[i] for i in parts], pa.binary())], ["part", "keys"]
+            )
 
     return run
 
 
+def _recurring(rows: pa.Table) -> pa.Table:
+    """Marks of the packed keys that are there more than once."""
+    keys = np.sort(np.frombuffer(b"".join(rows.column("keys").to_pylist()), np.uint32))
+    marked = np.zeros(1 << (MARK_BITS - KEY_BITS), np.uint8)
+    marked[keys[1:][keys[1:] == keys[:-1]] >> np.uint32(32 - MARK_BITS + KEY_BITS)] = 1
+    return pa.table({"part": rows.column("part")[:1], "bits": pa.array([np.packbits(marked).tobytes()], pa.binary())})
+
+
+def recurring_marks(packed: DataFrame) -> np.ndarray:
+    """Bits that are set for every anchor of several documents, from packed keys (part, keys)."""
+    size = (1 << (MARK_BITS - KEY_BITS)) // 8
+    marks = np.zeros((1 << MARK_BITS) // 8, np.uint8)
+    for row in packed.groupBy("part").applyInArrow(_recurring, "part int, bits binary").collect():
+        marks[row["part"] * size :][:size] = np.frombuffer(row["bits"], np.uint8)
+    return marks
+
+
 def _marks(rows: pa.Table) -> pa.Table:
     part = rows.column("part")[0].as_py()
     marked = np.zeros((1 << MARK_BITS) // MARK_PARTS, np.uint8)
@@ -352,17 +379,18 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     copies = later_copies(texts, length)
     single = texts.where("doc_id is not null").join(bounded_broadcast(copies, SMALL_SIDE), ["doc_id", "row"], "left_anti")
     marks = context.broadcast(
-        shared_marks(single.select("doc_id", "text").mapInArrow(_anchor_counts(length), "anchor long, docs int"))
+        recurring_marks(single.select("doc_id", "text").mapInArrow(_anchor_keys(length), "part int, keys binary"))
     )
     places = single.mapInArrow(_places(marks, length), "doc_id long, row long, anchor long, passage long, at int, size int")
     known = stored(places.groupBy("anchor", "passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "known")
 
     # Bytes are sent only for anchors with several distinct passages, and once for each in every task.
-    mixed = context.broadcast(shared_marks(known.select("anchor", F.lit(1).alias("docs"))))
+    sizes = stored(known.groupBy("anchor").count().where("count > 1"), "sizes")
+    mixed = context.broadcast(shared_marks(sizes.select("anchor", F.col("count").alias("docs"))))
     passages = single.select("doc_id", "text").mapInArrow(
         _passages(mixed, length), "anchor long, before int, passage binary, first long"
     )
-    held = repeats_within(passages, known.groupBy("anchor").count().where("count > 1"), length)
+    held = repeats_within(passages, sizes, length)
     key = ["anchor", "passage"]
     results = known.where("first < last").select(*key, "first").join(held, key, "full").select(
         *key, "first", F.coalesce("held", F.lit(0)).alias("held")
