@@ -4,7 +4,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tripyard.llm.suffix_dedup import _anchor_keys, anchors, marked, recurring_marks, suffix_array, without_repeats
+from tripyard.llm.suffix_dedup import _anchor_keys, anchors, marked, recurring_marks, recurring_stretches, suffix_array, without_repeats
 
 
 def test_suffix_array_matches_sorting():
@@ -14,6 +14,16 @@ def test_suffix_array_matches_sorting():
         assert got.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_only_stretches_that_recur_are_sorted():
+    # Random letters; the third passage shares 55 bytes with the first, and the second shares too few.
+    draw = random.Random(3)
+    one, two, three = (bytes(draw.choices(b"abcdefgh", k=84)) for _ in range(3))
+    passages = [one, two, three[:9] + one[20:75] + three[:20], one[:49], two[:49]]
+    found = [x.tolist() for x in recurring_stretches(passages, 50)]
+    assert found == [[0, 2], [20, 9], [75, 64]]
+    assert [x.tolist() for x in recurring_stretches([], 50)] == [[], [], []]
+
+
 def by_hand(rows, length=50):
     first = {}
     for i, t in rows:

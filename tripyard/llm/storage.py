@@ -20,16 +20,32 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within the block, the shuffle files of a query go when it ends, not when its plan is garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once below the shared folder and return the stored rows.
 
-    What follows starts from the written table, so it is computed once and a
-    lost executor costs no more than the stage that was running.
+    What follows starts from the written table, so it is computed once, what was
+    shuffled for it takes no more disk, and a lost executor costs no more than
+    the stage that was running.
     """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/corpus/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, f"{shared_folder(df.sparkSession)}/corpus/{label}-{uuid.uuid4().hex[:12]}")
 
 
 @contextmanager
@@ -41,8 +57,7 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFram
     def keep(df: DataFrame, label: str) -> DataFrame:
         path = f"{home}/{len(made)}-{label}"
         made.append(path)
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+        return _written(df, path)
 
     try:
         yield keep

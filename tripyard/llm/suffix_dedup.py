@@ -9,13 +9,14 @@ only the others are sent as bytes. They are dealt out by anchor, and each task
 sorts the suffixes of its passages in two stages: those smaller than their
 successors directly, all others by scans over the buckets of the first bytes.
 Neighbours with a common prefix of 50 bytes are equal strings, and the
-smallest document that holds one is found.
+smallest document that holds one is found. Ends of passages whose strings are
+there only once are left out of the sorting.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.storage import SMALL_SIDE, stored, table
+from tripyard.llm.storage import SMALL_SIDE, scratch, send_fewer_texts, shuffles_freed, stored, table
 from tripyard.operators.lookups import bounded_broadcast
 
 LENGTH = 50
@@ -34,7 +35,7 @@ MARK_PARTS = 64
 # Anchors are counted in 1,024 groups by the first bits of their hashes; the next 32 bits tell them apart there.
 KEY_BITS = 10
 # Distinct passages that one task sorts at a time, about.
-PASSAGES = 40_000
+PASSAGES = 20_000
 # An anchor with more passages is split by the bytes around it.
 CROWD = 5_000
 # Passages that a task remembers as sent.
@@ -203,16 +204,14 @@ def _passages(marks, length: int):
     return run
 
 
-def _keys(text: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
+def _keys(text: np.ndarray, starts: np.ndarray, length: int) -> Iterator[np.ndarray]:
     """The first ``length`` bytes of suffixes as whole numbers that sort alike, most significant first."""
     padded = np.concatenate((text, np.zeros(length + 8, np.uint8)))
     eight = np.lib.stride_tricks.as_strided(padded, (len(padded) - 7, 8), (1, 1))
-    keys = []
     for at in range(0, length, 8):
         key = np.ascontiguousarray(eight[starts + at]).view(">u8").ravel().astype(np.uint64)
         spare = 8 * max(0, at + 8 - length)
-        keys.append(key >> U(spare) if spare else key)
-    return keys
+        yield key >> U(spare) if spare else key
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -227,7 +226,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         runs = np.diff(np.r_[-1, change])
         smaller[: change[-1] + 1] = np.repeat(text[change] < text[change + 1], runs)
     direct = np.flatnonzero(smaller)
-    direct = direct[np.lexsort(_keys(text, direct, depth)[::-1])]
+    direct = direct[np.lexsort(list(_keys(text, direct, depth))[::-1])]
     bounds = np.searchsorted(text[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
     induced[text[-1]].append(np.array([n - 1]))
@@ -274,13 +273,43 @@ def earliest_holders(passages: list[bytes], owners: np.ndarray, length: int) ->
     return of, offset, least[np.cumsum(new) - 1]
 
 
+def recurring_stretches(passages: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which passages hold a ``length``-byte string that is there again, and where the first such string starts and the last ends.
+
+    Strings are told apart by short hashes, so a few others may pass, but none that recurs is missed.
+    """
+    sizes = np.array([len(p) for p in passages], np.int64)
+    begins = np.cumsum(sizes) - sizes
+    x, step, size = BYTES[np.frombuffer(b"".join(passages), np.uint8)], STEP, 1
+    if len(x) < length:
+        return (np.empty(0, np.int64),) * 3
+    while 2 * size <= length:
+        x = x[:-size] * step + x[size:]
+        step, size = step * step, 2 * size
+    # Two overlapping runs of ``size`` bytes make up each string.
+    x = _mix(x[: len(x) - (length - size)] * STEP + _mix(x[length - size :]))
+    every = np.sort(x)
+    again = np.zeros(1 << 24, bool)
+    again[every[1:][every[1:] == every[:-1]] >> U(40)] = True
+    at = np.flatnonzero(again[x >> U(40)])
+    of = np.searchsorted(begins, at, "right") - 1
+    at -= begins[of]
+    fit = at + length <= sizes[of]
+    at, of = at[fit], of[fit]
+    new = np.r_[True, of[1:] != of[:-1]][: len(of)]
+    return of[new], at[new], at[np.r_[new[1:], True][: len(of)]] + length
+
+
 def _resolve(length: int):
     """A group of passages: for each distinct one, the strings that a smaller document than its own first one holds."""
 
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.group_by(["anchor", "passage"]).aggregate([("first", "min")])
         passages, owners = rows.column("passage").to_pylist(), rows.column("first_min").to_numpy()
-        of, offset, least = earliest_holders(passages, owners, length)
+        which, starts, ends = recurring_stretches(passages, length)
+        stretches = [passages[i][a:b] for i, a, b in zip(which.tolist(), starts.tolist(), ends.tolist())]
+        of, offset, least = earliest_holders(stretches, owners[which], length)
+        of, offset = which[of], starts[of] + offset
         # Bits of the offsets at which a string repeats one of a smaller document; there are fewer than 64.
         held = np.zeros(len(passages), np.uint64)
         repeats = least < owners[of]
@@ -361,52 +390,64 @@ def repeats_within(passages: DataFrame, sizes: DataFrame, length: int) -> DataFr
     )
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the kept bytes of each row of ``docs``.
+def repeated_places(single: DataFrame, length: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """doc_id, row, starts and helds: where each text's passages start and, as bits, which of their strings go.
 
-    A byte goes if it lies in a ``length``-byte string (32 to 64) that also
-    starts in a document with a smaller doc_id; strings are judged on the
-    input. Null texts count as empty and shorter ones lose nothing. Cuts may
-    fall within a character, so ``kept`` is binary. Rows that share a doc_id
-    are no smaller than each other. Rows without a doc_id lose nothing and
-    take nothing from others. Other columns are ignored, and no rows give no
-    rows.
+    ``single`` has doc_id, row and text, and ``keep`` stores a table that is read again. Passages
+    are resolved before places are looked up, so that only one of both is shuffled at a time.
     """
-    context = docs.sparkSession.sparkContext
-    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    # A doc_id may have several texts, so rows are told apart by both.
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("row"), text.alias("text"))
-    copies = later_copies(texts, length)
-    single = texts.where("doc_id is not null").join(bounded_broadcast(copies, SMALL_SIDE), ["doc_id", "row"], "left_anti")
+    context = single.sparkSession.sparkContext
     marks = context.broadcast(
         recurring_marks(single.select("doc_id", "text").mapInArrow(_anchor_keys(length), "part int, keys binary"))
     )
     places = single.mapInArrow(_places(marks, length), "doc_id long, row long, anchor long, passage long, at int, size int")
-    known = stored(places.groupBy("anchor", "passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "known")
+    known = keep(places.groupBy("anchor", "passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "known")
 
     # Bytes are sent only for anchors with several distinct passages, and once for each in every task.
-    sizes = stored(known.groupBy("anchor").count().where("count > 1"), "sizes")
+    sizes = keep(known.groupBy("anchor").count().where("count > 1"), "sizes")
     mixed = context.broadcast(shared_marks(sizes.select("anchor", F.col("count").alias("docs"))))
     passages = single.select("doc_id", "text").mapInArrow(
         _passages(mixed, length), "anchor long, before int, passage binary, first long"
     )
-    held = repeats_within(passages, sizes, length)
+    held = keep(repeats_within(passages, sizes, length), "held")
     key = ["anchor", "passage"]
     results = known.where("first < last").select(*key, "first").join(held, key, "full").select(
         *key, "first", F.coalesce("held", F.lit(0)).alias("held")
     )
     # A passage has room for at most ``length - GRAM + 1`` strings, fewer than 64.
     every = F.expr(f"shiftleft(1L, greatest(size - {length} + 1, 0)) - 1")
-    removed = (
+    return (
         places.join(results, key)
         .select("doc_id", "row", "at", F.when(F.col("doc_id") > F.col("first"), every).otherwise(F.col("held")).alias("held"))
         .where("held != 0")
         # A document's own places: as many as its length allows.
         .groupBy("doc_id", "row")
-        .agg(F.lit(False).alias("copy"), F.collect_list("at").alias("starts"), F.collect_list("held").alias("helds"))
+        .agg(F.collect_list("at").alias("starts"), F.collect_list("held").alias("helds"))
     )
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the kept bytes of each row of ``docs``.
+
+    A byte goes if it lies in a ``length``-byte string (32 to 64) that also
+    starts in a document with a smaller doc_id; strings are judged on the
+    input. Null texts count as empty and shorter ones lose nothing. Cuts may
+    fall within a character, so ``kept`` is binary. Rows that share a doc_id
+    are no smaller than each other. Rows without a doc_id lose nothing and
+    take nothing from others. Other columns are ignored, and no rows give no
+    rows.
+    """
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    # A doc_id may have several texts, so rows are told apart by both.
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("row"), text.alias("text"))
+    copies = later_copies(texts, length)
+    with scratch(docs.sparkSession) as keep, shuffles_freed(docs.sparkSession):
+        single = texts.where("doc_id is not null").join(bounded_broadcast(copies, SMALL_SIDE), ["doc_id", "row"], "left_anti")
+        removed = stored(repeated_places(single, length, keep), "removed")
     none = F.array().cast("array<int>"), F.array().cast("array<long>")
-    changes = removed.union(copies.select("doc_id", "row", F.lit(True), *none))
+    changes = removed.select("doc_id", "row", F.lit(False).alias("copy"), "starts", "helds").union(
+        copies.select("doc_id", "row", F.lit(True), *none)
+    )
     return texts.join(changes, ["doc_id", "row"], "left").select("doc_id", "text", "copy", "starts", "helds").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
@@ -414,4 +455,5 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def without_repeats_job(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses, without the kept bytes themselves."""
+    send_fewer_texts(spark)
     return without_repeats(table(spark, folder, "documents")).drop("kept")
